@@ -156,8 +156,13 @@ def state_change_view_counts(views: DataFrame, changes: DataFrame, within_ms: in
     )
 
 
-def current_account_state(changes: DataFrame) -> DataFrame:
-    """Current state per user: the largest-seq record wins and a null value deletes."""
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """Per user the largest-seq change: (key, deleted, state, timestamp, seq).
+
+    Records with a null key or a non-null value that is not valid JSON are
+    skipped.  The aggregate combines on the map side, so a hot user costs no
+    more than any other.
+    """
     parsed = _with_doc(changes).where(
         F.col("key").isNotNull() & (F.col("value").isNull() | F.col("doc").isNotNull())
     )
@@ -168,7 +173,12 @@ def current_account_state(changes: DataFrame) -> DataFrame:
         F.col("seq").alias("seq"),
     )
     latest = parsed.groupBy("key").agg(F.max_by(record, "seq").alias("r"))
-    return latest.where(~F.col("r.deleted")).select("key", "r.state", "r.timestamp", "r.seq")
+    return latest.select("key", "r.deleted", "r.state", "r.timestamp", "r.seq")
+
+
+def current_account_state(changes: DataFrame) -> DataFrame:
+    """Current state per user: the largest-seq record wins and a null value deletes."""
+    return latest_changes(changes).where(~F.col("deleted")).select("key", "state", "timestamp", "seq")
 
 
 def pages_per_user(views: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:

@@ -127,20 +127,21 @@ def clicks_per_user(clicks: DataFrame) -> DataFrame:
     )
 
 
-def _published(doc: str = "doc"):
+def published_time(doc: str = "doc"):
+    """Event time of the ISO-8601 ``published`` field; null when unparsable."""
     return iso_instant(field_text(doc, "published"))
 
 
 def clicks_per_hour(clicks: DataFrame) -> DataFrame:
     """Events per provider and UTC hour of ``published``; unparsable times left out."""
-    timed = valid_clicks(clicks).select(provider().alias("site"), _published().alias("event_time"))
+    timed = valid_clicks(clicks).select(provider().alias("site"), published_time().alias("event_time"))
     return tumbling_count(timed, ["site"], "event_time", "1 hour")
 
 
 def ad_value_per_site_per_hour(clicks: DataFrame) -> DataFrame:
     """Number of ads and 64-bit price total per provider and UTC hour."""
     ads = _ads(clicks).select(
-        provider().alias("site"), _published().alias("event_time"),
+        provider().alias("site"), published_time().alias("event_time"),
         field_int("doc", "object", "price").alias("price"),
     )
     return tumbling_aggregate(
@@ -152,7 +153,7 @@ def ad_value_per_site_per_hour(clicks: DataFrame) -> DataFrame:
 def click_event_times(clicks: DataFrame) -> DataFrame:
     """Event time (ms precision) of every valid event and its arrival lag in ms."""
     timed = valid_clicks(clicks).select(
-        "seq", "key", "arrived", truncate_to_millis(_published()).alias("event_time")
+        "seq", "key", "arrived", truncate_to_millis(published_time()).alias("event_time")
     )
     lag = F.unix_millis("arrived") - F.unix_millis("event_time")
     return timed.select("seq", "key", "event_time", lag.alias("lag_ms"))

@@ -1,0 +1,53 @@
+"""Keyed merge of change batches into a versioned Parquet table.
+
+Each batch of changes is reduced to one winner per key (the largest ``seq``).
+The next table version is the previous version minus the keys the batch
+touches, plus the winners that are not deletes.  Versions live in
+``<table>/versions/version=<batch id>``; a version counts only once its
+commit row exists in ``<table>/commits``.  Re-running a batch with the same id
+rewrites the same version from the same predecessor, so a replay after a stop
+neither loses nor applies a batch twice.  Each version is read back from files,
+which also keeps the lineage short.
+
+Every batch rewrites the whole table.  That is simple and exact; where a table
+format with row-level MERGE is available it is the cheaper choice at scale.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def _committed_versions(spark: SparkSession, table: str) -> list[int]:
+    # Before the first commit the folder does not exist yet.
+    try:
+        rows = spark.read.parquet(f"{table}/commits").select("version").distinct().collect()
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return []
+        raise
+    return sorted(int(r.version) for r in rows)
+
+
+def read_table_version(spark: SparkSession, table: str, schema: StructType,
+                       before: int | None = None) -> DataFrame:
+    """The latest committed version (older than ``before`` when given); empty if none."""
+    versions = [v for v in _committed_versions(spark, table) if before is None or v < before]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table}/versions/version={versions[-1]}")
+
+
+def merge_batch(spark: SparkSession, winners: DataFrame, table: str, batch_id: int,
+                key: str = "key", deleted: str = "deleted") -> None:
+    """Merge one batch's winners (one row per key, with a ``deleted`` flag) as version ``batch_id``."""
+    schema = winners.drop(deleted).schema
+    previous = read_table_version(spark, table, schema, before=batch_id)
+    kept = previous.join(winners.select(key), key, "left_anti")
+    merged = kept.unionByName(winners.where(~F.col(deleted)).drop(deleted))
+    merged.write.mode("overwrite").parquet(f"{table}/versions/version={batch_id}")
+    commit = spark.createDataFrame([(batch_id,)], "version long")
+    commit.write.mode("overwrite").parquet(f"{table}/commits/batch={batch_id}")

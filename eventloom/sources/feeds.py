@@ -10,6 +10,8 @@ and passed to the jobs directly.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -40,7 +42,7 @@ def read_feed_stream(
     schema: StructType | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read a folder of feed files as a stream, oldest files first.
+    """Read a feed as a stream: a folder of files (oldest first) or one file.
 
     Each file must hold a later range of ``seq`` than the files before it, so
     that micro-batches arrive in ``seq`` order.
@@ -49,4 +51,8 @@ def read_feed_stream(
     reader = spark.readStream.format("parquet").schema(schema or feed_schema(spark, path))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if os.path.isfile(path):
+        # A stream source watches a folder; narrow it to the one file.
+        folder, name = os.path.split(path)
+        return reader.option("pathGlobFilter", name).load(folder).select(*FEED_COLUMNS)
     return reader.load(path).select(*FEED_COLUMNS)
