@@ -23,7 +23,7 @@ Field readers follow one set of rules:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A JSON number without fraction or exponent that fits in 64 bits reports this
@@ -31,6 +31,9 @@ from pyspark.sql import functions as F
 _INTEGER_TYPE = "BIGINT"
 _STRING_TYPE = "STRING"
 
+# Whitespace allowed around a JSON text: space, tab, line feed, carriage return.
+JSON_WHITESPACE = " \t\n\r"
+
 # ISO-8601 instant: date, 'T', time, optional fraction, then 'Z' or +hh:mm/-hh:mm.
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
 
@@ -43,16 +46,30 @@ def parse_json_doc(text: Column | str) -> Column:
     """Parse JSON text into a wrapped variant document; null when invalid."""
     text = _col(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    one_value = (
-        F.try_variant_get(wrapped, "$[0]", "variant").isNotNull()
+    # The wrapper parses to an array with exactly one element: not blank (an
+    # empty array) and no second element (a top-level comma).
+    one_value = (F.trim(text, F.lit(JSON_WHITESPACE)) != F.lit("")) \
         & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    )
     # Only texts holding ']' can close the array wrapper early; re-check them
     # as the value of an object, where an early ']' is a syntax error.
     closes_early = F.instr(text, "]") > 0
     object_ok = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
-    valid = one_value & (~closes_early | object_ok)
-    return F.when(valid, wrapped)
+    return F.when(one_value & (~closes_early | object_ok), wrapped)
+
+
+def with_json_doc(df: DataFrame, text: str = "value", name: str = "doc") -> DataFrame:
+    """Add the parsed document ``name`` of column ``text`` (null when invalid).
+
+    The document is produced by a one-element generator, so each text is parsed
+    exactly once per row.  A plain projected column would be re-parsed in every
+    filter the optimizer pushes below the projection.
+    """
+    return df.select("*", F.explode(F.array(parse_json_doc(text))).alias(name))
+
+
+def valid_json_rows(df: DataFrame, text: str = "value", name: str = "doc") -> DataFrame:
+    """Rows whose ``text`` is valid JSON, with the parsed document ``name``."""
+    return with_json_doc(df, text, name).where(F.col(name).isNotNull())
 
 
 def is_valid_json(text: Column | str) -> Column:

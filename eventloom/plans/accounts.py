@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.functions.json import field_long, field_text, parse_json_doc
+from eventloom.functions.json import field_long, field_text, with_json_doc
 from eventloom.operators.aggregates import collect_in_order, running_list
 from eventloom.operators.buckets import DEFAULT_ROWS_PER_BUCKET, plan_joint_buckets, plan_seq_buckets
 from eventloom.operators.interval import interval_join
@@ -25,7 +25,7 @@ NEAR_MS = 1000
 
 
 def _with_doc(feed: DataFrame) -> DataFrame:
-    return feed.withColumn("doc", parse_json_doc("value"))
+    return with_json_doc(feed)
 
 
 def page_views(views: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from eventloom.functions.json import (
     field_string,
     field_text,
     iso_instant,
-    parse_json_doc,
+    valid_json_rows,
 )
 from eventloom.operators.aggregates import running_total
 from eventloom.operators.buckets import DEFAULT_ROWS_PER_BUCKET, plan_seq_buckets
@@ -32,7 +32,7 @@ ARTICLE_FIELDS = ("site", "published", "title", "url")
 
 def valid_articles(articles: DataFrame) -> DataFrame:
     """Article records with a valid JSON value, plus the parsed ``doc``."""
-    return articles.withColumn("doc", parse_json_doc("value")).where(F.col("doc").isNotNull())
+    return valid_json_rows(articles)
 
 
 def is_json_object(doc: str = "doc"):
@@ -99,8 +99,11 @@ def export_articles_json(articles: DataFrame) -> DataFrame:
     return objs.select("seq", "key", F.to_json(body, {"ignoreNullFields": "false"}).alias("json"))
 
 
-def article_rows(keyed_values: DataFrame) -> DataFrame:
-    """Keyed article texts to rows of field texts; non-object values are skipped."""
+def load_keyed_text_articles(keyed_values: DataFrame) -> DataFrame:
+    """Keyed article texts (from ``key::json`` files) to rows of field texts.
+
+    Values that are not valid JSON objects are skipped; repeated lines are kept.
+    """
     objs = valid_articles(keyed_values).where(is_json_object())
     return objs.select("key", *[field_text("doc", f).alias(f) for f in ARTICLE_FIELDS])
 

@@ -19,6 +19,7 @@ from eventloom.functions.json import (
     iso_instant,
     parse_json_doc,
     truncate_to_millis,
+    valid_json_rows,
 )
 from eventloom.operators.aggregates import final_counts, running_total
 from eventloom.operators.buckets import DEFAULT_ROWS_PER_BUCKET, plan_seq_buckets
@@ -32,7 +33,7 @@ CLASSIFIED_AD = "ClassifiedAd"
 
 def valid_clicks(clicks: DataFrame) -> DataFrame:
     """Click records with a valid JSON value, plus the parsed ``doc``."""
-    return clicks.withColumn("doc", parse_json_doc("value")).where(F.col("doc").isNotNull())
+    return valid_json_rows(clicks)
 
 
 def object_type(doc: str = "doc"):

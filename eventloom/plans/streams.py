@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from eventloom.functions.json import field_text, parse_json_doc
+from eventloom.functions.json import field_text, valid_json_rows
 from eventloom.plans import accounts, articles, clicks
 from eventloom.sinks.merge import merge_batch, read_table_version
 from eventloom.sources.feeds import feed_path, read_feed_stream
@@ -73,8 +73,7 @@ def views_with_account_state_stream(views_s: DataFrame, changes_s: DataFrame) ->
 def last_page_before_closure_stream(changes_s: DataFrame, views_s: DataFrame,
                                     trigger_state: str = accounts.CLOSED) -> DataFrame:
     """On each closure, the user's last viewed page."""
-    parsed = changes_s.withColumn("doc", parse_json_doc("value")) \
-        .where(F.col("key").isNotNull() & F.col("doc").isNotNull())
+    parsed = valid_json_rows(changes_s).where(F.col("key").isNotNull())
     triggers = parsed.where(field_text("doc", "state") == trigger_state) \
         .select("seq", "key", F.lit("").alias("trigger"))
     found = lookup_as_of_stream(triggers, accounts.changelog(views_s, "page"), "trigger", "page")
