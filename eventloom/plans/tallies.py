@@ -64,3 +64,28 @@ def run_price_per_site(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_price_totals_per_site(spark: SparkSession, base_dir: str) -> DataFrame:
     return price_totals_per_site(read_feed(spark, base_dir, "price_feed"))
+
+
+# Reference SQL (DuckDB dialect) over tables ``name_feed``, ``color_feed`` and
+# ``price_feed``, stating what the jobs above return.
+GREET_SQL = "SELECT seq, key, 'Hello, ' || value || '!' AS value FROM name_feed"
+
+KEY_COUNTS_SQL = """
+SELECT seq, key, count(*) OVER (PARTITION BY key ORDER BY seq ROWS UNBOUNDED PRECEDING) AS count
+FROM color_feed WHERE key IS NOT NULL
+"""
+
+VALUE_COUNTS_SQL = """
+SELECT seq, value, count(*) OVER (PARTITION BY value ORDER BY seq ROWS UNBOUNDED PRECEDING) AS count
+FROM color_feed WHERE value IS NOT NULL
+"""
+
+PRICE_PER_SITE_SQL = """
+SELECT seq, key, sum(value::BIGINT) OVER (PARTITION BY key ORDER BY seq ROWS UNBOUNDED PRECEDING)::BIGINT AS total
+FROM price_feed WHERE key IS NOT NULL AND value IS NOT NULL
+"""
+
+PRICE_TOTALS_PER_SITE_SQL = """
+SELECT key, sum(value::BIGINT)::BIGINT AS total, count(*) AS n
+FROM price_feed WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key
+"""

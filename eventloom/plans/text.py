@@ -98,3 +98,43 @@ def run_word_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_word_counts_per_line_key(spark: SparkSession, base_dir: str) -> DataFrame:
     return word_counts_per_line_key(read_feed(spark, base_dir, "text_lines"))
+
+
+# Reference SQL (DuckDB dialect) over a table ``text_lines``, stating what the
+# jobs above return; the tests compare each job with its statement.
+_WORDS_SQL = """
+    SELECT seq, key, w.pos::INT AS pos, w.word
+    FROM (SELECT seq, key,
+                 list_filter(regexp_split_to_array(value, '[ \\t\\n\\r\\f\\v]+'), lambda x: x <> '') AS ws
+          FROM text_lines WHERE value IS NOT NULL) t,
+         LATERAL (SELECT unnest(ws) AS word, generate_subscripts(ws, 1) - 1 AS pos) w
+"""
+
+COPY_EVENTS_SQL = "SELECT seq, key, value FROM text_lines"
+
+LINE_LENGTHS_SQL = "SELECT seq, key, length(value)::INT AS length FROM text_lines"
+
+WORDS_PER_LINE_SQL = """
+SELECT seq, key,
+       CASE WHEN value IS NULL THEN NULL
+            ELSE len(list_filter(regexp_split_to_array(value, '[ \\t\\n\\r\\f\\v]+'), lambda x: x <> ''))::INT
+       END AS words
+FROM text_lines
+"""
+
+LINES_CONTAINING_SQL = "SELECT seq, key, value FROM text_lines WHERE contains(value, 'conference')"
+
+ALL_WORDS_SQL = f"SELECT seq, pos, key, word FROM ({_WORDS_SQL})"
+
+WORD_COUNTS_SQL = f"""
+SELECT seq, pos, lower(word) AS word,
+       count(*) OVER (PARTITION BY lower(word) ORDER BY seq, pos ROWS UNBOUNDED PRECEDING) AS count
+FROM ({_WORDS_SQL})
+"""
+
+WORD_TOTALS_SQL = f"SELECT lower(word) AS word, count(*) AS count FROM ({_WORDS_SQL}) GROUP BY 1"
+
+WORD_COUNTS_PER_LINE_KEY_SQL = f"""
+SELECT key, lower(word) AS word, count(*) AS count
+FROM ({_WORDS_SQL}) WHERE key IS NOT NULL GROUP BY 1, 2
+"""
