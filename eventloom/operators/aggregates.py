@@ -6,8 +6,9 @@ other.  Running aggregates emit the key's new value after every record.  A
 window over the whole key would put a hot key into one task; with
 ``SeqBuckets`` the rows are partitioned by ``(key, bucket)`` instead:
 
-1. one shuffle by ``(key, bucket)`` feeds both a running window inside each
-   bucket and the per-bucket totals (the shuffle is reused, not repeated);
+1. the narrow rows are written once to the checkpoint folder; one shuffle by
+   ``(key, bucket)`` feeds a running window inside each bucket, and a
+   map-side-combined aggregate gives the per-bucket totals;
 2. each key's bucket totals (at most one row per bucket) are prefix-summed in
    bucket order into an offset;
 3. the offset is joined back to the rows of its bucket and added.
@@ -54,9 +55,13 @@ def running_total(
         w = Window.partitionBy(*keys).orderBy(*_cols(order)).rowsBetween(*_UP_TO_HERE)
         return rows.withColumn(out, F.sum("_step").over(w)).drop("_step")
 
-    rows = rows.withColumn("_bucket", buckets.of(seq)).repartition(*keys, "_bucket")
+    # The narrow rows feed two branches; writing them once to the checkpoint
+    # folder keeps the upstream work (such as JSON parsing) from running twice
+    # and cuts the lineage.
+    rows = rows.select(*dict.fromkeys([*df.columns, "_step"])) \
+        .withColumn("_bucket", buckets.of(seq)).checkpoint()
     inside = Window.partitionBy(*keys, "_bucket").orderBy(*_cols(order)).rowsBetween(*_UP_TO_HERE)
-    local = rows.withColumn("_local", F.sum("_step").over(inside))
+    local = rows.repartition(*keys, "_bucket").withColumn("_local", F.sum("_step").over(inside))
     totals = rows.groupBy(*keys, "_bucket").agg(F.sum("_step").alias("_total"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(*_BEFORE_HERE)
     offsets = totals.select(
