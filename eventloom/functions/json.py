@@ -42,10 +42,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_json_doc(text: Column | str) -> Column:
-    """Parse JSON text into a wrapped variant document; null when invalid."""
-    text = _col(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+def _wrapped_parse(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def _doc_if_valid(wrapped: Column, text: Column) -> Column:
     # The wrapper parses to an array with exactly one element: not blank (an
     # empty array) and no second element (a top-level comma).
     one_value = (F.trim(text, F.lit(JSON_WHITESPACE)) != F.lit("")) \
@@ -54,17 +55,25 @@ def parse_json_doc(text: Column | str) -> Column:
     # as the value of an object, where an early ']' is a syntax error.
     closes_early = F.instr(text, "]") > 0
     object_ok = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
-    return F.when(one_value & (~closes_early | object_ok), wrapped)
+    return F.when(wrapped.isNotNull() & one_value & (~closes_early | object_ok), wrapped)
+
+
+def parse_json_doc(text: Column | str) -> Column:
+    """Parse JSON text into a wrapped variant document; null when invalid."""
+    text = _col(text)
+    return _doc_if_valid(_wrapped_parse(text), text)
 
 
 def with_json_doc(df: DataFrame, text: str = "value", name: str = "doc") -> DataFrame:
     """Add the parsed document ``name`` of column ``text`` (null when invalid).
 
-    The document is produced by a one-element generator, so each text is parsed
-    exactly once per row.  A plain projected column would be re-parsed in every
-    filter the optimizer pushes below the projection.
+    The text is parsed by a one-element generator, so each text is parsed
+    exactly once per row; the validity checks then read the generated column.
+    A plain projected parse would be repeated in every filter the optimizer
+    pushes below the projection.
     """
-    return df.select("*", F.explode(F.array(parse_json_doc(text))).alias(name))
+    parsed = spread_small_input(df).select("*", F.explode(F.array(_wrapped_parse(F.col(text)))).alias("_wrapped"))
+    return parsed.withColumn(name, _doc_if_valid(F.col("_wrapped"), F.col(text))).drop("_wrapped")
 
 
 def valid_json_rows(df: DataFrame, text: str = "value", name: str = "doc") -> DataFrame:
@@ -72,6 +81,19 @@ def valid_json_rows(df: DataFrame, text: str = "value", name: str = "doc") -> Da
     return with_json_doc(df, text, name).where(F.col(name).isNotNull())
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer partitions than there are cores.
+
+    A small file with one row group is read by one task; parsing it there would
+    leave the other cores idle.  Inputs read in many splits (any large scan)
+    are returned unchanged, so no raw text is shuffled at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def is_valid_json(text: Column | str) -> Column:
     """True when ``text`` is exactly one valid JSON value, false otherwise."""
     return F.coalesce(parse_json_doc(text).isNotNull(), F.lit(False))
