@@ -23,7 +23,9 @@ from eventloom.operators.aggregates import running_total
 from eventloom.operators.buckets import DEFAULT_ROWS_PER_BUCKET, plan_seq_buckets
 from eventloom.operators.records import route_label
 from eventloom.operators.windows import fetch_windows, tumbling_count
+from eventloom.sinks.writers import write_routed
 from eventloom.sources.feeds import read_feed
+from eventloom.workspace import new_job_dir
 
 ROUTED_SITES = ("nordbay", "harborline", "valleytimes")
 CATCH_ALL = "other"
@@ -128,7 +130,11 @@ def run_route_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_write_articles_routed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return articles_routed(read_feed(spark, base_dir, "article_feed"))
+    """Write every article into its destination folder in one write; return what was written."""
+    folder = new_job_dir(spark, "write_articles_routed")
+    write_routed(articles_routed(read_feed(spark, base_dir, "article_feed")), folder, "destination")
+    written = spark.read.parquet(folder)
+    return written.select("seq", "key", "value", F.col("destination").cast("string"))
 
 
 def run_articles_per_site(spark: SparkSession, base_dir: str) -> DataFrame:
