@@ -79,6 +79,15 @@ def final_counts(df: DataFrame, keys: Sequence[str | Column], out: str = "count"
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
 
 
+def reduce_by_key(df: DataFrame, keys: Sequence[str | Column], *aggregates: Column) -> DataFrame:
+    """One row per key with the given aggregate columns (for example a 64-bit sum).
+
+    Rows with a null key or value should be removed first where the caller's
+    rules skip them; Spark keeps a null group.
+    """
+    return df.groupBy(*keys).agg(*aggregates)
+
+
 def collect_in_order(
     df: DataFrame,
     keys: Sequence[str],

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.json import field_long, field_text, with_json_doc
 from eventloom.operators.aggregates import collect_in_order, running_list
+from eventloom.operators.changelog import latest_by_key
 from eventloom.operators.buckets import DEFAULT_ROWS_PER_BUCKET, plan_joint_buckets, plan_seq_buckets
 from eventloom.operators.interval import interval_join
 from eventloom.operators.lookup import lookup_as_of
@@ -160,20 +161,14 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     """Per user the largest-seq change: (key, deleted, state, timestamp, seq).
 
     Records with a null key or a non-null value that is not valid JSON are
-    skipped.  The aggregate combines on the map side, so a hot user costs no
-    more than any other.
+    skipped; a null value is a delete and is kept, so a merge can apply it.
     """
-    parsed = _with_doc(changes).where(
-        F.col("key").isNotNull() & (F.col("value").isNull() | F.col("doc").isNotNull())
-    )
-    record = F.struct(
-        F.col("value").isNull().alias("deleted"),
-        field_text("doc", "state").alias("state"),
-        field_long("doc", "timestamp").alias("timestamp"),
-        F.col("seq").alias("seq"),
+    parsed = _with_doc(changes).where(F.col("value").isNull() | F.col("doc").isNotNull())
+    fields = parsed.select(
+        "key", "seq", F.col("value").isNull().alias("deleted"),
+        field_text("doc", "state").alias("state"), field_long("doc", "timestamp").alias("timestamp"),
     )
-    latest = parsed.groupBy("key").agg(F.max_by(record, "seq").alias("r"))
-    return latest.select("key", "r.deleted", "r.state", "r.timestamp", "r.seq")
+    return latest_by_key(fields, ["state", "timestamp"], F.col("deleted"), keep_deletes=True)
 
 
 def current_account_state(changes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.functions.text import greeting
-from eventloom.operators.aggregates import running_total
+from eventloom.operators.aggregates import reduce_by_key, running_total
 from eventloom.operators.buckets import DEFAULT_ROWS_PER_BUCKET, plan_seq_buckets
 from eventloom.sources.feeds import read_feed
 
@@ -41,9 +41,8 @@ def price_per_site(prices: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BU
 def price_totals_per_site(prices: DataFrame) -> DataFrame:
     """Final 64-bit price total and record count per provider key."""
     kept = prices.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    return kept.groupBy("key").agg(
-        F.sum(F.col("value").cast("long")).alias("total"), F.count(F.lit(1)).alias("n")
-    )
+    return reduce_by_key(kept, ["key"], F.sum(F.col("value").cast("long")).alias("total"),
+                         F.count(F.lit(1)).alias("n"))
 
 
 def run_greet(spark: SparkSession, base_dir: str) -> DataFrame:
