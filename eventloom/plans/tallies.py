@@ -65,7 +65,7 @@ def run_price_totals_per_site(spark: SparkSession, base_dir: str) -> DataFrame:
     return price_totals_per_site(read_feed(spark, base_dir, "price_feed"))
 
 
-# Reference SQL (DuckDB dialect) over tables ``name_feed``, ``color_feed`` and
+# SQL statements (DuckDB dialect) over tables ``name_feed``, ``color_feed`` and
 # ``price_feed``, stating what the jobs above return.
 GREET_SQL = "SELECT seq, key, 'Hello, ' || value || '!' AS value FROM name_feed"
 

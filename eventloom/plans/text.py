@@ -100,7 +100,7 @@ def run_word_counts_per_line_key(spark: SparkSession, base_dir: str) -> DataFram
     return word_counts_per_line_key(read_feed(spark, base_dir, "text_lines"))
 
 
-# Reference SQL (DuckDB dialect) over a table ``text_lines``, stating what the
+# SQL statements (DuckDB dialect) over a table ``text_lines``, stating what the
 # jobs above return; the tests compare each job with its statement.
 _WORDS_SQL = """
     SELECT seq, key, w.pos::INT AS pos, w.word

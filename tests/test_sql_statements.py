@@ -1,4 +1,4 @@
-"""Jobs equal their reference SQL run by DuckDB over the same Parquet tables."""
+"""Jobs equal their SQL statements run by DuckDB over the same Parquet tables."""
 
 import os
 
@@ -35,7 +35,7 @@ def duck(folder, sql):
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_equals_reference_sql(spark, name, folder):
+def test_job_equals_sql_statement(spark, name, folder):
     run, sql = CASES[name]
     base = data_dir(folder)
     got = sorted((tuple(r) for r in run(spark, base).collect()), key=repr)
