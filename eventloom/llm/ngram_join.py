@@ -17,7 +17,8 @@ from eventloom.llm.tables import read_table, shuffle_width, stored
 
 WORDS = 5
 PERCENT = 80
-COUNTERS = 1 << 18  # of the table of shingle frequencies; its size is fixed
+COUNTERS = 1 << 20  # of the table of shingle frequencies; its size is fixed
+SIEVE = 1 << 24  # bits of the filter for documents that need an exact comparison
 _BLOCK = 1 << 12
 _SIGNATURE = [f"s{i}" for i in range(8)]  # 512 bits
 _ENTRIES_AT_ONCE = 1_000_000
@@ -73,12 +74,12 @@ def _summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _rarity(frequencies: DataFrame) -> np.ndarray:
-    """Order of magnitude of each counter over the whole corpus."""
+    """Order of magnitude (in halves of a power of two) of each counter over the whole corpus."""
     spark = frequencies.sparkSession
     blocks = frequencies.repartition(min(shuffle_width(spark), COUNTERS // _BLOCK), "block").mapInPandas(_summed, "block int, counts binary")
     level = np.zeros(COUNTERS, np.uint64)
     for block, counts in blocks.collect():
-        level[block * _BLOCK : (block + 1) * _BLOCK] = np.log2(np.frombuffer(counts, np.int64) + 1)
+        level[block * _BLOCK : (block + 1) * _BLOCK] = 2 * np.log2(np.frombuffer(counts, np.int64) + 1)
     return level.astype(np.uint8)
 
 
@@ -124,7 +125,7 @@ def _prefixes(width: int, percent: int, rarity: np.ndarray, buckets: int):
 
 
 def _shared(group: pd.DataFrame) -> pd.DataFrame:
-    """Of one bucket, the entries whose shingle occurs in two different sets at least."""
+    """Of one bucket, the entries whose shingle occurs in two different sets at least, and the first of these sets."""
     token = np.frombuffer(b"".join(group["tokens"]), np.uint64)
     owner = np.frombuffer(b"".join(group["sets"]), np.uint64)
     order = np.lexsort((owner, token))
@@ -133,14 +134,32 @@ def _shared(group: pd.DataFrame) -> pd.DataFrame:
     token, owner = token[new], owner[new]
     same = token[1:] == token[:-1]
     keep = np.concatenate([[False], same]) | np.concatenate([same, [False]])
-    return pd.DataFrame({"token": token[keep].view(np.int64), "set_id": owner[keep].view(np.int64)})
+    token, owner = token[keep], owner[keep].view(np.int64)
+    first = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])) if len(token) else np.empty(0, np.int64)
+    hub = np.repeat(owner[first], np.diff(np.append(first, len(token))))
+    return pd.DataFrame({"token": token.view(np.int64), "set_id": owner, "hub": hub})
 
 
-def _sorted_sets(width: int):
+def _sieve(ids: DataFrame) -> np.ndarray:
+    """A fixed number of bits, those at the remainders of all ``ids`` (one bigint column) set."""
+    place = F.pmod(ids[0], F.lit(SIEVE))
+    bit = F.expr("shiftleft(1, cast(place & 15 as int))")
+    words = ids.select(place.alias("place")).groupBy(F.shiftright("place", 4).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    out = np.zeros(SIEVE // 16, np.uint16)
+    for word, bits in words.collect():
+        out[word] = bits
+    return out
+
+
+def _sifted_sets(width: int, sieve: np.ndarray):
+    """The sorted sets of the documents that pass the sieve."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = pa.array([s.tobytes() for s in shingle_sets(_texts(batch), width)], pa.large_binary())
-            yield pa.RecordBatch.from_arrays([batch.column("set_id"), sets.cast(pa.binary())], ["set_id", "shingles"])
+            place = batch.column("doc_id").to_numpy(zero_copy_only=False) % SIEVE
+            some = batch.filter(pa.array(sieve[place >> 4] >> (place & 15) & 1 == 1))
+            sets = pa.array([s.tobytes() for s in shingle_sets(_texts(some), width)], pa.binary())
+            yield pa.RecordBatch.from_arrays([some.column("doc_id"), sets], ["doc_id", "shingles"])
 
     return run
 
@@ -188,52 +207,51 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    known = docs.where("doc_id is not null")
     run, schema = _signatures(width)
     found = stored(docs.mapInArrow(run, schema), "signatures")
     signed = found.where("block is null").drop("block", "counts")
     rarity = _rarity(found.where("block is not null").select("block", "counts"))
-    sets = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("n_shingles", *_SIGNATURE)))
+    sets = stored(signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("n_shingles", *_SIGNATURE))), "sets")
 
     buckets = 4 * shuffle_width(spark)
     run, schema = _prefixes(width, percent, rarity, buckets)
-    entries = stored(docs.mapInArrow(run, schema).groupBy("bucket").applyInPandas(_shared, "token long, set_id long"), "tiles")
-
-    wanted = entries.select("set_id").distinct().join(sets, "set_id")
-    wanted = stored(wanted, "sets")
-    texts = docs.join(wanted.select("set_id", F.col("first_id").alias("doc_id")), "doc_id").select("set_id", "text")
-    arrays = stored(texts.mapInArrow(_sorted_sets(width), "set_id long, shingles binary").dropDuplicates(["set_id"]), "arrays")
+    entries = docs.mapInArrow(run, schema).groupBy("bucket").applyInPandas(_shared, "token long, set_id long, hub long")
+    entries = stored(entries, "tiles")
 
     def links(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) that pass the exact test."""
+        """The pairs (a, b) of sets that pass the exact test."""
+        pairs = stored(pairs, "pairs")
+        wanted = pairs.select("a").union(pairs.select("b")).distinct().join(sets, F.col("a") == F.col("set_id")).select("set_id", F.col("first_id").alias("doc_id"))
+        wanted = stored(wanted, "wanted")
+        arrays = known.mapInArrow(_sifted_sets(width, _sieve(wanted.select("doc_id"))), "doc_id long, shingles binary").join(wanted, "doc_id")
+        arrays = stored(arrays.select("set_id", "shingles"), "arrays")
         x = arrays.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
         y = arrays.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
         return stored(pairs.join(x, "a").join(y, "b").mapInPandas(_verified(percent), "a long, b long"), "links")
 
-    hubs = entries.groupBy("token").agg(F.min("set_id").alias("hub"))
-    star = entries.join(hubs, "token").where("set_id <> hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
-    star = star.join(wanted.alias("l"), F.col("a") == F.col("l.set_id")).join(wanted.alias("r"), F.col("b") == F.col("r.set_id"))
-    near = links(star.where(_may_link(percent)).select("a", "b"))
-    parts = components(near)
+    star = stored(entries.where("set_id <> hub").select("hub", "set_id").distinct(), "star")
+    meet = star.join(sets.alias("l"), F.col("hub") == F.col("l.set_id")).join(sets.alias("r"), star["set_id"] == F.col("r.set_id"))
+    near = links(meet.where(_may_link(percent)).select(F.col("hub").alias("a"), star["set_id"].alias("b")))
 
     # Members that the hub's component has not taken in meet all others of their tile.
     base = math.log(101 / percent)
-    named = wanted.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left").withColumns({
+    named = sets.join(components(near).withColumnRenamed("node", "set_id"), "set_id", "left").withColumns({
         "component": F.coalesce("component", "set_id"), "band": F.floor(F.log("n_shingles") / base).cast("int")})
-    named = stored(named, "sets")
-    placed = entries.join(hubs, "token").join(named.select("set_id", "component"), "set_id")
+    named = stored(named, "named")
     main = named.select(F.col("set_id").alias("hub"), F.col("component").alias("main"))
-    strays = stored(placed.join(main, "hub").where("component <> main").select("token", "set_id"), "strays")
+    apart = star.join(main, "hub").join(named.select("set_id", "component"), "set_id").where("component <> main").select("hub", "set_id")
+    strays = stored(entries.join(apart, ["hub", "set_id"], "left_semi").select("token", "set_id"), "strays")
     left = strays.join(named, "set_id").withColumn("band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)))
-    right = entries.join(strays.select("token").distinct(), "token", "left_semi").join(named, "set_id")
+    right = entries.select("token", "set_id").join(strays.select("token").distinct(), "token", "left_semi").join(named, "set_id")
     pairs = left.alias("l").join(right.alias("r"), (F.col("l.token") == F.col("r.token")) & (F.col("l.band") == F.col("r.band"))
                                  & (F.col("l.component") != F.col("r.component")) & _may_link(percent))
     pairs = pairs.select(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b")).distinct()
     joined = components(near.union(links(pairs)))
 
-    linked = joined.withColumnRenamed("node", "set_id").join(wanted.select("set_id", "first_id"), "set_id")
-    heads = joined.select(F.col("component").alias("set_id")).distinct().join(wanted, "set_id").select(F.col("set_id").alias("component"), "first_id")
-    lowest = linked.select("component", "first_id").union(heads).groupBy("component").agg(F.min("first_id").alias("lowest"))
-    labels = joined.withColumnRenamed("node", "set_id").union(joined.select("component", "component").distinct()).join(lowest, "component").select("set_id", "lowest")
+    members = joined.union(joined.select("component", "component").distinct())
+    lowest = members.join(sets.select(F.col("set_id").alias("node"), "first_id"), "node").groupBy("component").agg(F.min("first_id").alias("lowest"))
+    labels = members.join(lowest, "component").select(F.col("node").alias("set_id"), "lowest")
     own = sets.select("set_id", "first_id").join(labels, "set_id", "left").select("set_id", F.coalesce("lowest", "first_id").alias("component_id"))
     several = signed.withColumn("key", F.when(F.col("n_shingles") > 0, F.col("set_id")))
     return several.join(own.withColumnRenamed("set_id", "key"), "key", "left").select(
