@@ -15,8 +15,9 @@ _SPACE = "[ \t\x0b\f\r]+"
 
 
 def _words(line: Column) -> Column:
-    """Different words of a line."""
-    return F.array_remove(F.array_distinct(F.split(line, _SPACE, -1)), "")
+    """Hashes of the different words of a line."""
+    hashed = F.transform(F.split(line, _SPACE, -1), lambda w: F.when(w != F.lit(""), F.xxhash64(w)))
+    return F.array_compact(F.array_distinct(hashed))
 
 
 def _rarity(docs: DataFrame) -> bytes:
@@ -30,15 +31,15 @@ def _rarity(docs: DataFrame) -> bytes:
 
 
 def _ordered(words: Column, rarity: bytes) -> Column:
-    """Words as numbers, the rarest first: the level of their counter, then 55 bits of their hash."""
-    table = F.lit(bytearray(rarity))
+    """The hashes ordered by rarity: the level of their counter stands before 55 bits of the hash."""
+    table = F.from_json(F.lit(str(list(rarity))), "array<bigint>")
+    return F.sort_array(F.transform(words, lambda w: F.shiftleft(F.get(table, F.pmod(w, F.lit(COUNTERS)).cast("int")), 55).bitwiseOR(F.shiftrightunsigned(w, 9))))
 
-    def number(word: Column) -> Column:
-        hashed = F.xxhash64(word)
-        level = F.ascii(F.substring(table, F.pmod(hashed, F.lit(COUNTERS)).cast("int") + 1, F.lit(1)))
-        return F.shiftleft(level.cast("long"), 55).bitwiseOR(F.shiftrightunsigned(hashed, 9))
 
-    return F.sort_array(F.transform(words, number))
+def _signature(words: Column) -> Column:
+    """64 bits: whether an odd number of words falls on each."""
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
 
 
 def _needed(n: Column, m: Column, percent: int) -> Column:
@@ -62,26 +63,28 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     numbered = lines.select("doc_id", "line", _ordered(_words(F.col("words")), rarity).alias("words")).where(F.size("words") > 0)
     n = F.size("words")
     prefix = F.slice("words", F.lit(1), n - F.ceil(percent * n / 100).cast("int") + 1)
-    places = stored(numbered.select("doc_id", "line", F.xxhash64("words").alias("id"), n.alias("n"), prefix.alias("prefix")), "lines")
+    places = stored(numbered.select("doc_id", "line", F.xxhash64("words").alias("id"), n.alias("n"), _signature(F.col("words")).alias("bits"), prefix.alias("prefix")), "lines")
 
     place = F.struct("doc_id", "line")
-    firsts = stored(places.groupBy("id").agg(F.min(F.struct(place.alias("place"), "n", "prefix")).alias("x")).select("id", "x.*"), "lines")
-    entries = firsts.select("id", "place", "n", F.posexplode("prefix").alias("at", "word"))
+    firsts = stored(places.groupBy("id").agg(F.min(F.struct(place.alias("place"), "n", "bits", "prefix")).alias("x")).select("id", "x.*"), "lines")
+    entries = firsts.select("id", "place", "n", "bits", F.posexplode("prefix").alias("at", "word"))
     by_word = Window.partitionBy("word")
-    met = entries.withColumns({"first": F.min(F.struct("place", "id", "n", "at")).over(by_word), "last": F.max("id").over(by_word), "least": F.min("id").over(by_word)})
+    met = entries.withColumns({"first": F.min(F.struct("place", "id", "n", "bits", "at")).over(by_word), "last": F.max("id").over(by_word), "least": F.min("id").over(by_word)})
     met = stored(met.where("last <> least").drop("last", "least"), "entries")
 
-    def room(n: Column, at: Column, m: Column, other: Column) -> Column:
-        """Whether the sets may be similar if this is the first word they share."""
-        fits = (100 * F.least(n, m) >= percent * F.greatest(n, m))
-        return fits & (F.least(n - at, m - other) >= _needed(n, m, percent))
+    def room(a: Column | None, b: Column | None) -> Column:
+        """Whether two sets may be similar, by their lengths, their signatures and the place of the first word they share."""
+        (n, bits, at), (m, others, other) = ([x[c] if x is not None else F.col(c) for c in ("n", "bits", "at")] for x in (a, b))
+        fits = 100 * F.least(n, m) >= percent * F.greatest(n, m)
+        apart = F.bit_count(bits.bitwiseXOR(others))
+        return fits & ((100 + percent) * apart <= (100 - percent) * (n + m)) & (F.least(n - at, m - other) >= _needed(n, m, percent))
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Of pairs (earlier place, earlier id, later place, later id), the later ids that are similar indeed."""
         pairs = stored(pairs.distinct(), "pairs")
         wanted = pairs.select(F.col("a.doc_id"), F.col("a.line")).union(pairs.select("b.doc_id", "b.line")).distinct()
         texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
-        sets = stored(texts.join(wanted, ["doc_id", "line"], "left_semi").select(place.alias("place"), F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
+        sets = stored(texts.join(wanted, ["doc_id", "line"], "left_semi").select(place.alias("place"), _words(F.col("text")).alias("words"))
                       .dropDuplicates(["place"]), "sets")
         a = sets.select(F.col("place").alias("a"), F.col("words").alias("x"))
         b = sets.select(F.col("place").alias("b"), F.col("words").alias("y"))
@@ -89,12 +92,13 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         return pairs.join(a, "a").join(b, "b").where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("id").distinct()
 
     first = F.col("first")
-    near = met.where((first["id"] != F.col("id")) & room(F.col("n"), F.col("at"), first["n"], first["at"]))
+    near = met.where((first["id"] != F.col("id")) & room(None, first))
     removed = stored(similar(near.select(first["place"].alias("a"), F.col("place").alias("b"), "id")), "removed")
-    l = met.select("word", "place", "n", "at").alias("l")
-    r = met.where(first["id"] != F.col("id")).join(removed, "id", "left_anti").alias("r")
-    later = (F.col("l.word") == F.col("r.word")) & (F.col("l.place") < F.col("r.place")) & (F.col("l.place") != F.col("r.first.place"))
-    pairs = l.join(r, later & room(F.col("l.n"), F.col("l.at"), F.col("r.n"), F.col("r.at"))).select(F.col("l.place").alias("a"), F.col("r.place").alias("b"), "r.id")
+    l = met.select("word", F.struct("place", "n", "bits", "at").alias("l"))
+    r = met.where(first["id"] != F.col("id")).join(removed, "id", "left_anti")
+    r = r.select("word", "id", first["place"].alias("tried"), F.struct("place", "n", "bits", "at").alias("r"))
+    later = (l["word"] == r["word"]) & (F.col("l.place") < F.col("r.place")) & (F.col("l.place") != F.col("tried"))
+    pairs = l.join(r, later & room(F.col("l"), F.col("r"))).select(F.col("l.place").alias("a"), F.col("r.place").alias("b"), "id")
     removed = removed.union(similar(pairs))
 
     copies = places.join(firsts.select("id", "place"), "id").where(F.struct("doc_id", "line") != F.col("place")).select("doc_id", "line")

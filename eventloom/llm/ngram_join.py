@@ -38,31 +38,43 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(6)).astype(np.int64) & (COUNTERS - 1)
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """For each of at least as many places as there are shingles (a power of two), whether an odd number of them falls there."""
+    size = max(512, 1 << len(shingles).bit_length())
+    return np.bincount((shingles >> np.uint64(20)).astype(np.int64) & (size - 1), minlength=size).astype(np.uint8) & 1
+
+
+def _folded(parity: np.ndarray, size: int) -> np.ndarray:
+    """The same for fewer places."""
+    return np.bitwise_xor.reduce(parity.reshape(-1, size), axis=0)
+
+
 def _signatures(width: int):
     """Per document: set size, identity of the set, parity signature; per task: shingle frequencies."""
     fields = [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()),
-              *((s, pa.int64()) for s in _SIGNATURE), ("block", pa.int32()), ("counts", pa.binary())]
+              *((s, pa.int64()) for s in _SIGNATURE), ("bits", pa.binary()), ("block", pa.int32()), ("counts", pa.binary())]
     schema = pa.schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            n, ids, bits = [], [], []
+            n, ids, bits, long_bits = [], [], [], []
             for s in shingle_sets(_texts(batch), width):
                 n.append(len(s))
                 ids.append(_identity(s))
-                parity = np.bincount((s >> np.uint64(20)).astype(np.int64) & 511, minlength=512).astype(np.uint8) & 1
-                bits.append(np.packbits(parity).view(np.int64))
+                parity = _parity(s)
+                long_bits.append(np.packbits(parity).tobytes())
+                bits.append(np.packbits(_folded(parity, 512)).view(np.int64))
                 np.add.at(seen, _counter(s), 1)
             bits = np.array(bits).reshape(-1, 8)
             rows = [batch.column("doc_id").cast(pa.int64()), pa.array(n, pa.int64()), pa.array(np.array(ids, np.uint64).view(np.int64)),
-                    *(pa.array(np.ascontiguousarray(bits[:, i])) for i in range(8)), pa.nulls(len(n), pa.int32()), pa.nulls(len(n), pa.binary())]
+                    *(pa.array(np.ascontiguousarray(bits[:, i])) for i in range(8)), pa.array(long_bits, pa.binary()), pa.nulls(len(n), pa.int32()), pa.nulls(len(n), pa.binary())]
             yield pa.RecordBatch.from_arrays(rows, schema=schema)
         blocks = seen.reshape(-1, _BLOCK)
         rows = [pa.nulls(len(blocks), t) for _, t in fields[:-2]]
         yield pa.RecordBatch.from_arrays([*rows, pa.array(range(len(blocks)), pa.int32()), pa.array([b.tobytes() for b in blocks], pa.binary())], schema=schema)
 
-    return run, "doc_id long, n_shingles long, set_id long, " + ", ".join(f"{s} long" for s in _SIGNATURE) + ", block int, counts binary"
+    return run, "doc_id long, n_shingles long, set_id long, " + ", ".join(f"{s} long" for s in _SIGNATURE) + ", bits binary, block int, counts binary"
 
 
 def _summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,6 +176,22 @@ def _sifted_sets(width: int, sieve: np.ndarray):
     return run
 
 
+def _screened(percent: int):
+    """Keep the pairs whose long signatures leave room for enough overlap."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keep = []
+            for x, y, n in zip(batch["x"], batch["y"], batch["n"]):
+                x, y = np.unpackbits(np.frombuffer(x, np.uint8)), np.unpackbits(np.frombuffer(y, np.uint8))
+                size = min(len(x), len(y))
+                apart = np.count_nonzero(_folded(x, size) != _folded(y, size))
+                keep.append((100 + percent) * apart <= (100 - percent) * n)
+            yield batch.loc[keep, ["a", "b"]]
+
+    return run
+
+
 def _verified(percent: int):
     """Keep the pairs whose sorted arrays share enough elements."""
 
@@ -210,7 +238,7 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     known = docs.where("doc_id is not null")
     run, schema = _signatures(width)
     found = stored(docs.mapInArrow(run, schema), "signatures")
-    signed = found.where("block is null").drop("block", "counts")
+    signed = found.where("block is null")
     rarity = _rarity(found.where("block is not null").select("block", "counts"))
     sets = stored(signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("n_shingles", *_SIGNATURE))), "sets")
 
@@ -219,11 +247,20 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     entries = docs.mapInArrow(run, schema).groupBy("bucket").applyInPandas(_shared, "token long, set_id long, hub long")
     entries = stored(entries, "tiles")
 
+    def members(pairs: DataFrame) -> DataFrame:
+        """The sets of some pairs, each with a document that has it."""
+        ends = pairs.select("a").union(pairs.select("b")).distinct()
+        return ends.join(sets, F.col("a") == F.col("set_id")).select("set_id", F.col("first_id").alias("doc_id"))
+
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of sets that pass the exact test."""
         pairs = stored(pairs, "pairs")
-        wanted = pairs.select("a").union(pairs.select("b")).distinct().join(sets, F.col("a") == F.col("set_id")).select("set_id", F.col("first_id").alias("doc_id"))
-        wanted = stored(wanted, "wanted")
+        bits = stored(members(pairs).join(signed.select("doc_id", "n_shingles", "bits"), "doc_id").drop("doc_id"), "bits")
+        x = bits.select(F.col("set_id").alias("a"), F.col("bits").alias("x"), F.col("n_shingles").alias("n"))
+        y = bits.select(F.col("set_id").alias("b"), F.col("bits").alias("y"), F.col("n_shingles").alias("m"))
+        pairs = pairs.join(x, "a").join(y, "b").withColumn("n", F.col("n") + F.col("m"))
+        pairs = stored(pairs.mapInPandas(_screened(percent), "a long, b long").distinct(), "pairs")
+        wanted = stored(members(pairs), "wanted")
         arrays = known.mapInArrow(_sifted_sets(width, _sieve(wanted.select("doc_id"))), "doc_id long, shingles binary").join(wanted, "doc_id")
         arrays = stored(arrays.select("set_id", "shingles"), "arrays")
         x = arrays.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
@@ -249,9 +286,9 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     pairs = pairs.select(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b")).distinct()
     joined = components(near.union(links(pairs)))
 
-    members = joined.union(joined.select("component", "component").distinct())
-    lowest = members.join(sets.select(F.col("set_id").alias("node"), "first_id"), "node").groupBy("component").agg(F.min("first_id").alias("lowest"))
-    labels = members.join(lowest, "component").select(F.col("node").alias("set_id"), "lowest")
+    nodes = joined.union(joined.select("component", "component").distinct())
+    lowest = nodes.join(sets.select(F.col("set_id").alias("node"), "first_id"), "node").groupBy("component").agg(F.min("first_id").alias("lowest"))
+    labels = nodes.join(lowest, "component").select(F.col("node").alias("set_id"), "lowest")
     own = sets.select("set_id", "first_id").join(labels, "set_id", "left").select("set_id", F.coalesce("lowest", "first_id").alias("component_id"))
     several = signed.withColumn("key", F.when(F.col("n_shingles") > 0, F.col("set_id")))
     return several.join(own.withColumnRenamed("set_id", "key"), "key", "left").select(
