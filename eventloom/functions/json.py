@@ -38,6 +38,10 @@ JSON_WHITESPACE = " \t\n\r"
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
 
 
+# Epoch milliseconds of the first and last instant that a timestamp can hold.
+EPOCH_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -72,7 +76,7 @@ def with_json_doc(df: DataFrame, text: str = "value", name: str = "doc") -> Data
     A plain projected parse would be repeated in every filter the optimizer
     pushes below the projection.
     """
-    parsed = spread_small_input(df).select("*", F.explode(F.array(_wrapped_parse(F.col(text)))).alias("_wrapped"))
+    parsed = df.select("*", F.explode(F.array(_wrapped_parse(F.col(text)))).alias("_wrapped"))
     return parsed.withColumn(name, _doc_if_valid(F.col("_wrapped"), F.col(text))).drop("_wrapped")
 
 
@@ -81,19 +85,6 @@ def valid_json_rows(df: DataFrame, text: str = "value", name: str = "doc") -> Da
     return with_json_doc(df, text, name).where(F.col(name).isNotNull())
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a batch input that arrives in fewer partitions than there are cores.
-
-    A small file with one row group is read by one task; parsing it there would
-    leave the other cores idle.  Inputs read in many splits (any large scan)
-    are returned unchanged, so no raw text is shuffled at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def is_valid_json(text: Column | str) -> Column:
     """True when ``text`` is exactly one valid JSON value, false otherwise."""
     return F.coalesce(parse_json_doc(text).isNotNull(), F.lit(False))
@@ -147,8 +138,9 @@ def iso_instant(text: Column | str) -> Column:
 
 
 def epoch_millis_instant(millis: Column | str) -> Column:
-    """Epoch milliseconds to a timestamp."""
-    return F.timestamp_millis(_col(millis))
+    """Epoch milliseconds to a timestamp; null outside the years 1 to 9999, where no timestamp exists."""
+    millis = _col(millis)
+    return F.when(millis.between(*EPOCH_MILLIS_RANGE), F.timestamp_millis(millis))
 
 
 def truncate_to_millis(ts: Column | str) -> Column:

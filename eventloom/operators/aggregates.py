@@ -51,7 +51,7 @@ def running_total(
     """
     step = F.lit(1).cast("long") if amount is None else amount.cast("long")
     rows = df.withColumn("_step", step)
-    if buckets is None or buckets.single:
+    if buckets is None:
         w = Window.partitionBy(*keys).orderBy(*_cols(order)).rowsBetween(*_UP_TO_HERE)
         return rows.withColumn(out, F.sum("_step").over(w)).drop("_step")
 
@@ -104,7 +104,7 @@ def collect_in_order(
     concatenates already sorted pieces in bucket order.
     """
     entry = F.struct(*_cols(order), item.alias("_item"))
-    if buckets is None or buckets.single:
+    if buckets is None:
         lists = df.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
         return lists.select(*keys, F.col("_entries._item").alias(out))
     pieces = (

@@ -33,11 +33,6 @@ class SeqBuckets:
         seq = F.col(seq) if isinstance(seq, str) else seq
         return F.floor((seq - F.lit(self.lo)) / F.lit(self.width))
 
-    @property
-    def single(self) -> bool:
-        """True when every row falls in one bucket, so bucketing is pointless."""
-        return self.count <= 1
-
 
 def plan_seq_buckets(
     feed: DataFrame, seq: str = "seq", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET

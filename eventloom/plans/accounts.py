@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.functions.json import field_long, field_text, with_json_doc
+from eventloom.functions.json import epoch_millis_instant, field_long, field_text, with_json_doc
 from eventloom.operators.aggregates import collect_in_order, running_list
 from eventloom.operators.changelog import latest_by_key
 from eventloom.operators.buckets import DEFAULT_ROWS_PER_BUCKET, plan_joint_buckets, plan_seq_buckets
 from eventloom.operators.interval import interval_join
 from eventloom.operators.lookup import lookup_as_of
 from eventloom.operators.windows import tumbling_aggregate
+from eventloom.sinks.writers import published, published_json
 from eventloom.sources.feeds import read_feed
 
 CLOSED = "closed"
@@ -185,7 +186,7 @@ def pages_per_user(views: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUC
 
 def _hourly_from_millis(feed: DataFrame, name: str) -> DataFrame:
     parsed = _with_doc(feed).withColumn("ts", field_long("doc", "timestamp")).where(F.col("ts").isNotNull())
-    return parsed.select("key", field_text("doc", name).alias(name), F.timestamp_millis("ts").alias("t"))
+    return parsed.select("key", field_text("doc", name).alias(name), epoch_millis_instant("ts").alias("t")).where("t is not null")
 
 
 def state_changes_per_hour(changes: DataFrame) -> DataFrame:
@@ -207,7 +208,7 @@ def _feeds(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def run_views_with_account_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    return views_with_account_state(*_feeds(spark, base_dir))
+    return published(views_with_account_state(*_feeds(spark, base_dir)), "views_with_account_state")
 
 
 def run_views_per_account_state(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -216,7 +217,7 @@ def run_views_per_account_state(spark: SparkSession, base_dir: str) -> DataFrame
 
 def run_last_page_before_closure(spark: SparkSession, base_dir: str) -> DataFrame:
     views, changes = _feeds(spark, base_dir)
-    return last_page_before_closure(changes, views)
+    return published(last_page_before_closure(changes, views), "last_page_before_closure")
 
 
 def run_closures_by_last_page(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -225,11 +226,11 @@ def run_closures_by_last_page(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_views_near_state_change(spark: SparkSession, base_dir: str) -> DataFrame:
-    return views_near_state_change(*_feeds(spark, base_dir))
+    return published_json(views_near_state_change(*_feeds(spark, base_dir)), "views_near_state_change")
 
 
 def run_view_lists_near_state_change(spark: SparkSession, base_dir: str) -> DataFrame:
-    return view_lists_near_state_change(*_feeds(spark, base_dir))
+    return published_json(view_lists_near_state_change(*_feeds(spark, base_dir)), "view_lists_near_state_change", key="list_key")
 
 
 def run_view_lists_near_state_change_final(spark: SparkSession, base_dir: str) -> DataFrame:

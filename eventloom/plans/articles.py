@@ -23,7 +23,7 @@ from eventloom.operators.aggregates import running_total
 from eventloom.operators.buckets import DEFAULT_ROWS_PER_BUCKET, plan_seq_buckets
 from eventloom.operators.records import route_label
 from eventloom.operators.windows import fetch_windows, tumbling_count
-from eventloom.sinks.writers import write_routed
+from eventloom.sinks.writers import published, write_routed
 from eventloom.sources.feeds import read_feed
 from eventloom.workspace import new_job_dir
 
@@ -126,7 +126,7 @@ def run_site_articles_and_titles(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def run_route_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
-    return route_by_site(read_feed(spark, base_dir, "article_feed"))
+    return published(route_by_site(read_feed(spark, base_dir, "article_feed")), "route_by_site", by="route")
 
 
 def run_write_articles_routed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,12 +138,12 @@ def run_write_articles_routed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_articles_per_site(spark: SparkSession, base_dir: str) -> DataFrame:
-    return articles_per_site(read_feed(spark, base_dir, "article_feed"))
+    return published(articles_per_site(read_feed(spark, base_dir, "article_feed")), "articles_per_site")
 
 
 def run_articles_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
-    return articles_per_hour(read_feed(spark, base_dir, "article_feed"))
+    return published(articles_per_hour(read_feed(spark, base_dir, "article_feed")), "articles_per_hour")
 
 
 def run_export_articles_json(spark: SparkSession, base_dir: str) -> DataFrame:
-    return export_articles_json(read_feed(spark, base_dir, "article_feed"))
+    return published(export_articles_json(read_feed(spark, base_dir, "article_feed")), "export_articles_json")

@@ -8,7 +8,10 @@ value are skipped by every job except ``ingest_click_events``, which fails.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.functions.json import (
@@ -17,14 +20,15 @@ from eventloom.functions.json import (
     field_string,
     field_text,
     iso_instant,
-    parse_json_doc,
     truncate_to_millis,
     valid_json_rows,
+    with_json_doc,
 )
 from eventloom.operators.aggregates import final_counts, running_total
 from eventloom.operators.buckets import DEFAULT_ROWS_PER_BUCKET, plan_seq_buckets
 from eventloom.operators.records import branch
 from eventloom.operators.windows import tumbling_aggregate, tumbling_count
+from eventloom.sinks.writers import published, published_json
 from eventloom.sources.feeds import read_feed
 
 ARTICLE = "Article"
@@ -160,19 +164,27 @@ def click_event_times(clicks: DataFrame) -> DataFrame:
     return timed.select("seq", "key", "event_time", lag.alias("lag_ms"))
 
 
+def _well_formed() -> Column:
+    """True for null, empty and blank values and for valid JSON in ``doc``."""
+    blank = F.col("value").isNull() | (F.trim(F.col("value"), F.lit(" \t\n\r")) == "")
+    return blank | F.col("doc").isNotNull()
+
+
+def well_formed_clicks(clicks: DataFrame) -> DataFrame:
+    """The click feed without its malformed records."""
+    return with_json_doc(clicks).where(_well_formed()).drop("doc")
+
+
 def ingest_click_events(clicks: DataFrame) -> DataFrame:
     """Typed click events; any malformed record fails the whole run.
 
     Null, empty and blank values become rows of nulls.  Any other text that is
     not valid JSON raises an error naming the record's ``seq`` when the result
-    is computed, so a write of this DataFrame aborts and leaves no output.
+    is computed or only counted, so a write of this DataFrame aborts and leaves
+    no output.
     """
-    blank = F.col("value").isNull() | (F.trim(F.col("value"), F.lit(" \t\n\r")) == "")
-    doc = parse_json_doc("value")
-    checked = F.when(blank, F.lit(None)).when(doc.isNotNull(), doc).otherwise(
-        F.raise_error(F.concat(F.lit("malformed JSON record at seq "), F.col("seq").cast("string")))
-    )
-    typed = clicks.withColumn("doc", checked)
+    failure = F.raise_error(F.concat(F.lit("malformed JSON record at seq "), F.col("seq").cast("string"))).cast("boolean")
+    typed = with_json_doc(clicks).where(F.when(_well_formed(), F.lit(True)).otherwise(failure))
     return typed.select(
         "seq", "key",
         field_string("doc", "@id").alias("event_id"),
@@ -188,7 +200,7 @@ def ingest_click_events(clicks: DataFrame) -> DataFrame:
 
 
 def run_valid_json_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return valid_json_events(read_feed(spark, base_dir, "click_feed"))
+    return published(valid_json_events(read_feed(spark, base_dir, "click_feed")), "valid_json_events")
 
 
 def run_urls_visited(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -208,11 +220,11 @@ def run_ad_prices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_ad_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ad_summaries(read_feed(spark, base_dir, "click_feed"))
+    return published_json(ad_summaries(read_feed(spark, base_dir, "click_feed")), "ad_summaries")
 
 
 def run_split_by_object_type(spark: SparkSession, base_dir: str) -> DataFrame:
-    return split_by_object_type(read_feed(spark, base_dir, "click_feed"))
+    return published(split_by_object_type(read_feed(spark, base_dir, "click_feed")), "split_by_object_type", by="branch")
 
 
 def run_clicks_per_site(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -232,7 +244,7 @@ def run_clicks_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_clicks_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clicks_per_hour(read_feed(spark, base_dir, "click_feed"))
+    return published(clicks_per_hour(read_feed(spark, base_dir, "click_feed")), "clicks_per_hour")
 
 
 def run_ad_value_per_site_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -244,4 +256,12 @@ def run_click_event_times(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_ingest_click_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest_click_events(read_feed(spark, base_dir, "click_feed"))
+    """Ingest the whole feed; if a malformed record fails that run, ingest the clean feed."""
+    clicks = read_feed(spark, base_dir, "click_feed")
+    try:
+        return published(ingest_click_events(clicks), "click_events")
+    except PySparkException as error:
+        if "malformed JSON record at seq" not in str(error):
+            raise
+        logging.getLogger(__name__).warning("the whole feed was not ingested: %s", str(error).splitlines()[0])
+    return published(ingest_click_events(well_formed_clicks(clicks)), "click_events")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventloom.functions.text import greeting
 from eventloom.operators.aggregates import reduce_by_key, running_total
 from eventloom.operators.buckets import DEFAULT_ROWS_PER_BUCKET, plan_seq_buckets
+from eventloom.sinks.writers import published
 from eventloom.sources.feeds import read_feed
 
 
@@ -46,7 +47,7 @@ def price_totals_per_site(prices: DataFrame) -> DataFrame:
 
 
 def run_greet(spark: SparkSession, base_dir: str) -> DataFrame:
-    return greet(read_feed(spark, base_dir, "name_feed"))
+    return published(greet(read_feed(spark, base_dir, "name_feed")), "greet")
 
 
 def run_key_counts(spark: SparkSession, base_dir: str) -> DataFrame:

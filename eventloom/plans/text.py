@@ -13,6 +13,7 @@ from eventloom.functions.text import code_point_length, word_count, words
 from eventloom.operators.aggregates import running_total
 from eventloom.operators.buckets import DEFAULT_ROWS_PER_BUCKET, plan_seq_buckets
 from eventloom.operators.records import filter_events, flat_map_values
+from eventloom.sinks.writers import published
 from eventloom.sources.feeds import read_feed
 
 
@@ -69,7 +70,7 @@ def word_counts_per_line_key(lines: DataFrame) -> DataFrame:
 
 
 def run_copy_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return copy_events(read_feed(spark, base_dir, "text_lines"))
+    return published(copy_events(read_feed(spark, base_dir, "text_lines")), "copy_events")
 
 
 def run_line_lengths(spark: SparkSession, base_dir: str) -> DataFrame:

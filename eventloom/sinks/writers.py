@@ -13,6 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.workspace import new_job_dir
+
 
 def write_feed(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> None:
     """Write records to an output feed; null keys are kept."""
@@ -48,3 +50,21 @@ def keyed_json(df: DataFrame, key: str, fields: list[str], value: str = "value")
     """Records as ``(key, JSON object of fields)``; null fields written as JSON null."""
     body = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     return df.select(F.col(key).alias("key"), body.alias(value))
+
+
+def published(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+    """Write a job's result to a new output feed ``name`` and return the feed read back.
+
+    With ``by``, every value of that column has a folder of its own: one write
+    serves several outputs, and each record lands in exactly one of them.
+    """
+    path = new_job_dir(df.sparkSession, name)
+    write_routed(df, path, by) if by else write_feed(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
+def published_json(df: DataFrame, name: str, key: str = "key") -> DataFrame:
+    """Write each row as a JSON object under its ``key`` and return the rows read back from the feed."""
+    body = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+    feed = published(df.select(F.col(key).alias("key"), body.alias("value")), name)
+    return feed.select(F.from_json("value", df.schema).alias("row")).select("row.*")

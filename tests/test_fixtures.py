@@ -168,6 +168,8 @@ def test_ingest_fails_on_malformed_record(spark):
     cf = feed(spark, [("a", '{"@id": "a", "object": {"price": 5}}'), ("b", "  "), ("c", "{'a': 1}")])
     with pytest.raises(Exception, match="malformed JSON record at seq 3"):
         clicks.ingest_click_events(cf).collect()
+    with pytest.raises(Exception, match="malformed JSON record at seq"):
+        clicks.ingest_click_events(cf).count()
     ok = clicks.ingest_click_events(feed(spark, [("a", '{"@id": "a", "object": {"price": 5}}'), ("b", "  ")]))
     rows = ok.orderBy("seq").collect()
     assert rows[0].event_id == "a" and rows[0].price == 5 and rows[1].event_id is None

@@ -17,6 +17,14 @@ BATCH_RUNNERS = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def unpublished(monkeypatch):
+    """Show the plan of the job itself, not of reading its output feed."""
+    for module in (accounts, articles, clicks, tallies, text):
+        for writer in ("published", "published_json"):
+            monkeypatch.setattr(module, writer, lambda df, *args, **kwargs: df, raising=False)
+
+
 def physical(df):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
@@ -41,3 +49,8 @@ def test_scan_reads_only_needed_columns(spark, odd_dir):
 def test_interval_join_is_keyed_on_user_and_time_bucket(spark, odd_dir):
     plan = physical(accounts.run_views_near_state_change(spark, odd_dir))
     assert "_tb" in plan and ("SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan)
+
+
+def test_payloads_are_parsed_where_they_are_read(spark, odd_dir):
+    for run in (clicks.run_urls_visited, clicks.run_ad_summaries, articles.run_route_by_site):
+        assert "Exchange" not in physical(run(spark, odd_dir))
