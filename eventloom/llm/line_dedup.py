@@ -11,18 +11,25 @@ from eventloom.llm.tables import read_table, stored
 
 PERCENT = 80
 COUNTERS = 1 << 16  # of the table of word frequencies; its size is fixed
-_SPACE = "[ \t\x0b\f\r]+"
+_SPACES = "\t\x0b\f\r"  # besides the plain space
+
+
+def _split(text: Column, spaces: str = _SPACES) -> Column:
+    """The words of a text, with empty ones where spaces meet; a plain space needs no regular expression."""
+    for space in spaces:
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.split(text, " ", -1)
 
 
 def _words(line: Column) -> Column:
     """Hashes of the different words of a line."""
-    hashed = F.transform(F.split(line, _SPACE, -1), lambda w: F.when(w != F.lit(""), F.xxhash64(w)))
+    hashed = F.transform(_split(line), lambda w: F.when(w != F.lit(""), F.xxhash64(w)))
     return F.array_compact(F.array_distinct(hashed))
 
 
 def _rarity(docs: DataFrame) -> bytes:
     """Order of magnitude of each word counter over all documents."""
-    word = F.explode(F.split("text", "[ \t\n\x0b\f\r]+", -1)).alias("word")
+    word = F.explode(_split(F.col("text"), _SPACES + "\n")).alias("word")
     counts = docs.select(word).groupBy(F.pmod(F.xxhash64("word"), F.lit(COUNTERS)).alias("counter")).count().collect()
     level = np.zeros(COUNTERS, np.uint8)
     for counter, n in counts:
@@ -59,18 +66,19 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").where("text is not null")
     rarity = _rarity(docs)
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "words"))
-    numbered = lines.select("doc_id", "line", _ordered(_words(F.col("words")), rarity).alias("words")).where(F.size("words") > 0)
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
+    lines = lines.where(F.col("text").rlike(f"[^ {_SPACES}]"))
+    numbered = lines.select("doc_id", "line", _ordered(_words(F.col("text")), rarity).alias("words"))
     n = F.size("words")
     prefix = F.slice("words", F.lit(1), n - F.ceil(percent * n / 100).cast("int") + 1)
     places = stored(numbered.select("doc_id", "line", F.xxhash64("words").alias("id"), n.alias("n"), _signature(F.col("words")).alias("bits"), prefix.alias("prefix")), "lines")
 
     place = F.struct("doc_id", "line")
     firsts = stored(places.groupBy("id").agg(F.min(F.struct(place.alias("place"), "n", "bits", "prefix")).alias("x")).select("id", "x.*"), "lines")
-    entries = firsts.select("id", "place", "n", "bits", F.posexplode("prefix").alias("at", "word"))
+    entries = firsts.select("place", "n", "bits", F.posexplode("prefix").alias("at", "word"))
     by_word = Window.partitionBy("word")
-    met = entries.withColumns({"first": F.min(F.struct("place", "id", "n", "bits", "at")).over(by_word), "last": F.max("id").over(by_word), "least": F.min("id").over(by_word)})
-    met = stored(met.where("last <> least").drop("last", "least"), "entries")
+    met = entries.withColumns({"first": F.min(F.struct("place", "n", "bits", "at")).over(by_word), "lines": F.count("*").over(by_word)})
+    met = stored(met.where("lines > 1").drop("lines"), "entries")
 
     def room(a: Column | None, b: Column | None) -> Column:
         """Whether two sets may be similar, by their lengths, their signatures and the place of the first word they share."""
@@ -80,7 +88,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         return fits & ((100 + percent) * apart <= (100 - percent) * (n + m)) & (F.least(n - at, m - other) >= _needed(n, m, percent))
 
     def similar(pairs: DataFrame) -> DataFrame:
-        """Of pairs (earlier place, earlier id, later place, later id), the later ids that are similar indeed."""
+        """Of pairs of an earlier place ``a`` and a later one ``b``, the later places whose lines are similar indeed."""
         pairs = stored(pairs.distinct(), "pairs")
         wanted = pairs.select(F.col("a.doc_id"), F.col("a.line")).union(pairs.select("b.doc_id", "b.line")).distinct()
         texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
@@ -89,21 +97,20 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         a = sets.select(F.col("place").alias("a"), F.col("words").alias("x"))
         b = sets.select(F.col("place").alias("b"), F.col("words").alias("y"))
         common = F.size(F.array_intersect("x", "y"))
-        return pairs.join(a, "a").join(b, "b").where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("id").distinct()
+        return pairs.join(a, "a").join(b, "b").where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select(F.col("b").alias("place")).distinct()
 
     first = F.col("first")
-    near = met.where((first["id"] != F.col("id")) & room(None, first))
-    removed = stored(similar(near.select(first["place"].alias("a"), F.col("place").alias("b"), "id")), "removed")
+    near = met.where((first["place"] != F.col("place")) & room(None, first))
+    removed = stored(similar(near.select(first["place"].alias("a"), F.col("place").alias("b"))), "removed")
     l = met.select("word", F.struct("place", "n", "bits", "at").alias("l"))
-    r = met.where(first["id"] != F.col("id")).join(removed, "id", "left_anti")
-    r = r.select("word", "id", first["place"].alias("tried"), F.struct("place", "n", "bits", "at").alias("r"))
+    r = met.where(first["place"] != F.col("place")).join(removed, "place", "left_anti")
+    r = r.select("word", first["place"].alias("tried"), F.struct("place", "n", "bits", "at").alias("r"))
     later = (l["word"] == r["word"]) & (F.col("l.place") < F.col("r.place")) & (F.col("l.place") != F.col("tried"))
-    pairs = l.join(r, later & room(F.col("l"), F.col("r"))).select(F.col("l.place").alias("a"), F.col("r.place").alias("b"), "id")
+    pairs = l.join(r, later & room(F.col("l"), F.col("r"))).select(F.col("l.place").alias("a"), F.col("r.place").alias("b"))
     removed = removed.union(similar(pairs))
 
     copies = places.join(firsts.select("id", "place"), "id").where(F.struct("doc_id", "line") != F.col("place")).select("doc_id", "line")
-    changed = firsts.join(removed, "id", "left_semi").select("place.doc_id", "place.line")
-    return copies.union(changed).distinct()
+    return copies.union(removed.select("place.doc_id", "place.line")).distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
