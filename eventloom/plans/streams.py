@@ -1,9 +1,11 @@
 """Streaming jobs: the feeds read as streams, results written through checkpoints.
 
-Each ``*_stream`` function turns streaming feed DataFrames into a streaming
-result.  The ``run_*`` companions read the feeds below ``base_dir`` as
-streams, process everything available into a fresh folder below the session's
-checkpoint folder, and return the written result as a batch DataFrame.  In
+Functions named ``*_stream`` turn streaming feeds into a streaming result;
+those named ``start_*`` start a job that keeps its output and progress in a
+folder.  The ``run_*`` companions read the feeds below ``base_dir`` as
+streams, process everything available, and return the written result as a
+batch DataFrame.  Given the ``folder`` of an earlier run they resume it;
+otherwise they take a new one below the session's checkpoint folder.  In
 production the same functions run with a processing-time trigger instead.
 """
 
@@ -12,41 +14,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from eventloom.functions.json import field_text, valid_json_rows
 from eventloom.plans import accounts, articles, clicks
-from eventloom.sinks.merge import merge_batch, read_table_version
+from eventloom.sinks.writers import published
 from eventloom.sources.feeds import feed_path, read_feed_stream
 from eventloom.streaming.interval import interval_join_stream
-from eventloom.streaming.lookup import lookup_as_of_stream
-from eventloom.streaming.runner import run_append, start_append
-from eventloom.streaming.running import running_total_stream
+from eventloom.streaming.keyed_table import KeyedTable
+from eventloom.streaming.lookup import read_lookup, start_lookup
+from eventloom.streaming.runner import run_append, start_batches
+from eventloom.streaming.running import read_running_totals, start_running_totals
 from eventloom.streaming.windows import read_window_store, start_window_store, windowed_count_stream
 from eventloom.workspace import new_job_dir
 
 ONE_DAY = "1 day"
+MAX_FILES = 1_000  # read by one micro-batch; a longer backlog takes several
 
 
 # ---- stream definitions ----------------------------------------------------------------
 
-def articles_per_site_stream(articles_s: DataFrame) -> DataFrame:
+def start_articles_per_site(articles_s: DataFrame, folder: str) -> StreamingQuery:
     """Running article count per site, one update per article."""
     sites = articles.valid_articles(articles_s).select("seq", articles.site().alias("site"))
-    return running_total_stream(sites, "site", "count")
+    return start_running_totals(sites, "site", "count", folder)
 
 
-def clicks_per_site_stream(clicks_s: DataFrame) -> DataFrame:
+def start_clicks_per_site(clicks_s: DataFrame, folder: str) -> StreamingQuery:
     """Running click count per provider, one update per click."""
     sites = clicks.valid_clicks(clicks_s).select("seq", clicks.provider().alias("site"))
-    return running_total_stream(sites, "site", "count")
+    return start_running_totals(sites, "site", "count", folder)
 
 
-def price_per_site_stream(prices_s: DataFrame) -> DataFrame:
+def start_price_per_site(prices_s: DataFrame, folder: str) -> StreamingQuery:
     """Running 64-bit price total per provider key, one update per price."""
     kept = prices_s.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    return running_total_stream(kept.select("seq", "key", F.col("value").cast("long").alias("value")),
-                                "key", "total", amount="value")
+    return start_running_totals(kept.select("seq", "key", "value"), "key", "total", folder, amount="value")
 
 
 def clicks_per_hour_stream(clicks_s: DataFrame, lateness: str | None = ONE_DAY) -> DataFrame:
@@ -63,21 +66,29 @@ def articles_per_hour_stream(articles_s: DataFrame, lateness: str | None = ONE_D
     return windowed_count_stream(timed, ["site"], "event_time", "1 hour", lateness)
 
 
-def views_with_account_state_stream(views_s: DataFrame, changes_s: DataFrame) -> DataFrame:
-    """Views enriched with the account state current at their arrival, as '<page>-<state>'."""
-    enriched = lookup_as_of_stream(accounts.page_views(views_s), accounts.changelog(changes_s, "state"),
-                                   "page", "state")
-    return enriched.select("seq", "key", F.concat_ws("-", "page", "state").alias("value"))
+def start_views_with_account_state(views_s: DataFrame, changes_s: DataFrame, folder: str) -> StreamingQuery:
+    """Look up the account state current at each view's arrival."""
+    return start_lookup(accounts.page_views(views_s), accounts.changelog(changes_s, "state"), "page", "state", folder)
 
 
-def last_page_before_closure_stream(changes_s: DataFrame, views_s: DataFrame,
-                                    trigger_state: str = accounts.CLOSED) -> DataFrame:
-    """On each closure, the user's last viewed page."""
+def read_views_with_account_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Views with the account state they met, as '<page>-<state>'."""
+    found = read_lookup(spark, folder, "page", "state")
+    return found.select("seq", "key", F.concat_ws("-", "page", "state").alias("value"))
+
+
+def start_last_page_before_closure(changes_s: DataFrame, views_s: DataFrame, folder: str,
+                                   trigger_state: str = accounts.CLOSED) -> StreamingQuery:
+    """On each closure, look up the user's last viewed page."""
     parsed = valid_json_rows(changes_s).where(F.col("key").isNotNull())
     triggers = parsed.where(field_text("doc", "state") == trigger_state) \
         .select("seq", "key", F.lit("").alias("trigger"))
-    found = lookup_as_of_stream(triggers, accounts.changelog(views_s, "page"), "trigger", "page")
-    return found.select("seq", "key", "page")
+    return start_lookup(triggers, accounts.changelog(views_s, "page"), "trigger", "page", folder)
+
+
+def read_last_page_before_closure(spark: SparkSession, folder: str) -> DataFrame:
+    """Closures with the page that the user viewed last."""
+    return read_lookup(spark, folder, "trigger", "page").select("seq", "key", "page")
 
 
 def views_near_state_change_stream(views_s: DataFrame, changes_s: DataFrame,
@@ -93,128 +104,136 @@ def views_near_state_change_stream(views_s: DataFrame, changes_s: DataFrame,
     return pairs.select("key", "page_seq", "state_seq", "pageTimestamp", "stateTimestamp", "page", "state")
 
 
-def start_account_state_upserts(changes_s: DataFrame, table: str, checkpoint: str,
-                                available_now: bool = True) -> StreamingQuery:
-    """Merge every micro-batch of account changes into the versioned table at ``table``."""
-    spark = changes_s.sparkSession
+def _account_states(folder: str) -> KeyedTable:
+    return KeyedTable(f"{folder}/table", ["key"], "seq")
+
+
+def start_account_state_upserts(changes_s: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
+    """Merge every micro-batch of account changes into the table in ``folder``."""
+    table = _account_states(folder).create(changes_s.sparkSession, ACCOUNT_STATE_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, accounts.latest_changes(batch), table, batch_id)
+        table.write(accounts.latest_changes(batch), batch_id)
 
-    writer = changes_s.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_batches(changes_s, merge, f"{folder}/checkpoint", available_now)
 
 
 ACCOUNT_STATE_SCHEMA = StructType([
     StructField("key", StringType()),
+    StructField("deleted", BooleanType()),
     StructField("state", StringType()),
     StructField("timestamp", LongType()),
     StructField("seq", LongType()),
 ])
 
 
-def read_account_state(spark: SparkSession, table: str) -> DataFrame:
-    """The latest committed version of the merged account-state table."""
-    return read_table_version(spark, table, ACCOUNT_STATE_SCHEMA)
+def read_account_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged account states; deleted keys are left out."""
+    return _account_states(folder).read(spark).where("not deleted").select("key", "state", "timestamp", "seq")
 
 
 # ---- runners over a folder of feeds ------------------------------------------------------
 
-def _stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    return read_feed_stream(spark, feed_path(base_dir, name), max_files_per_trigger=max_files)
+def _stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    return read_feed_stream(spark, feed_path(base_dir, name), max_files_per_trigger=MAX_FILES)
 
 
-def _append_and_read(spark: SparkSession, job: str, stream: DataFrame, partition_by=()) -> DataFrame:
-    folder = new_job_dir(spark, job)
+def _append_and_read(spark: SparkSession, job: str, stream: DataFrame, folder: str | None, partition_by=()) -> DataFrame:
+    folder = folder or new_job_dir(spark, job)
     run_append(stream, f"{folder}/out", f"{folder}/checkpoint", partition_by)
     return spark.read.parquet(f"{folder}/out")
 
 
-def run_articles_per_site_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = _append_and_read(spark, "articles_per_site_stream",
-                           articles_per_site_stream(_stream(spark, base_dir, "article_feed")))
-    return out.select("seq", "site", "count")
+def run_articles_per_site_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or new_job_dir(spark, "articles_per_site_stream")
+    start_articles_per_site(_stream(spark, base_dir, "article_feed"), folder).awaitTermination()
+    return read_running_totals(spark, folder).select("seq", "site", "count")
 
 
-def run_clicks_per_site_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = _append_and_read(spark, "clicks_per_site_stream",
-                           clicks_per_site_stream(_stream(spark, base_dir, "click_feed")))
-    return out.select("seq", "site", "count")
+def run_clicks_per_site_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or new_job_dir(spark, "clicks_per_site_stream")
+    start_clicks_per_site(_stream(spark, base_dir, "click_feed"), folder).awaitTermination()
+    return read_running_totals(spark, folder).select("seq", "site", "count")
 
 
-def run_price_per_site_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = _append_and_read(spark, "price_per_site_stream",
-                           price_per_site_stream(_stream(spark, base_dir, "price_feed")))
-    return out.select("seq", "key", "total")
+def run_price_per_site_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or new_job_dir(spark, "price_per_site_stream")
+    start_price_per_site(_stream(spark, base_dir, "price_feed"), folder).awaitTermination()
+    return read_running_totals(spark, folder).select("seq", "key", "total")
 
 
-def _hourly_store(spark: SparkSession, job: str, counts: DataFrame) -> DataFrame:
-    folder = new_job_dir(spark, job)
+def _hourly_store(spark: SparkSession, job: str, counts: DataFrame, folder: str | None) -> DataFrame:
+    folder = folder or new_job_dir(spark, job)
     start_window_store(counts, f"{folder}/store", f"{folder}/checkpoint").awaitTermination()
     return read_window_store(spark, f"{folder}/store", ["site"])
 
 
-def run_clicks_per_hour_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _hourly_store(spark, "clicks_per_hour_stream",
-                         clicks_per_hour_stream(_stream(spark, base_dir, "click_feed")))
+def run_clicks_per_hour_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    counts = clicks_per_hour_stream(_stream(spark, base_dir, "click_feed"))
+    return _hourly_store(spark, "clicks_per_hour_stream", counts, folder)
 
 
-def run_articles_per_hour_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _hourly_store(spark, "articles_per_hour_stream",
-                         articles_per_hour_stream(_stream(spark, base_dir, "article_feed")))
+def run_articles_per_hour_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    counts = articles_per_hour_stream(_stream(spark, base_dir, "article_feed"))
+    return _hourly_store(spark, "articles_per_hour_stream", counts, folder)
 
 
-def run_fetch_site_hours(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Count articles per site and hour into the window store, then fetch one site's range.
+def run_fetch_site_hours(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Count articles per site and hour, and fetch one site's range from the store while the count goes on.
 
     The store is fed without a lateness bound, so every article counts.
     """
-    store = _hourly_store(spark, "fetch_site_hours",
-                          articles_per_hour_stream(_stream(spark, base_dir, "article_feed"), lateness=None))
-    return articles.fetch_site_hours(store)
+    folder = folder or new_job_dir(spark, "fetch_site_hours")
+    counts = articles_per_hour_stream(_stream(spark, base_dir, "article_feed"), lateness=None)
+    counting = start_window_store(counts, f"{folder}/store", f"{folder}/checkpoint", available_now=False)
+    try:
+        counting.processAllAvailable()
+        store = read_window_store(spark, f"{folder}/store", ["site"])
+        return published(articles.fetch_site_hours(store), "fetched_site_hours")
+    finally:
+        counting.stop()
 
 
-def run_views_with_account_state_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    stream = views_with_account_state_stream(_stream(spark, base_dir, "page_views"),
-                                             _stream(spark, base_dir, "account_changes"))
-    return _append_and_read(spark, "views_with_account_state_stream", stream).select("seq", "key", "value")
+def run_views_with_account_state_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or new_job_dir(spark, "views_with_account_state_stream")
+    start_views_with_account_state(_stream(spark, base_dir, "page_views"), _stream(spark, base_dir, "account_changes"),
+                                   folder).awaitTermination()
+    return read_views_with_account_state(spark, folder)
 
 
-def run_last_page_before_closure_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    stream = last_page_before_closure_stream(_stream(spark, base_dir, "account_changes"),
-                                             _stream(spark, base_dir, "page_views"))
-    return _append_and_read(spark, "last_page_before_closure_stream", stream).select("seq", "key", "page")
+def run_last_page_before_closure_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or new_job_dir(spark, "last_page_before_closure_stream")
+    start_last_page_before_closure(_stream(spark, base_dir, "account_changes"), _stream(spark, base_dir, "page_views"),
+                                   folder).awaitTermination()
+    return read_last_page_before_closure(spark, folder)
 
 
-def run_views_near_state_change_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_views_near_state_change_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     stream = views_near_state_change_stream(_stream(spark, base_dir, "page_views"),
                                             _stream(spark, base_dir, "account_changes"))
-    out = _append_and_read(spark, "views_near_state_change_stream", stream)
+    out = _append_and_read(spark, "views_near_state_change_stream", stream, folder)
     return out.select("key", "page_seq", "state_seq", "pageTimestamp", "stateTimestamp", "page", "state")
 
 
-def run_route_by_site_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_route_by_site_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Routes go to one folder each (``route=<name>``); the union of all routes is returned."""
     routed = articles.route_by_site(_stream(spark, base_dir, "article_feed"))
-    out = _append_and_read(spark, "route_by_site_stream", routed, partition_by=("route",))
+    out = _append_and_read(spark, "route_by_site_stream", routed, folder, partition_by=("route",))
     return out.select("seq", "key", "value", F.col("route").cast("string"))
 
 
-def run_valid_json_events_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_valid_json_events_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     valid = clicks.valid_json_events(_stream(spark, base_dir, "click_feed"))
-    return _append_and_read(spark, "valid_json_events_stream", valid).select("seq", "key", "value")
+    return _append_and_read(spark, "valid_json_events_stream", valid, folder).select("seq", "key", "value")
 
 
-def run_ingest_article_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_ingest_article_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     table = articles.article_table(_stream(spark, base_dir, "article_feed"))
-    out = _append_and_read(spark, "ingest_article_stream", table)
+    out = _append_and_read(spark, "ingest_article_stream", table, folder)
     return out.select("seq", "key", "site", "title", "url", "published")
 
 
-def run_upsert_account_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder = new_job_dir(spark, "upsert_account_state")
-    changes = _stream(spark, base_dir, "account_changes")
-    start_account_state_upserts(changes, f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
-    return read_account_state(spark, f"{folder}/table")
+def run_upsert_account_state(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or new_job_dir(spark, "upsert_account_state")
+    start_account_state_upserts(_stream(spark, base_dir, "account_changes"), folder).awaitTermination()
+    return read_account_state(spark, folder)

@@ -1 +1 @@
-"""Writers: keyed feeds, routed outputs, fan-out, JSON records and merged tables."""
+"""Writers: keyed feeds, routed outputs, fan-out and JSON records."""

@@ -1,68 +1,96 @@
 """As-of lookup between two streams that share one arrival clock.
 
-Both streams are unioned and grouped by key; each key keeps the latest table
-value in the state store (kept without expiry, like the table it mirrors).
-Every micro-batch merges the key's new rows in ``(seq, side)`` order, table
-rows first on a tie, and emits each event with the table value current at its
-arrival.  The feeds must be delivered in aligned ``seq`` ranges, as a single
-log would deliver them, so that no table record arrives after a later event.
+The feeds may be delivered in any micro-batches, each in ``seq`` order.  A
+record is looked up once both feeds have passed its ``seq``; until then it is
+held for the next batch.  Every batch runs the batch operator, which spreads a
+hot key over many tasks; the table's state is stored and enters the next batch
+as one row in front of the key's records.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
+
+from eventloom.operators.buckets import plan_seq_buckets
+from eventloom.operators.changelog import latest_by_key
+from eventloom.operators.lookup import lookup_as_of
+from eventloom.streaming.keyed_table import KeyedTable
+from eventloom.streaming.runner import start_batches
+
+_RECORD = "seq long, key string, from_table boolean, value string, deleted boolean"
+_RESULT = "seq long, key string, value string, found string"
+
+
+def _state(folder: str) -> KeyedTable:
+    return KeyedTable(f"{folder}/state", ["key"], "seq")
+
+
+def _passed(folder: str) -> KeyedTable:
+    """The largest ``seq`` of each feed; written last, so its last batch is complete."""
+    return KeyedTable(f"{folder}/passed", ["from_table"], "seq")
 
-_TABLE, _EVENT = 0, 1
-_DELETED = "\x00deleted"  # marker for "no live value"; never a JSON field text
 
+def _looked_up(records: DataFrame, state: DataFrame) -> DataFrame:
+    """Events among ``records`` with the value their key has then, given the ``state`` before them."""
+    buckets = plan_seq_buckets(records)
+    entering = state.join(records.select("key").distinct(), "key", "left_semi") \
+        .withColumn("seq", F.lit(buckets.lo - 1).cast("long"))
+    table = records.where("from_table").select("seq", "key", "value", "deleted") \
+        .unionByName(entering.select("seq", "key", "value", "deleted")).withColumnRenamed("value", "found")
+    events = records.where("not from_table").select("seq", "key", "value")
+    return lookup_as_of(events, table, ["found"], F.col("deleted"), buckets=buckets)
 
-def lookup_as_of_stream(events: DataFrame, table: DataFrame, event_value: str, table_value: str,
-                        key: str = "key", seq: str = "seq") -> DataFrame:
-    """Stream of ``(seq, key, event_value, table_value)`` for events with a live table value.
+
+def start_lookup(events: DataFrame, table: DataFrame, event_value: str, table_value: str, folder: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Look up each event's key in the changelog ``table`` as of the event's ``seq``.
 
     ``events`` holds ``seq``, ``key`` and the string ``event_value``; ``table``
     holds ``seq``, ``key``, the string ``table_value`` and a boolean
-    ``deleted``.  Null keys never match.
+    ``deleted``.  Null keys never match.  Output and progress are kept in
+    ``folder``; a job started again on the same folder resumes.
+    """
+    spark = events.sparkSession
+    both = events.select("seq", "key", F.lit(False).alias("from_table"), F.col(event_value).alias("value"),
+                         F.lit(False).alias("deleted")) \
+        .unionByName(table.select("seq", "key", F.lit(True).alias("from_table"), F.col(table_value).alias("value"),
+                                  "deleted"))
+    empty = spark.createDataFrame([], _RECORD)
+    state = _state(folder).create(spark, empty.select("key", "deleted", "value", "seq").schema)
+    passed = _passed(folder).create(spark, empty.select("from_table", "seq").schema)
+    empty.write.mode("ignore").parquet(f"{folder}/held/batch_id=-1")
+    spark.createDataFrame([], _RESULT).write.mode("ignore").parquet(f"{folder}/out/batch_id=-1")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        held = spark.read.schema(_RECORD).parquet(f"{folder}/held/batch_id={batch_id - 1}")
+        records = batch.unionByName(held).checkpoint()
+        tops = passed.read(spark, before=batch_id).unionByName(records.select("from_table", "seq")) \
+            .groupBy("from_table").agg(F.max("seq").alias("seq")).checkpoint()
+        feeds, both_passed = tops.agg(F.count("*"), F.min("seq")).first()
+        ready = (F.col("seq") <= both_passed) if feeds == 2 else F.lit(False)
+        now = records.where(ready)
+        _looked_up(now, state.read(spark, before=batch_id)).write.mode("overwrite") \
+            .parquet(f"{folder}/out/batch_id={batch_id}")
+        state.write(latest_by_key(now.where("from_table"), ["value"], F.col("deleted"), keep_deletes=True), batch_id)
+        records.where(~ready & F.col("key").isNotNull()).write.mode("overwrite") \
+            .parquet(f"{folder}/held/batch_id={batch_id}")
+        passed.write(tops, batch_id)
+
+    return start_batches(both, write, f"{folder}/checkpoint", available_now)
+
+
+def read_lookup(spark: SparkSession, folder: str, event_value: str, table_value: str, held: bool = True) -> DataFrame:
+    """``(seq, key, event_value, table_value)`` of all events whose key had a value.
+
+    With ``held``, events that still wait for the other feed are looked up in
+    what has arrived; this is final once both feeds have ended.
     """
-    ev = events.where(F.col(key).isNotNull()).select(
-        seq, key, F.lit(_EVENT).alias("side"), F.col(event_value).alias("ev"),
-        F.lit(None).cast("string").alias("tv"), F.lit(False).alias("deleted"),
-    )
-    tb = table.where(F.col(key).isNotNull()).select(
-        seq, key, F.lit(_TABLE).alias("side"), F.lit(None).cast("string").alias("ev"),
-        F.col(table_value).alias("tv"), "deleted",
-    )
-
-    def merge(k: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(chunks), ignore_index=True).sort_values([seq, "side"], kind="stable")
-        is_table = (batch["side"] == _TABLE).to_numpy()
-        # Table rows set the value (or the deleted marker); events carry it forward.
-        marks = pd.Series(
-            np.where(is_table, np.where(batch["deleted"].to_numpy(dtype=bool), _DELETED, batch["tv"].to_numpy()), None),
-            dtype="object",
-        )
-        entering = (state.get[1] if state.get[0] else _DELETED) if state.exists else _DELETED
-        carried = marks.ffill().where(lambda m: m.notna(), entering)
-        last = carried.iloc[-1]
-        state.update((last != _DELETED, None if last == _DELETED else last))
-        hits = (~is_table) & (carried != _DELETED).to_numpy(dtype=bool)
-        yield pd.DataFrame({
-            seq: batch[seq].to_numpy(dtype="int64")[hits],
-            key: k[0],
-            event_value: batch["ev"].to_numpy()[hits],
-            table_value: carried.to_numpy()[hits],
-        })
-
-    return ev.unionByName(tb).groupBy(key).applyInPandasWithState(
-        merge,
-        outputStructType=f"{seq} long, {key} string, {event_value} string, {table_value} string",
-        stateStructType="live boolean, current string",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    last = _passed(folder).last_batch(spark)
+    found = spark.read.parquet(f"{folder}/out").where(F.col("batch_id") <= last).drop("batch_id")
+    if held:
+        waiting = spark.read.schema(_RECORD).parquet(f"{folder}/held/batch_id={last}")
+        found = found.unionByName(_looked_up(waiting, _state(folder).read(spark, before=last + 1)))
+    return found.select("seq", "key", F.col("value").alias(event_value), F.col("found").alias(table_value))

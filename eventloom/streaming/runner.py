@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +32,15 @@ def start_append(
     return writer.start(out_path)
 
 
+def start_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+                  available_now: bool = True, mode: str = "append") -> StreamingQuery:
+    """Hand each micro-batch and its number to ``write``, which overwrites what an earlier try of the batch left."""
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run_append(stream: DataFrame, out_path: str, checkpoint: str,
                partition_by: Sequence[str] = ()) -> None:
     """Process everything available into ``out_path`` and wait for the end."""

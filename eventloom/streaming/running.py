@@ -1,43 +1,54 @@
 """Per-record running aggregates on a stream.
 
-A streaming ``groupBy().count()`` in update mode emits one row per key and
-micro-batch, not one per record.  Here each key keeps its running total in the
-state store; every micro-batch sorts the key's new rows by ``seq`` and emits
-one updated total per record.  The output equals the batch job's as long as
-each key's records arrive in ``seq`` order across micro-batches.
+A streaming ``groupBy().count()`` emits one row per key and micro-batch, not
+one per record.  Here every micro-batch runs the batch operator, which spreads
+a hot key over many tasks; each key's closing total is stored and enters the
+next batch as one more row in front of the key's records.  The output equals
+the batch job's as long as records arrive in ``seq`` order across batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from eventloom.operators.aggregates import running_total
+from eventloom.operators.buckets import plan_seq_buckets
+from eventloom.streaming.keyed_table import KeyedTable
+from eventloom.streaming.runner import start_batches
 
 
-def running_total_stream(rows: DataFrame, group: str, out: str, amount: str | None = None,
-                         seq: str = "seq") -> DataFrame:
-    """Stream of ``(seq, group, out)``: the group's running count or 64-bit sum.
+def start_running_totals(rows: DataFrame, group: str, out: str, folder: str, amount: str | None = None,
+                         seq: str = "seq", available_now: bool = True) -> StreamingQuery:
+    """Write ``(seq, group, out)`` for each record: the group's running count or 64-bit sum.
 
-    ``rows`` holds ``seq``, the string column ``group`` (never null) and, for a
-    sum, the integer column ``amount``.
+    ``rows`` is a stream of ``seq``, the column ``group`` (never null) and, for
+    a sum, the integer column ``amount``.  Output and progress are kept in
+    ``folder``; a job started again on the same folder resumes.
     """
-
-    def advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(chunks), ignore_index=True).sort_values(seq, kind="stable")
-        before = state.get[0] if state.exists else 0
-        steps = np.ones(len(batch), dtype="int64") if amount is None else batch[amount].to_numpy(dtype="int64")
-        totals = before + np.cumsum(steps)
-        state.update((int(totals[-1]),))
-        yield pd.DataFrame({seq: batch[seq].to_numpy(dtype="int64"), group: key[0], out: totals})
-
-    columns = [seq, group] + ([amount] if amount else [])
-    return rows.select(*columns).groupBy(group).applyInPandasWithState(
-        advance,
-        outputStructType=f"{seq} long, {group} string, {out} long",
-        stateStructType="total long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    schema = StructType([rows.schema[group], StructField(out, LongType()), StructField(seq, LongType())])
+    closing = KeyedTable(f"{folder}/closing", [group], seq).create(rows.sparkSession, schema)
+    rows.sparkSession.createDataFrame([], schema).write.mode("ignore").parquet(f"{folder}/out/batch_id=-1")
+    step = F.col(amount).cast("long") if amount else F.lit(1).cast("long")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.select(seq, group, step.alias("_amount")).checkpoint()
+        buckets = plan_seq_buckets(new, seq)
+        entering = closing.read(spark, before=batch_id).join(new.select(group).distinct(), group, "left_semi") \
+            .select(F.lit(buckets.lo - 1).cast("long").alias(seq), group, F.col(out).alias("_amount"))
+        totals = running_total(new.unionByName(entering), [group], [seq], out, F.col("_amount"), buckets, seq) \
+            .where(F.col(seq) >= buckets.lo).select(seq, group, out)
+        path = f"{folder}/out/batch_id={batch_id}"
+        totals.write.mode("overwrite").parquet(path)
+        written = spark.read.schema(totals.schema).parquet(path)
+        closing.write(written.groupBy(group).agg(F.max_by(out, seq).alias(out), F.max(seq).alias(seq)), batch_id)
+
+    return start_batches(rows, write, f"{folder}/checkpoint", available_now)
+
+
+def read_running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """All totals written so far."""
+    return spark.read.parquet(f"{folder}/out").drop("batch_id")

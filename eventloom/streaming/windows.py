@@ -1,11 +1,9 @@
 """Windowed counts on a stream, kept in a queryable window store.
 
 The streaming aggregate runs in update mode: each micro-batch yields the
-windows whose counts changed.  ``foreachBatch`` writes those rows into the
-store folder under ``batch_id=<n>``, overwriting that folder when a batch is
-replayed after a failure, so the store never double counts.  A reader takes,
-per window, the count of the latest batch that touched it; this works while
-the job is still running.  With ``lateness`` set, a watermark bounds the
+windows whose counts changed, which go to a ``KeyedTable``: a replayed batch
+overwrites its own rows, so the store never double counts, and windows can be
+fetched while the job is still running.  With ``lateness`` set, a watermark bounds the
 state: windows older than the watermark are final and late rows for them are
 dropped.  Without it every record counts, at the price of keeping one state
 row per key and window.
@@ -15,44 +13,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventloom.streaming.keyed_table import KeyedTable
+from eventloom.streaming.runner import start_batches
+
 
 def windowed_count_stream(timed: DataFrame, keys: Sequence[str], time: str, size: str = "1 hour",
-                          lateness: str | None = "1 day", out: str = "count",
-                          extra: Sequence[Column] = ()) -> DataFrame:
+                          lateness: str | None = "1 day", out: str = "count") -> DataFrame:
     """Streaming counts per key and window ``[start, start + size)``."""
     rows = timed.where(F.col(time).isNotNull())
     if lateness:
         rows = rows.withWatermark(time, lateness)
-    counts = rows.groupBy(*keys, F.window(time, size).alias("_w")).agg(
-        F.count(F.lit(1)).alias(out), *extra
-    )
-    return counts.select(*keys, F.col("_w.start").alias("window_start"), out,
-                         *[c for c in counts.columns if c not in (*keys, "_w", out)])
+    counts = rows.groupBy(*keys, F.window(time, size).alias("_w")).agg(F.count(F.lit(1)).alias(out))
+    return counts.select(*keys, F.col("_w.start").alias("window_start"), out)
 
 
 def start_window_store(counts: DataFrame, store: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
-    """Write the changing window counts into ``store`` batch by batch."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+    """Write the changing window counts into ``store`` batch by batch.
 
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
-        .foreachBatch(write_batch)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    ``counts`` comes from ``windowed_count_stream``: its keys, ``window_start``
+    and the count in the last column.
+    """
+    *keys, out = counts.columns
+    table = KeyedTable(store, keys, out).create(counts.sparkSession, counts.schema)
+    return start_batches(counts, table.write, checkpoint, available_now, mode="update")
 
 
 def read_window_store(spark: SparkSession, store: str, keys: Sequence[str],
                       out: str = "count") -> DataFrame:
-    """Current count per key and window: the value of the latest batch touching it."""
-    rows = spark.read.parquet(store)
-    latest = rows.groupBy(*keys, "window_start").agg(
-        F.max_by(F.col(out), F.col("batch_id")).alias(out)
-    )
-    return latest.select(*keys, "window_start", out)
+    """Current count per key and window; a window's count only ever grows."""
+    return KeyedTable(store, [*keys, "window_start"], out).read(spark).select(*keys, "window_start", out)

@@ -1,4 +1,4 @@
-"""Writers: one-write routing, fan-out, keyed JSON and the versioned merge table."""
+"""Writers: one-write routing, fan-out, keyed JSON and the table of latest rows."""
 
 import json
 import os
@@ -7,9 +7,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from eventloom.plans import accounts, articles, clicks
-from eventloom.sinks.merge import merge_batch, read_table_version
 from eventloom.sinks.writers import fan_out, keyed_json, write_routed
 from eventloom.sources.feeds import read_feed
+from eventloom.streaming.keyed_table import KeyedTable
 
 
 def test_routed_write_puts_each_record_in_one_folder(spark, odd_dir):
@@ -58,11 +58,14 @@ def test_merge_replay_is_idempotent(spark, odd_dir):
     seqs = sorted(r.seq for r in changes.select("seq").collect())
     cut = seqs[len(seqs) // 2]
     first, second = changes.where(F.col("seq") < cut), changes.where(F.col("seq") >= cut)
-    table = tempfile.mkdtemp(prefix="merge-", dir="/tmp") + "/t"
-    merge_batch(spark, accounts.latest_changes(first), table, 0)
-    merge_batch(spark, accounts.latest_changes(second), table, 1)
-    merge_batch(spark, accounts.latest_changes(second), table, 1)
-    schema = accounts.current_account_state(changes).schema
-    got = sorted(tuple(r) for r in read_table_version(spark, table, schema).collect())
-    want = sorted(tuple(r) for r in accounts.current_account_state(changes).collect())
-    assert got == want
+    table = KeyedTable(tempfile.mkdtemp(prefix="merge-", dir="/tmp") + "/t", ["key"], "seq")
+    table.create(spark, accounts.latest_changes(first).schema)
+    table.write(accounts.latest_changes(first), 15)
+    for _ in range(2):  # the 16th batch holds all keys
+        table.write(accounts.latest_changes(second), 16)
+    current = accounts.current_account_state(changes)
+    for rows in (table.read(spark), table.read(spark, before=17)):
+        got = sorted(tuple(r) for r in rows.where("not deleted").select(current.columns).collect())
+        assert got == sorted(tuple(r) for r in current.collect())
+    half = sorted(tuple(r) for r in table.read(spark, before=16).where("not deleted").select(current.columns).collect())
+    assert half == sorted(tuple(r) for r in accounts.current_account_state(first).collect())

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from eventloom.plans import accounts, articles, clicks, streams, tallies
 from eventloom.sources.feeds import read_feed, read_feed_stream
+from eventloom.streaming import keyed_table
 from eventloom.streaming.runner import run_append
+from eventloom.streaming.running import read_running_totals
 from eventloom.streaming.windows import read_window_store, start_window_store
 
 PARTS = 4
@@ -70,9 +72,6 @@ def run_in_two_parts(spark, folders, build, schema_dirs=None):
 
 
 @pytest.mark.parametrize("feed,stream_fn,batch_fn,cols", [
-    ("article_feed", streams.articles_per_site_stream, articles.articles_per_site, ["seq", "site", "count"]),
-    ("click_feed", streams.clicks_per_site_stream, clicks.clicks_per_site, ["seq", "site", "count"]),
-    ("price_feed", streams.price_per_site_stream, tallies.price_per_site, ["seq", "key", "total"]),
     ("article_feed", articles.route_by_site, articles.route_by_site, ["seq", "key", "value", "route"]),
     ("click_feed", clicks.valid_json_events, clicks.valid_json_events, ["seq", "key", "value"]),
     ("article_feed", articles.article_table, articles.article_table,
@@ -85,20 +84,59 @@ def test_single_feed_stream_equals_batch(spark, odd_dir, feed, stream_fn, batch_
     assert rows_of(got) == rows_of(want)
 
 
-def test_lookup_streams_equal_batch(spark, odd_dir):
-    views, bounds = split_feed(odd_dir, "page_views")
-    changes, _ = split_feed(odd_dir, "account_changes", bounds=bounds)
-    got = run_in_two_parts(spark, [views, changes], streams.views_with_account_state_stream)
-    want = accounts.views_with_account_state(read_feed(spark, odd_dir, "page_views"),
-                                             read_feed(spark, odd_dir, "account_changes"))
-    assert rows_of(got.select("seq", "key", "value")) == rows_of(want)
+def resumed(spark, folders, start, max_files=1):
+    """Run ``start(*streams, folder)`` until it ends, bring the remaining files, and run it again; return its folder."""
+    releases = [staged(f) for f in folders]
+    job = tempfile.mkdtemp(prefix="job-", dir="/tmp")
+    for phase in range(2):
+        start(*[read_feed_stream(spark, f, max_files_per_trigger=max_files) for f in folders], job).awaitTermination()
+        if phase == 0:
+            for release in releases:
+                release()
+    return job
 
-    views, bounds = split_feed(odd_dir, "page_views")
-    changes, _ = split_feed(odd_dir, "account_changes", bounds=bounds)
-    got = run_in_two_parts(spark, [changes, views], streams.last_page_before_closure_stream)
-    want = accounts.last_page_before_closure(read_feed(spark, odd_dir, "account_changes"),
-                                             read_feed(spark, odd_dir, "page_views"))
-    assert rows_of(got.select("seq", "key", "page")) == rows_of(want)
+
+@pytest.mark.parametrize("feed,start,batch_fn,cols", [
+    ("article_feed", streams.start_articles_per_site, articles.articles_per_site, ["seq", "site", "count"]),
+    ("click_feed", streams.start_clicks_per_site, clicks.clicks_per_site, ["seq", "site", "count"]),
+    ("price_feed", streams.start_price_per_site, tallies.price_per_site, ["seq", "key", "total"]),
+])
+def test_running_totals_equal_batch(spark, odd_dir, monkeypatch, feed, start, batch_fn, cols):
+    monkeypatch.setattr(keyed_table, "FULL_EVERY", 2)
+    folder, _ = split_feed(odd_dir, feed)
+    got = read_running_totals(spark, resumed(spark, [folder], start)).select(*cols)
+    assert rows_of(got) == rows_of(batch_fn(read_feed(spark, odd_dir, feed)).select(*cols))
+
+
+@pytest.mark.parametrize("view_parts,change_parts", [(4, 4), (5, 3), (3, 6)])
+def test_lookups_equal_batch_however_the_feeds_are_cut(spark, odd_dir, monkeypatch, view_parts, change_parts):
+    monkeypatch.setattr(keyed_table, "FULL_EVERY", 2)
+    batch = [read_feed(spark, odd_dir, name) for name in ("page_views", "account_changes")]
+    views, _ = split_feed(odd_dir, "page_views", view_parts)
+    changes, _ = split_feed(odd_dir, "account_changes", change_parts)
+    job = resumed(spark, [views, changes], streams.start_views_with_account_state)
+    assert rows_of(streams.read_views_with_account_state(spark, job)) == rows_of(accounts.views_with_account_state(*batch))
+    job = resumed(spark, [changes, views], streams.start_last_page_before_closure)
+    assert rows_of(streams.read_last_page_before_closure(spark, job)) == rows_of(accounts.last_page_before_closure(*batch[::-1]))
+
+
+def test_hours_are_fetched_while_the_count_goes_on(spark, odd_dir):
+    folder, _ = split_feed(odd_dir, "article_feed")
+    release = staged(folder)
+    job = tempfile.mkdtemp(prefix="job-", dir="/tmp")
+    seen = []
+    for phase in range(2):
+        counts = streams.articles_per_hour_stream(read_feed_stream(spark, folder), lateness=None)
+        counting = start_window_store(counts, f"{job}/store", f"{job}/checkpoint", available_now=False)
+        counting.processAllAvailable()
+        assert counting.isActive
+        seen.append(rows_of(read_window_store(spark, f"{job}/store", ["site"])))
+        counting.stop()
+        if phase == 0:
+            release()
+    assert 0 < sum(r[2] for r in seen[0]) < sum(r[2] for r in seen[1])
+    assert seen[1] == rows_of(articles.articles_per_hour(read_feed(spark, odd_dir, "article_feed"))
+                              .select("site", "window_start", "count"))
 
 
 def test_interval_stream_pairs_are_bounded_by_batch(spark, odd_dir):
@@ -134,14 +172,7 @@ def late_pairs(odd_dir):
 
 def test_upserts_equal_current_state(spark, odd_dir):
     folder, _ = split_feed(odd_dir, "account_changes")
-    release = staged(folder)
-    table = tempfile.mkdtemp(prefix="table-", dir="/tmp")
-    for phase in range(2):
-        src = read_feed_stream(spark, folder, max_files_per_trigger=1)
-        streams.start_account_state_upserts(src, f"{table}/t", f"{table}/checkpoint").awaitTermination()
-        if phase == 0:
-            release()
-    got = streams.read_account_state(spark, f"{table}/t")
+    got = streams.read_account_state(spark, resumed(spark, [folder], streams.start_account_state_upserts))
     want = accounts.current_account_state(read_feed(spark, odd_dir, "account_changes"))
     assert rows_of(got) == rows_of(want)
 
