@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import json
+import re
+from collections import Counter
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.llm.tables import read_table
 
 PERCENT = 80
-# Usual wordings of short notices and file headers, by SPDX identifier.
+# Usual wordings of short notices and file headers, by SPDX identifier.  Words in
+# [[ ]] tell a licence from its relatives: a notice must have them all.
 TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
@@ -49,61 +55,137 @@ TEMPLATES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
 }
+_WORDING = "struct<licence:string,pairs:array<string>,repeated:array<struct<pair:string,times:int>>,size:int,agree:int,differ:int,marks:array<string>>"
+
+
+def _words(text: str) -> list[str]:
+    return "".join(c if c.isalnum() else " " for c in text.lower()).split()
+
+
+def _wording(licence: str, text: str, percent: int) -> dict:
+    """Word pairs of a wording, how many of them a notice must have, and its marks.
+
+    A coefficient 2c / (n + m) with c at most min(n, m) bounds n from below, and
+    so c.  ``differ`` counts different pairs.
+    """
+    words = _words(text)
+    pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
+    counts, m = Counter(pairs), len(pairs)
+    least = -(-percent * m // (200 - percent))  # of n
+    agree = -(-percent * (least + m) // 200)
+    return {"licence": licence, "pairs": list(counts), "repeated": [{"pair": p, "times": n} for p, n in counts.items() if n > 1], "size": m,
+            "agree": agree, "differ": agree - (m - len(counts)), "marks": [f" {' '.join(_words(x))} " for x in re.findall(r"\[\[(.*?)\]\]", text)]}
+
+
+def _signs(wording: dict) -> set[str]:
+    """Long words of which every notice of this wording has one: it lacks fewer pairs than are chosen here."""
+    chosen = sorted(wording["pairs"], key=len, reverse=True)[: len(wording["pairs"]) - max(wording["differ"], 1) + 1]
+    return {max(p.split(), key=len) for p in chosen}
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _pairs(words: Column) -> Column:
+    return F.zip_with(F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
+
+
+def _within(part: Column, whole: Column) -> Column:
+    """Whether ``whole`` has the words of ``part`` in a row."""
+    return F.contains(F.concat(F.lit(" "), whole, F.lit(" ")), F.concat(F.lit(" "), part, F.lit(" ")))
+
+
+def _marked(passage: Column, wording: Column) -> Column:
+    return F.forall(wording["marks"], lambda m: F.contains(F.concat(F.lit(" "), passage, F.lit(" ")), m))
 
 
-def _pairs(text: str) -> list[str]:
-    """Neighbouring words of a wording, normalised."""
-    words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
-    return [f"{a} {b}" for a, b in zip(words, words[1:])]
+def _shared(own: Column, wording: Column) -> Column:
+    """How many word pairs passage and wording have in common, repeated ones as often as both have them."""
+    return F.aggregate(wording["repeated"], F.size(F.array_intersect(own, wording["pairs"])), lambda n, r: n + F.greatest(
+        F.least(F.size(F.filter(own, lambda x: x == r["pair"])), r["times"]) - 1, F.lit(0)))
 
 
-def _passages(text: Column) -> Column:
-    """Different lines and paragraphs as lower-case words of letters and digits, parted by single spaces."""
-    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]++", " ")
+def _passages(plain: Column) -> Column:
+    """Different lines and paragraphs, their words parted by single spaces."""
     lines = F.transform(F.split(plain, "\n", -1), lambda p: F.trim(p))
     paragraphs = F.transform(F.split(plain, r"\n *\n", -1), lambda p: F.trim(F.regexp_replace(p, r"[ \n]++", " ")))
     return F.array_distinct(F.concat(lines, paragraphs))
 
 
-def _shared(passage: Column, pairs: list[str]) -> Column:
-    """How many word pairs passage and wording have in common, repeated ones as often as both have them."""
-    words = F.split(passage, " ", -1)
-    own = F.zip_with(F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
-    counts = {p: pairs.count(p) for p in pairs}
-    once = F.size(F.array_intersect(own, F.array(*map(F.lit, counts))))
+def _whole(plain: Column, near: Column, longest: int, percent: int) -> Column:
+    """Lines and paragraphs that are notices as a whole, each with its best wording."""
+
+    def best(passage: Column) -> Column:
+        def score(own: Column) -> Column:
+            scores = F.transform(near, lambda t: _with(_shared(own, t), lambda c: F.when(
+                (200 * c >= percent * (F.size(own) + t["size"])) & _marked(passage, t),
+                F.struct((2 * c / (F.size(own) + t["size"])).alias("score"), t["licence"].alias("licence"), passage.alias("passage")))))
+            return F.array_max(scores)
 
-    def beyond_first(pair: str) -> Column:
-        times = F.size(F.filter(own, lambda x: x == F.lit(pair)))
-        return F.greatest(F.least(times, F.lit(counts[pair])) - 1, F.lit(0))
+        return _with(_pairs(F.split(passage, " ", -1)), score)
 
-    return sum((beyond_first(p) for p, n in counts.items() if n > 1), once)
+    sized = F.filter(_passages(plain), lambda p: (F.char_length(p) - F.char_length(F.replace(p, F.lit(" "), F.lit("")))).between(1, longest))
+    return F.filter(F.transform(sized, best), lambda x: x.isNotNull())
 
 
-def _dice(passage: Column, size: Column, pairs: list[str], percent: int) -> Column:
-    """Dice coefficient if it can reach the threshold, else null.
+def _windows(words: Column, spots: Column, near: Column, percent: int) -> Column:
+    """Notices among other words, best ones first.
 
-    A coefficient 2c / (n + m) with c at most min(n, m) bounds n by m.  Within
-    these bounds so many pairs must agree that one of any few is among them.
+    A window starts at any pair of the wording, is as long as the wording at
+    most and ends with the last pair of the wording in it.
     """
-    m = len(pairs)
-    least = -(-percent * m // (200 - percent))  # of n
-    most = (200 - percent) * m // percent
-    agree = -(-percent * (least + m) // 200)
-    probes = sorted(pairs, key=len, reverse=True)[: m - agree + 1]
-    some = F.lit(False)
-    for p in dict.fromkeys(probes):
-        some = some | F.contains(passage, F.lit(p))
-    return F.when(size.between(least, most) & some, 2 * _shared(passage, pairs) / (size + m))
+
+    def of_wording(t: Column) -> Column:
+        def of_hits(hits: Column) -> Column:
+            def window(hit: Column, k: Column) -> Column:
+                def scored(inside: Column) -> Column:
+                    n = F.element_at(inside, -1)["at"] - hit["at"] + 1
+                    c = _shared(F.transform(inside, lambda x: x["pair"]), t)
+                    return F.struct(c.alias("shared"), (2 * c / (n + t["size"])).alias("score"), t["licence"].alias("licence"), hit["at"].alias("start"),
+                                    (hit["at"] + n).alias("end"), F.array_join(F.slice(words, hit["at"] + 1, n + 1), " ").alias("passage"))
+
+                inside = F.filter(F.slice(hits, k + 1, t["size"]), lambda x: x["at"] < hit["at"] + t["size"])
+                return F.when(F.get(hits, k + t["agree"] - 1)["at"] < hit["at"] + t["size"], _with(inside, scored))
+
+            return F.filter(F.transform(hits, window), lambda x: (100 * x["score"] >= percent) & _marked(x["passage"], t))
+
+        return _with(F.filter(spots, lambda s: F.array_contains(t["pairs"], s["pair"])), of_hits)
+
+    return F.reverse(F.array_sort(F.flatten(F.transform(near, of_wording))))
+
+
+def _apart(windows: Column) -> Column:
+    """Of windows that share words only the first."""
+    return F.aggregate(windows, F.slice(windows, 1, 0), lambda taken, w: F.when(
+        F.exists(taken, lambda t: (t["start"] <= w["end"]) & (w["start"] <= t["end"])), taken).otherwise(F.concat(taken, F.array(w))))
+
+
+def _merged(whole: Column, windows: Column, taken: Column) -> Column:
+    """Whole passages, unless another licence explains their words better, and the windows outside them."""
+
+    def of(passage: Column, some: Column) -> Column:
+        return F.exists(some, lambda w: (w["licence"] == passage["licence"]) & _within(w["passage"], passage["passage"]))
+
+    def merge(kept: Column) -> Column:
+        rest = F.filter(taken, lambda w: ~F.exists(kept, lambda p: (w["licence"] == p["licence"]) & _within(w["passage"], p["passage"])))
+        return F.array_distinct(F.concat(kept, F.transform(rest, lambda w: F.struct(w["score"], w["licence"], w["passage"]))))
+
+    return _with(F.filter(whole, lambda p: of(p, taken) | ~of(p, windows)), merge)
 
 
 def find_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None, percent: int = PERCENT) -> DataFrame:
     """Find licence notices in whole texts.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Each
-    line and each paragraph (up to a blank line) is compared with the wordings
-    in ``templates`` (by default ``TEMPLATES``): it is a notice if the Dice
-    coefficient of the word pairs is ``percent`` hundredths at least.  Lengths
-    that allow no such coefficient with a wording are not compared with it.
+    line, each paragraph (up to a blank line) and each run of words as long as
+    a wording is compared with the wordings in ``templates`` (by default
+    ``TEMPLATES``): it is a notice if the Dice coefficient of the word pairs is
+    ``percent`` hundredths at least and it has all words that the wording puts
+    in ``[[ ]]``.  Of runs that share words the one with most pairs in common
+    with its wording counts, and only outside lines and paragraphs that are
+    notices of the same licence.
 
     Returns a row per input row: ``doc_id``, ``licences`` (different
     identifiers found, by name, joined by commas; empty if there are none) and
@@ -111,19 +193,27 @@ def find_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None
     with the best wording of each different passage; of equally good ones the
     last identifier by name.  Null and empty texts have no notices.
     """
-    wordings = [(name, pairs) for name, texts in sorted((templates or TEMPLATES).items()) for pairs in map(_pairs, texts) if pairs]
+    wordings = [_wording(name, text, percent) for name, texts in (templates or TEMPLATES).items() for text in texts if len(_words(text)) > 1]
     if not wordings:
         raise ValueError("no wording has two words")
-
-    def best(p: Column) -> Column:
-        scores = [F.struct(_dice(p["passage"], p["size"], pairs, percent).alias("score"), F.lit(name).alias("licence"), p["passage"].alias("passage"))
-                  for name, pairs in wordings]
-        return F.array_max(F.array(*scores))
-
-    sized = F.transform(_passages(F.coalesce("text", F.lit(""))), lambda p: F.struct(
-        p.alias("passage"), (F.char_length(p) - F.char_length(F.replace(p, F.lit(" "), F.lit("")))).alias("size")))
-    longest = max(len(p) for _, p in wordings) * (200 - percent) // percent
-    notices = F.filter(F.transform(F.filter(sized, lambda p: p["size"].between(1, longest)), best), lambda x: 100 * x["score"] >= percent)
+    known = F.lit(sorted({p for w in wordings for p in w["pairs"]}))
+    signs = F.lit(sorted(set().union(*map(_signs, wordings))))
+    table = F.from_json(F.lit(json.dumps(wordings)), f"array<{_WORDING}>")
+    longest = max(w["size"] for w in wordings) * (200 - percent) // percent
+    none = F.array().cast("array<struct<score:double,licence:string,passage:string>>")
+
+    def search(plain: Column, words: Column) -> Column:
+        def among(own: Column, have: Column) -> Column:
+            near = F.filter(table, lambda t: (F.size(F.array_intersect(t["pairs"], have)) >= t["differ"]) & _marked(F.array_join(words, " "), t))
+            spots = F.filter(F.transform(own, lambda p, i: F.struct(i.alias("at"), p.alias("pair"))), lambda s: F.array_contains(have, s["pair"]))
+            return _with(near, lambda t: F.when(F.size(t) > 0, _with(_windows(words, spots, t, percent), lambda w: _merged(
+                _whole(plain, t, longest, percent), w, _apart(w)))).otherwise(none))
+
+        return _with(_pairs(words), lambda own: _with(F.array_intersect(own, known), lambda have: among(own, have)))
+
+    plain = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}\n]++", " ")
+    notices = _with(plain, lambda p: _with(F.split(F.trim(F.regexp_replace(p, r"[ \n]++", " ")), " ", -1), lambda w: F.when(
+        (F.size(w) > 1) & F.arrays_overlap(w, signs), search(p, w)).otherwise(none)))
     found = docs.select("doc_id", notices.alias("notices"))
     return found.select("doc_id", F.array_join(F.array_sort(F.array_distinct(F.col("notices.licence"))), ",").alias("licences"), "notices")
 

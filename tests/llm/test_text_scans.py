@@ -51,6 +51,17 @@ def test_licence_score_is_the_dice_coefficient_of_word_pairs(spark):
     assert found == {1: [pytest.approx(8 / 9)], 2: [], 3: [pytest.approx(8 / 9)]}
 
 
+def test_licences_among_other_words(spark):
+    rows = [
+        (1, "Copyright 2020 Foo. Licensed under the MIT License.", "MIT"),
+        (2, "Copyright 2020 Jane Doe. Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+        (3, "word " * 500 + "and all of it is released under the MIT License, " + "word " * 500 + "licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0,MIT"),
+        (4, "The museum is licensed under the law of the city to sell tea, and the MIT has a licence.", ""),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    assert {r["doc_id"]: r["licences"] for r in find_licences(docs).collect()} == {i: x for i, _, x in rows}
+
+
 def test_language_of_held_out_texts(spark):
     words = {"aa": "sol mar luna rio casa", "bb": "zug berg wald zeit haus", "cc": "kivi talo vesi puu jarvi"}  # made-up samples
     rows = [(f"{x} {y} {z}" * 4, lang) for lang, some in words.items() for x in some.split() for y in some.split() for z in some.split()]
