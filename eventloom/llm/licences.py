@@ -13,48 +13,115 @@ from pyspark.sql import functions as F
 from eventloom.llm.tables import read_table
 
 PERCENT = 80
-# Usual wordings of short notices and file headers, by SPDX identifier.  Words in
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+)
+_BSD_TWO = _BSD + (
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the "
+)
+_MIT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+    "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+    "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"
+)
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+# Usual wordings of notices and file headers, by SPDX identifier; an identifier
+# without version or clauses stands for notices that do not tell them.  Words in
 # [[ ]] tell a licence from its relatives: a notice must have them all.
 TEMPLATES = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
+        "Licensed under the [[Apache]] License, Version [[2.0]] (the \"License\"); you may not use this file except in compliance with the License. "
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "[[Apache License Version 2.0, January 2004]]",
     ],
-    "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "This project is licensed under the terms of the MIT license.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
-        "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
-        "subject to the following conditions:",
-    ],
+    "MIT": [_MIT + ", [[subject to the following conditions]]:"],
+    "MIT-0": [_MIT + ". THE [[SOFTWARE IS PROVIDED]] \"AS IS\""],
     "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
-        "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "This work is licensed under the [[GNU General Public License]], [[version 3]].",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the [[GNU General Public License]] as published "
+        "by the Free Software Foundation, either [[version 3]] of the License, or (at your option) any later version.",
+        "[[GNU General Public License Version 3, 29 June 2007]]",
     ],
+    "GPL-2.0": ["[[GNU General Public License Version 2, June 1991]]"],
+    "LGPL-2.1": ["[[GNU Lesser General Public License Version 2.1, February 1999]]"],
+    "LGPL-3.0": ["[[GNU Lesser General Public License Version 3, 29 June 2007]]"],
+    "AGPL-3.0": ["[[GNU Affero General Public License Version 3, 19 November 2007]]"],
+    "BSD": [_BSD],
+    "BSD-2-Clause": [_BSD_TWO + "[[distribution. THIS SOFTWARE]] IS PROVIDED"],
     "BSD-3-Clause": [
-        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
-    ],
-    "MPL-2.0": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Use of this source code is governed by a [[BSD]]-style license that can be found in the LICENSE file.",
+        _BSD_TWO + "distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+        "[[endorse or promote products]] derived from this software without specific prior written permission.",
     ],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "BSD-4-Clause": [
+        _BSD_TWO + "distribution. 3. All [[advertising materials]] mentioning features or use of this software must display the following acknowledgement:",
     ],
-    "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "ISC": [_ISC + ", [[provided that the above copyright notice]] and this permission notice appear in all copies."],
+    "0BSD": [_ISC + ". [[THE SOFTWARE IS PROVIDED]] \"AS IS\""],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the [[Mozilla]] Public License, v. [[2.0]].",
     ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "MPL-1.1": [
+        "The contents of this file are subject to the [[Mozilla]] Public License Version [[1.1]] (the \"License\"); you may not use this file except in "
+        "compliance with the License.",
     ],
+    "Unlicense": ["This is free and unencumbered software [[released into the public domain]]."],
+    "BSL-1.0": ["Distributed under the [[Boost Software License]], Version 1.0."],
 }
+# Names of licences as short notices give them.
+_NAMES = {
+    "Apache-2.0": ["the [[Apache]] License, Version [[2.0]]", "the [[Apache License 2.0]]", "the [[Apache 2.0]] License"],
+    "Apache-1.1": ["the [[Apache]] License, Version [[1.1]]"],
+    "MIT": ["the [[MIT]] License"],
+    "MIT-0": ["the [[MIT-0]] License", "the [[MIT No Attribution]] License"],
+    "ISC": ["the [[ISC]] License"],
+    "0BSD": ["the [[0BSD]] License", "the [[Zero-Clause BSD]] License"],
+    "BSD": ["the [[BSD]] License"],
+    "BSD-2-Clause": ["the [[BSD 2-Clause]] License", "the [[2-Clause BSD]] License", "the [[Simplified BSD]] License"],
+    "BSD-3-Clause": ["the [[BSD 3-Clause]] License", "the [[3-Clause BSD]] License", "the [[New BSD]] License", "the [[Modified BSD]] License"],
+    "MPL-2.0": ["the [[Mozilla]] Public License, Version [[2.0]]", "the [[Mozilla Public License 2.0]]"],
+    "MPL-1.1": ["the [[Mozilla]] Public License, Version [[1.1]]"],
+    "EPL-2.0": ["the [[Eclipse]] Public License, Version [[2.0]]", "the [[Eclipse Public License 2.0]]"],
+    "EPL-1.0": ["the [[Eclipse]] Public License, Version [[1.0]]", "the [[Eclipse Public License 1.0]]"],
+    "BSL-1.0": ["the [[Boost Software License]]"],
+    "Artistic-2.0": ["the [[Artistic]] License [[2.0]]"],
+    "Zlib": ["the [[zlib]] License"],
+    "Unlicense": ["the [[Unlicense]]"],
+    "CC0-1.0": ["[[CC0]] 1.0", "a Creative Commons [[CC0]] 1.0 Universal License"],
+}
+_GNU = [("GPL", "General", ("1", "2", "3")), ("LGPL", "Library General", ("2",)), ("LGPL", "Lesser General", ("2.1", "3")), ("AGPL", "Affero General", ("3",))]
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _add_families() -> None:
+    """Add the versions of the GNU and Creative Commons licences, then the short notices of all names."""
+    for short, kind, versions in _GNU:
+        full = f"GNU {kind} Public License"
+        _NAMES.setdefault(short, []).extend([f"the [[{full}]]", f"the [[{short}]]", f"the [[GNU {short}]]"])
+        for v in versions:
+            name = f"{short}-{v}" if "." in v else f"{short}-{v}.0"
+            _NAMES.setdefault(name, []).extend([f"the [[{full}]], [[version {v}]]", f"the [[{full} v{v}]]", f"the [[{short}v{v}]]",
+                                                f"the [[{short} v{v}]]", f"the [[{short}]] [[version {v}]]", f"the [[{short} {v}]]"])
+            grant = f"is free software; you can redistribute it and/or modify it under the terms of the [[{full}]]"
+            TEMPLATES.setdefault(name, []).extend([
+                f"{grant} as published by the Free Software Foundation; either [[version {v}]] of the License, or (at your option) any later version.",
+                f"{grant} [[version {v}]] as published by the Free Software Foundation.",
+            ])
+    for short, full in _CREATIVE_COMMONS.items():
+        _NAMES[f"CC-{short}"] = [f"[[CC {short}]]", f"a Creative Commons [[{full} License]]"]
+        for v, area in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"), ("1.0", "Generic")):
+            _NAMES[f"CC-{short}-{v}"] = [f"[[CC {short} {v}]]", f"a Creative Commons [[{full} {v}]] {area} License"]
+    for name, ways in _NAMES.items():
+        forms = ("Licensed under {}.", "Released under {}.", "Licensed under the terms of {}.")
+        TEMPLATES.setdefault(name, []).extend(form.format(way) for way in ways for form in forms)
+
+
+_add_families()
 _WORDING = "struct<licence:string,pairs:array<string>,repeated:array<struct<pair:string,times:int>>,size:int,agree:int,differ:int,marks:array<string>>"
 
 

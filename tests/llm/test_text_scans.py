@@ -62,6 +62,33 @@ def test_licences_among_other_words(spark):
     assert {r["doc_id"]: r["licences"] for r in find_licences(docs).collect()} == {i: x for i, _, x in rows}
 
 
+def test_licences_and_their_relatives(spark):
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the "
+           "Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    commons = "This work is licensed under a Creative Commons {} License."
+    opening = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    clauses = ("\n\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n"
+               "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in "
+               "the documentation and/or other materials provided with the distribution.\n")
+    third = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from "
+             "this software without specific prior written permission.\n")
+    disclaimer = "\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
+    rows = [
+        (gnu.format("program", "General", "2"), "GPL-2.0"), (gnu.format("program", "General", "3"), "GPL-3.0"),
+        (gnu.format("library", "Lesser General", "2.1"), "LGPL-2.1"), (gnu.format("library", "Lesser General", "3"), "LGPL-3.0"),
+        (gnu.format("program", "Affero General", "3"), "AGPL-3.0"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("Licensed under the GNU General Public License.", "GPL"),
+        (commons.format("Attribution-NonCommercial-NoDerivatives 4.0 International"), "CC-BY-NC-ND-4.0"),
+        (commons.format("Attribution-NonCommercial 4.0 International"), "CC-BY-NC-4.0"), (commons.format("Attribution 3.0 Unported"), "CC-BY-3.0"),
+        (opening, "BSD"), (opening + clauses + disclaimer, "BSD-2-Clause"), (opening + clauses + third + disclaimer, "BSD-3-Clause"),
+        ("Copyright 2020 Foo. " + opening + clauses + disclaimer, "BSD-2-Clause"),
+        ("This project is licensed under the terms of the ISC license.", "ISC"), ("This project is licensed under the terms of the Foo license.", ""),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")
+    assert {r["doc_id"]: r["licences"] for r in find_licences(docs).collect()} == {i: x for i, (_, x) in enumerate(rows)}
+
+
 def test_language_of_held_out_texts(spark):
     words = {"aa": "sol mar luna rio casa", "bb": "zug berg wald zeit haus", "cc": "kivi talo vesi puu jarvi"}  # made-up samples
     rows = [(f"{x} {y} {z}" * 4, lang) for lang, some in words.items() for x in some.split() for y in some.split() for z in some.split()]
