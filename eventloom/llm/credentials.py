@@ -71,7 +71,8 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     (an access key id) and ``hex`` (a long hexadecimal string) count wherever
     they stand.  ``identifier`` (a user name or client id), ``key`` (a long
     mixed string) and ``endpoint`` (an address) are weak by themselves and
-    count only if a part that completes them lies within ``scope`` code points.
+    count only if at most ``scope`` code points lie between them and a part
+    that completes them.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.select("doc_id", *(_spans(text, k).alias(k) for k in KINDS)).withColumn("row", F.monotonically_increasing_id())
@@ -80,13 +81,16 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     names = F.array(*(F.lit(ROLES.get(k)) for k in KINDS))
     parts = found.where(F.size("identifier") + F.size("key") + F.size("endpoint") > 0).select(
         "row", F.explode(F.concat(*(F.col(k) for k in ROLES))).alias("span"))
-    parts = parts.select("row", "span", names[F.col("span.kind")].alias("role"), F.floor(F.col("span.start") / scope).alias("stretch"))
+    parts = parts.select("row", "span", names[F.col("span.kind")].alias("role"),
+                         F.floor(F.col("span.start") / scope).alias("first"), F.floor(F.col("span.end") / scope).alias("last"))
     needs = F.array(*(F.array(*(F.lit(r) for r in COUNTERPARTS.get(k, ()))).cast("array<string>") for k in KINDS))
     weak = parts.where(F.col("span.kind") >= len(BASE_KINDS)).withColumn("need", F.explode(needs[F.col("span.kind")]))
-    weak = weak.withColumn("stretch", F.explode(F.array(F.col("stretch") - 1, F.col("stretch"), F.col("stretch") + 1)))
+    # A span stands in every stretch that it covers, a weak one also in those before and after.
+    weak = weak.withColumn("stretch", F.explode(F.sequence(F.col("first") - 1, F.col("last") + 1)))
+    parts = parts.withColumn("stretch", F.explode(F.sequence("first", "last")))
     l, r = weak.alias("l"), parts.alias("r")
     near = l.join(r, (F.col("l.row") == F.col("r.row")) & (F.col("l.stretch") == F.col("r.stretch")) & (F.col("l.need") == F.col("r.role"))
-                  & (F.abs(F.col("l.span.start") - F.col("r.span.start")) <= scope), "left_semi")
+                  & (F.greatest("l.span.start", "r.span.start") - F.least("l.span.end", "r.span.end") <= scope), "left_semi")
     linked = near.groupBy("row").agg(F.collect_set("span").alias("linked"))
 
     base = F.concat(*(F.col(k) for k in BASE_KINDS))

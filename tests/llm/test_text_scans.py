@@ -21,6 +21,10 @@ SECRETS = [
     (8, "", ""),
     (9, "api-key=12345678 apikey=12345678 api_key:'12345678'", "assign:17:32,assign:33:50"),
     (10, "https://db.example/x secret: s3cr3ts3cr3t", "endpoint:0:20,assign:21:41"),
+    (11, "Ab1+" * 400 + "\nclient_id: bobby", "key:0:1600,identifier:1601:1617"),
+    (12, "https://db.example/" + "x" * 1000 + " secret: s3cr3ts3cr3t", "endpoint:0:1019,assign:1020:1040"),
+    (13, "client_id: bobby" + " " * 400 + "Ab1+" * 400, "identifier:0:16,key:416:2016"),
+    (14, "client_id: bobby" + " " * 401 + "Ab1+" * 400, ""),
 ]
 
 
