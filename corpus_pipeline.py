@@ -30,15 +30,28 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of each group of near duplicates keep the document with the smallest id."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Of each group of near duplicates keep the document with the smallest id.
+
+    Rows are told apart by a key of their own: those without an id or with the
+    id of another text stay unless they resemble another row.  In a group, rows
+    without an id come last.
+    """
+    # The hash spreads the row numbers evenly and gives no two of them the same key.
+    rows = stored(docs.withColumn("_row", F.xxhash64(F.monotonically_increasing_id())), "rows")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row")
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that each source has its share of the words."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    """Leave out or repeat documents so that each source has its share of the words.
+
+    Ids may be null or stand for several texts, so id and text name a document.
+    """
+    named = docs.withColumn("_name", F.concat_ws(":", F.md5(F.col("text").cast("binary")), F.col("doc_id").cast("string")))
+    copies = mix_sources(named.select(F.col("_name").alias("doc_id"), "source", "text")).where("copies > 0").select(F.col("doc_id").alias("_name"), "copies")
+    return named.join(copies, "_name").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -117,3 +117,16 @@ def test_pipeline_keeps_the_columns_of_documents(spark):
         assert docs.columns == columns
         assert before >= docs.count() > 0 or name == "mixed"
     assert corpus_pipeline.STAGES[-1][1](spark, docs, "").where("n_tokens = 0").isEmpty()
+
+
+def test_pipeline_keeps_texts_with_null_and_repeated_ids(spark):
+    import corpus_pipeline
+
+    texts = [" ".join(f"w{k}x{i}" for i in range(20)) for k in range(6)]  # made-up words
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[4]), (8, texts[4]), (None, texts[4]), (7, texts[2]), (1, texts[5])]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    left = corpus_pipeline.stored(corpus_pipeline.one_of_each_group(spark, docs, ""), "left")
+    expected = {(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (1, texts[5])}
+    for found in (left, corpus_pipeline.mixed(spark, left, "")):
+        found = [(r["doc_id"], r["text"]) for r in found.collect()]
+        assert len(found) == 6 and set(found) == expected
