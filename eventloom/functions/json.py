@@ -62,12 +62,6 @@ def _doc_if_valid(wrapped: Column, text: Column) -> Column:
     return F.when(wrapped.isNotNull() & one_value & (~closes_early | object_ok), wrapped)
 
 
-def parse_json_doc(text: Column | str) -> Column:
-    """Parse JSON text into a wrapped variant document; null when invalid."""
-    text = _col(text)
-    return _doc_if_valid(_wrapped_parse(text), text)
-
-
 def with_json_doc(df: DataFrame, text: str = "value", name: str = "doc") -> DataFrame:
     """Add the parsed document ``name`` of column ``text`` (null when invalid).
 
@@ -85,45 +79,46 @@ def valid_json_rows(df: DataFrame, text: str = "value", name: str = "doc") -> Da
     return with_json_doc(df, text, name).where(F.col(name).isNotNull())
 
 
-def is_valid_json(text: Column | str) -> Column:
-    """True when ``text`` is exactly one valid JSON value, false otherwise."""
-    return F.coalesce(parse_json_doc(text).isNotNull(), F.lit(False))
-
+def json_path(*names: str | int) -> str:
+    """Variant path inside a wrapped document: object fields by name, array elements by position from 0."""
+    steps = (f"[{n}]" if isinstance(n, int) else '["' + n.replace('"', '\\"') + '"]' for n in names)
+    return "$[0]" + "".join(steps)
 
-def json_path(*names: str) -> str:
-    """Variant path of nested object fields inside a wrapped document."""
-    return "$[0]" + "".join('["' + n.replace('"', '\\"') + '"]' for n in names)
 
-
-def field(doc: Column | str, *names: str) -> Column:
+def field(doc: Column | str, *names: str | int) -> Column:
     """The raw variant at ``names``; SQL null when the path is missing."""
     return F.try_variant_get(_col(doc), json_path(*names), "variant")
 
 
-def field_text(doc: Column | str, *names: str) -> Column:
+def field_text(doc: Column | str, *names: str | int) -> Column:
     """Text of a field: strings as is, numbers and booleans as JSON text, else ''."""
     return F.coalesce(F.try_variant_get(_col(doc), json_path(*names), "string"), F.lit(""))
 
 
-def field_string(doc: Column | str, *names: str) -> Column:
+def field_string(doc: Column | str, *names: str | int) -> Column:
     """The field's value when it is a JSON string, else null."""
     v = field(doc, *names)
     return F.when(F.schema_of_variant(v) == _STRING_TYPE, F.try_variant_get(v, "$", "string"))
 
 
-def field_long(doc: Column | str, *names: str) -> Column:
+def field_long(doc: Column | str, *names: str | int) -> Column:
     """The field's value when it is a JSON integer within 64 bits, else null."""
     v = field(doc, *names)
     return F.when(F.schema_of_variant(v) == _INTEGER_TYPE, F.try_variant_get(v, "$", "bigint"))
 
 
-def field_int_or_null(doc: Column | str, *names: str) -> Column:
+def array_length(doc: Column | str, *names: str | int) -> Column:
+    """Number of elements of a JSON array; null for anything else."""
+    return F.size(F.try_variant_get(_col(doc), json_path(*names), "array<variant>"))
+
+
+def field_int_or_null(doc: Column | str, *names: str | int) -> Column:
     """The field's value when it is a JSON integer within 32 bits, else null."""
     v = field(doc, *names)
     return F.when(F.schema_of_variant(v) == _INTEGER_TYPE, F.try_variant_get(v, "$", "int"))
 
 
-def field_int(doc: Column | str, *names: str) -> Column:
+def field_int(doc: Column | str, *names: str | int) -> Column:
     """The field's value when it is a JSON integer within 32 bits, else 0."""
     return F.coalesce(field_int_or_null(doc, *names), F.lit(0))
 

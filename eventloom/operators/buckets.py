@@ -3,8 +3,10 @@
 Running aggregates, ordered lists and as-of lookups need a key's rows in
 arrival order.  Partitioning by key alone puts a hot key (one user, site or
 word may hold a third of a feed) into a single task.  These operators instead
-cut the ``seq`` axis into equal ranges and partition by ``(key, bucket)``; the
-small per-bucket summaries are then combined per key in bucket order.
+cut the ``seq`` axis into ranges and partition by ``(key, bucket)``; the small
+per-bucket summaries are then combined per key in bucket order.  The ranges
+end at approximate quantiles of the rows, so a burst of arrivals or a stray
+``seq`` far from the others leaves them equally full.
 """
 
 from __future__ import annotations
@@ -15,40 +17,50 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows per bucket the bucket width aims at.  A few million narrow rows sort
+# Rows per bucket the number of buckets aims at.  A few million narrow rows sort
 # comfortably inside one task.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# The borders of all buckets travel with the plan.  Beyond this number buckets
+# hold more rows; only a key's rows within its bucket have to be sorted together.
+MAX_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
 class SeqBuckets:
-    """Equal ranges of ``seq``: bucket = (seq - lo) div width."""
+    """Ranges of ``seq`` that start at ``lo`` and at each of the ascending ``borders``."""
 
     lo: int
-    width: int
-    count: int
+    borders: tuple[int, ...] = ()
 
     def of(self, seq: Column | str) -> Column:
         """Bucket number of ``seq``; never decreases as ``seq`` grows."""
         seq = F.col(seq) if isinstance(seq, str) else seq
-        return F.floor((seq - F.lit(self.lo)) / F.lit(self.width))
+        if not self.borders:
+            return F.lit(0)
+        borders = F.split(F.lit(",".join(map(str, self.borders))), ",").cast("array<bigint>")
+        # Binary search for the number of borders at or before seq: the largest step comes first.
+        steps = [1 << i for i in reversed(range(len(self.borders).bit_length()))]
+        return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda found, step:
+                           found + F.when(F.get(borders, found + step - 1) <= seq, step).otherwise(0))
 
 
 def plan_seq_buckets(
     feed: DataFrame, seq: str = "seq", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> SeqBuckets:
-    """Choose bucket ranges from the ``seq`` column of a raw feed.
+    """Choose bucket ranges from the ``seq`` column of the rows to be processed.
 
-    Runs one small aggregate (min, max, count of a single column) and brings
-    back one row.
+    Runs small aggregates of this one column and brings back at most
+    ``MAX_BUCKETS`` numbers.
     """
-    lo, hi, n = feed.agg(F.min(seq), F.max(seq), F.count(F.lit(1))).first()
-    if not n:
-        return SeqBuckets(0, 1, 1)
-    n_buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
-    width = max(1, math.ceil((hi - lo + 1) / n_buckets))
-    count = (hi - lo) // width + 1
-    return SeqBuckets(int(lo), int(width), int(count))
+    lo, n = feed.agg(F.min(seq), F.count(F.lit(1))).first()
+    if lo is None:
+        return SeqBuckets(0)
+    buckets = min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket)))
+    if buckets == 1:
+        return SeqBuckets(int(lo))
+    shares = [i / buckets for i in range(1, buckets)]
+    borders = feed.agg(F.percentile_approx(seq, shares, 10 * buckets)).first()[0]
+    return SeqBuckets(int(lo), tuple(sorted({int(b) for b in borders if b > lo})))
 
 
 def plan_joint_buckets(

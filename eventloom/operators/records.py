@@ -1,4 +1,4 @@
-"""Record-at-a-time operators: filter, map, re-key, flat-map, branch, validate.
+"""Record-at-a-time operators: filter, map, re-key, flat-map, branch, fan out.
 
 All are narrow transformations that stay inside one whole-stage-codegen span;
 none of them shuffles.
@@ -6,13 +6,11 @@ none of them shuffles.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.functions.json import is_valid_json
-
 
 def filter_events(df: DataFrame, condition: Column) -> DataFrame:
     """Keep the records for which ``condition`` is true (null counts as false)."""
@@ -60,6 +58,12 @@ def branch(df: DataFrame, routes: Sequence[tuple[str, Column]], default: str | N
     return out if default is not None else out.where(F.col(label).isNotNull())
 
 
-def drop_invalid_json(df: DataFrame, text: str = "value") -> DataFrame:
-    """Keep records whose ``text`` column is exactly one valid JSON value."""
-    return df.where(is_valid_json(text))
+def fan_out(df: DataFrame, outputs: Mapping[str, Column], keep: Sequence[str] = ("seq", "key"),
+            value: str = "value", label: str = "output") -> DataFrame:
+    """Send each record to several outputs: one row per record and output.
+
+    ``outputs`` maps an output's name to the value written there.  Written with
+    a folder per ``label``, all outputs come from a single read of the input.
+    """
+    each = F.array(*[F.struct(F.lit(name).alias(label), v.alias(value)) for name, v in outputs.items()])
+    return df.select(*keep, F.explode(each).alias("_out")).select(f"_out.{label}", *keep, f"_out.{value}")

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.functions.json import epoch_millis_instant, field_long, field_text, with_json_doc
+from eventloom.functions.json import (
+    array_length, epoch_millis_instant, field_long, field_text, valid_json_rows, with_json_doc)
 from eventloom.operators.aggregates import collect_in_order, running_list
 from eventloom.operators.changelog import latest_by_key
 from eventloom.operators.buckets import DEFAULT_ROWS_PER_BUCKET, plan_joint_buckets, plan_seq_buckets
@@ -24,6 +25,7 @@ from eventloom.sources.feeds import read_feed
 
 CLOSED = "closed"
 NEAR_MS = 1000
+LIST_FIELDS = ("state", "stateTimestamp", "pages")  # of a published view list
 
 
 def _with_doc(feed: DataFrame) -> DataFrame:
@@ -36,8 +38,8 @@ def page_views(views: DataFrame) -> DataFrame:
     return parsed.select("seq", "key", field_text("doc", "page").alias("page"))
 
 
-def changelog(feed: DataFrame, name: str) -> DataFrame:
-    """A keyed changelog: (seq, key, <name>, deleted).
+def changelog(feed: DataFrame, name: str, *others: str) -> DataFrame:
+    """A keyed changelog: (seq, key, <name>, deleted) and ``others`` of the feed's columns.
 
     Records with a null key, or a non-null value that is not valid JSON, are
     skipped; a null value is a delete.
@@ -46,7 +48,7 @@ def changelog(feed: DataFrame, name: str) -> DataFrame:
         F.col("key").isNotNull() & (F.col("value").isNull() | F.col("doc").isNotNull())
     )
     return parsed.select(
-        "seq", "key", field_text("doc", name).alias(name), F.col("value").isNull().alias("deleted")
+        "seq", "key", field_text("doc", name).alias(name), F.col("value").isNull().alias("deleted"), *others
     )
 
 
@@ -110,12 +112,6 @@ def views_near_state_change(views: DataFrame, changes: DataFrame, within_ms: int
     return pairs.select("key", "page_seq", "state_seq", "pageTimestamp", "stateTimestamp", "page", "state")
 
 
-def near_pair_json(pairs: DataFrame) -> DataFrame:
-    """Publishable form of the pairs: user key and {pageTimestamp, stateTimestamp, page, state}."""
-    body = F.struct("pageTimestamp", "stateTimestamp", "page", "state")
-    return pairs.select("key", "page_seq", "state_seq", F.to_json(body).alias("value"))
-
-
 def _listed_pairs(views: DataFrame, changes: DataFrame, within_ms: int) -> DataFrame:
     pairs = views_near_state_change(views, changes, within_ms)
     return pairs.select(
@@ -145,9 +141,18 @@ def view_lists_near_state_change_final(views: DataFrame, changes: DataFrame,
     return lists.select("list_key", "state", "stateTimestamp", F.col("_entries.view").alias("pages"))
 
 
-def view_list_json(lists: DataFrame) -> DataFrame:
-    """Publishable form of the lists: list key and {state, stateTimestamp, pages}."""
-    return lists.select("list_key", F.to_json(F.struct("state", "stateTimestamp", "pages")).alias("value"))
+def opening_pages_per_state(published_lists: DataFrame) -> DataFrame:
+    """How many view lists of each state open with each page: (state, page, lists).
+
+    ``published_lists`` holds ``key`` and ``value``, the JSON text that
+    ``view_lists_near_state_change`` publishes after every new view.  Only the
+    longest list of each key counts.
+    """
+    lists = valid_json_rows(published_lists).select(
+        "key", array_length("doc", "pages").alias("n"), field_text("doc", "state").alias("state"),
+        field_text("doc", "pages", 0, "id").alias("page"))
+    last = lists.groupBy("key").agg(F.max_by(F.struct("state", "page"), "n").alias("last"))
+    return last.groupBy("last.state", "last.page").agg(F.count(F.lit(1)).alias("lists"))
 
 
 def state_change_view_counts(views: DataFrame, changes: DataFrame, within_ms: int = NEAR_MS) -> DataFrame:
@@ -226,11 +231,15 @@ def run_closures_by_last_page(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_views_near_state_change(spark: SparkSession, base_dir: str) -> DataFrame:
-    return published_json(views_near_state_change(*_feeds(spark, base_dir)), "views_near_state_change")
+    """Publish each pair under its user as a JSON object of times, page and state."""
+    return published_json(views_near_state_change(*_feeds(spark, base_dir)), "views_near_state_change",
+                          ["pageTimestamp", "stateTimestamp", "page", "state"])
 
 
 def run_view_lists_near_state_change(spark: SparkSession, base_dir: str) -> DataFrame:
-    return published_json(view_lists_near_state_change(*_feeds(spark, base_dir)), "view_lists_near_state_change", key="list_key")
+    """Publish each update under its list key as a JSON object of state, time and pages."""
+    return published_json(view_lists_near_state_change(*_feeds(spark, base_dir)), "view_lists_near_state_change",
+                          LIST_FIELDS, key="list_key")
 
 
 def run_view_lists_near_state_change_final(spark: SparkSession, base_dir: str) -> DataFrame:

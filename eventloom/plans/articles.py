@@ -21,7 +21,7 @@ from eventloom.functions.json import (
 )
 from eventloom.operators.aggregates import running_total
 from eventloom.operators.buckets import DEFAULT_ROWS_PER_BUCKET, plan_seq_buckets
-from eventloom.operators.records import route_label
+from eventloom.operators.records import fan_out, route_label
 from eventloom.operators.windows import fetch_windows, tumbling_count
 from eventloom.sinks.writers import published, write_routed
 from eventloom.sources.feeds import read_feed
@@ -29,6 +29,7 @@ from eventloom.workspace import new_job_dir
 
 ROUTED_SITES = ("nordbay", "harborline", "valleytimes")
 CATCH_ALL = "other"
+SITE = "nordbay"
 ARTICLE_FIELDS = ("site", "published", "title", "url")
 
 
@@ -45,10 +46,17 @@ def site(doc: str = "doc"):
     return field_text(doc, "site")
 
 
-def site_articles_and_titles(articles: DataFrame, site_name: str = "nordbay") -> DataFrame:
-    """One site's articles: the whole record and its title."""
+def site_articles_fan_out(articles: DataFrame, site_name: str = SITE) -> DataFrame:
+    """One site's articles for two outputs: '<site>-articles' as read and '<site>-titles', under the same keys."""
     chosen = valid_articles(articles).where(site() == site_name)
-    return chosen.select("seq", "key", "value", field_text("doc", "title").alias("title"))
+    return fan_out(chosen, {f"{site_name}-articles": F.col("value"), f"{site_name}-titles": field_text("doc", "title")})
+
+
+def articles_with_titles(outputs: DataFrame, site_name: str = SITE) -> DataFrame:
+    """Both outputs of ``site_articles_fan_out`` side by side: (seq, key, value, title)."""
+    whole = outputs.where(F.col("output") == f"{site_name}-articles").drop("output")
+    titles = outputs.where(F.col("output") == f"{site_name}-titles").select("seq", F.col("value").alias("title"))
+    return whole.join(titles, "seq")
 
 
 def route_by_site(articles: DataFrame, sites: Sequence[str] = ROUTED_SITES,
@@ -85,7 +93,7 @@ def articles_per_hour(articles: DataFrame) -> DataFrame:
     return tumbling_count(timed_articles(articles), ["site"], "event_time", "1 hour")
 
 
-def fetch_site_hours(counts: DataFrame, site_name: str = "nordbay",
+def fetch_site_hours(counts: DataFrame, site_name: str = SITE,
                      start: str = "2026-03-05T00:00:00Z", end: str = "2026-03-07T00:00:00Z") -> DataFrame:
     """One site's hourly counts with window start in ``[start, end]``."""
     return fetch_windows(counts.where(F.col("count") > 0), "site", site_name, start, end)
@@ -121,8 +129,14 @@ def article_table(articles: DataFrame) -> DataFrame:
     )
 
 
+def run_site_articles_fan_out(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one site's articles and titles from a single read; return both outputs read back."""
+    outputs = site_articles_fan_out(read_feed(spark, base_dir, "article_feed"))
+    return published(outputs, "site_articles_fan_out", by="output")
+
+
 def run_site_articles_and_titles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return site_articles_and_titles(read_feed(spark, base_dir, "article_feed"))
+    return articles_with_titles(run_site_articles_fan_out(spark, base_dir))
 
 
 def run_route_by_site(spark: SparkSession, base_dir: str) -> DataFrame:

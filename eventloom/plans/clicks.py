@@ -87,11 +87,6 @@ def ad_summaries(clicks: DataFrame) -> DataFrame:
     )
 
 
-def ad_summary_json(summaries: DataFrame) -> DataFrame:
-    """Publishable form of ``ad_summaries``: key and a ``{title, price}`` object."""
-    return summaries.select("seq", "key", F.to_json(F.struct("title", "price")).alias("value"))
-
-
 def split_by_object_type(clicks: DataFrame) -> DataFrame:
     """Label events 'articles' or 'classified-ads'; all other types are dropped."""
     routes = [("articles", object_type() == ARTICLE), ("classified-ads", object_type() == CLASSIFIED_AD)]
@@ -220,7 +215,7 @@ def run_ad_prices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_ad_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
-    return published_json(ad_summaries(read_feed(spark, base_dir, "click_feed")), "ad_summaries")
+    return published_json(ad_summaries(read_feed(spark, base_dir, "click_feed")), "ad_summaries", ["title", "price"])
 
 
 def run_split_by_object_type(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from eventloom.functions.text import greeting
 from eventloom.operators.aggregates import reduce_by_key, running_total
 from eventloom.operators.buckets import DEFAULT_ROWS_PER_BUCKET, plan_seq_buckets
+from eventloom.operators.records import map_values
+from eventloom.operators.windows import tumbling_aggregate
 from eventloom.sinks.writers import published
 from eventloom.sources.feeds import read_feed
 
 
 def greet(names: DataFrame) -> DataFrame:
     """'Hello, <name>!' under the record's own key; a null name stays null."""
-    return names.select("seq", "key", greeting("value").alias("value"))
+    return map_values(names, greeting("value")).select("seq", "key", "value")
 
 
 def key_counts(colors: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
@@ -46,6 +48,13 @@ def price_totals_per_site(prices: DataFrame) -> DataFrame:
                          F.count(F.lit(1)).alias("n"))
 
 
+def price_per_site_hourly(prices: DataFrame) -> DataFrame:
+    """64-bit price total and number of prices per provider key and UTC hour of arrival."""
+    kept = prices.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    return tumbling_aggregate(kept, ["key"], "arrived", "1 hour",
+                              [F.sum(F.col("value").cast("long")).alias("total"), F.count(F.lit(1)).alias("n")])
+
+
 def run_greet(spark: SparkSession, base_dir: str) -> DataFrame:
     return published(greet(read_feed(spark, base_dir, "name_feed")), "greet")
 
@@ -66,6 +75,10 @@ def run_price_totals_per_site(spark: SparkSession, base_dir: str) -> DataFrame:
     return price_totals_per_site(read_feed(spark, base_dir, "price_feed"))
 
 
+def run_price_per_site_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return price_per_site_hourly(read_feed(spark, base_dir, "price_feed"))
+
+
 # SQL statements (DuckDB dialect) over tables ``name_feed``, ``color_feed`` and
 # ``price_feed``, stating what the jobs above return.
 GREET_SQL = "SELECT seq, key, 'Hello, ' || value || '!' AS value FROM name_feed"
@@ -89,3 +102,8 @@ PRICE_TOTALS_PER_SITE_SQL = """
 SELECT key, sum(value::BIGINT)::BIGINT AS total, count(*) AS n
 FROM price_feed WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key
 """
+
+PRICE_PER_SITE_HOURLY_SQL = """
+SELECT key, date_trunc('hour', arrived) AS window_start, sum(value::BIGINT)::BIGINT AS total, count(*) AS n
+FROM price_feed WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY ALL
+"""

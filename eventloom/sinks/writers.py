@@ -7,9 +7,8 @@ columns, where that connector is installed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,26 +29,11 @@ def write_routed(df: DataFrame, path: str, route: str, mode: str = "overwrite",
     df.write.mode(mode).format(fmt).partitionBy(route).save(path)
 
 
-def fan_out(df: DataFrame, outputs: Mapping[str, Callable[[DataFrame], DataFrame]],
-            mode: str = "overwrite", fmt: str = "parquet") -> None:
-    """Write several projections of one intermediate result, reading the input once.
-
-    ``outputs`` maps an output path to the projection written there.  The
-    shared input is persisted (memory, spilling to disk) for the duration of
-    the writes; a lost block is recomputed from its lineage.
-    """
-    shared = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for path, project in outputs.items():
-            project(shared).write.mode(mode).format(fmt).save(path)
-    finally:
-        shared.unpersist()
-
-
-def keyed_json(df: DataFrame, key: str, fields: list[str], value: str = "value") -> DataFrame:
-    """Records as ``(key, JSON object of fields)``; null fields written as JSON null."""
+def keyed_json(df: DataFrame, key: str, fields: Sequence[str], value: str = "value") -> DataFrame:
+    """Records as ``key`` and a JSON object of ``fields`` (null fields as JSON null); other columns stay."""
     body = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    return df.select(F.col(key).alias("key"), body.alias(value))
+    others = [c for c in df.columns if c not in (key, *fields)]
+    return df.select(*others, F.col(key).alias("key"), body.alias(value))
 
 
 def published(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
@@ -63,8 +47,10 @@ def published(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
-def published_json(df: DataFrame, name: str, key: str = "key") -> DataFrame:
-    """Write each row as a JSON object under its ``key`` and return the rows read back from the feed."""
-    body = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
-    feed = published(df.select(F.col(key).alias("key"), body.alias("value")), name)
-    return feed.select(F.from_json("value", df.schema).alias("row")).select("row.*")
+def published_json(df: DataFrame, name: str, fields: Sequence[str], key: str = "key") -> DataFrame:
+    """Write each row's ``fields`` as a JSON object under its ``key``; return the rows read back from the feed."""
+    feed = published(keyed_json(df, key, fields), name)
+    body = df.select(*fields).schema
+    row = feed.withColumn("_row", F.from_json("value", body))
+    source = {key: F.col("key"), **{f: F.col(f"_row.{f}") for f in fields}}
+    return row.select(*[source.get(c, F.col(c)).alias(c) for c in df.columns])

@@ -506,3 +506,66 @@ def page_views_per_page_per_hour(views):
         if k is not None:
             users[(p, h)].add(k)
     return [(*key, c, len(users[key])) for key, c in n.items()]
+
+
+def _state_changes(changes):
+    """(record, key, state or None for a delete) of every usable account change, in order."""
+    for r in by_seq(changes):
+        if r["key"] is None:
+            continue
+        d = parse(r["value"])
+        if r["value"] is None or d is not MISSING:
+            yield r, r["key"], None if r["value"] is None else text_of(get(d, "state"))
+
+
+def accounts_per_state(changes):
+    state, number, out = {}, Counter(), []
+    for r, key, new in _state_changes(changes):
+        old = state.get(key)
+        state[key] = new
+        for s, step in ((old, -1), (new, 1)):
+            if old != new and s is not None:
+                number[s] += step
+                out.append((r["seq"], s, number[s]))
+    return out
+
+
+def account_state_history(changes):
+    current, out = {}, []
+    for r, key, new in _state_changes(changes):
+        state, since = current.get(key, (None, None))
+        if new != state:
+            if state is not None:
+                out.append((key, state, since["seq"], r["seq"], since["arrived"], r["arrived"]))
+            current[key] = new, r
+    return out + [(k, s, r["seq"], None, r["arrived"], None) for k, (s, r) in current.items() if s is not None]
+
+
+def visit_sessions(views, gap=30 * 60 * 1000):
+    visits = defaultdict(list)
+    for seq, key, ts, page in sorted(_timed(views, "page"), key=lambda v: (v[2], v[0])):
+        if not visits[key] or ts - visits[key][-1][-1][0] > gap:
+            visits[key].append([])
+        visits[key][-1].append((ts, page))
+    return [(k, v[0][0], v[-1][0], len(v), v[0][1], v[-1][1]) for k, vs in visits.items() for v in vs]
+
+
+def opening_pages_per_state(views, changes):
+    return [(*k, n) for k, n in Counter((state, pages[0][0]) for _, state, _, pages in view_lists_near_state_change_final(views, changes)).items()]
+
+
+def provider_daily_report(clicks):
+    days = defaultdict(list)
+    for text in {r["value"] for r in clicks}:
+        d = parse(text)
+        t = None if d is MISSING else instant(text_of(get(d, "published")))
+        if t is not None:
+            price = int_of(get(d, "object", "price")) if _otype(d) == "ClassifiedAd" else 0
+            days[_provider(d), t.date()].append((text_of(get(d, "actor", "@id")), _otype(d), price))
+    return [(*k, len(v), len({r for r, _, _ in v} - {""}), sum(t == "Article" for _, t, _ in v),
+             sum(t == "ClassifiedAd" for _, t, _ in v), sum(p for _, _, p in v)) for k, v in days.items()]
+
+
+def site_articles_fan_out(articles, site="nordbay"):
+    return [(f"{site}-{name}", seq, key, v) for seq, key, value, title in site_articles_and_titles(articles, site)
+            for name, v in (("articles", value), ("titles", title))]

@@ -1,6 +1,6 @@
 """Golden cases on small feeds built here, plus edge cases.
 
-Names, titles, URLs and ids below are invented for the tests.
+Apart from the text lines, the names, titles, URLs and ids below are invented for the tests.
 """
 
 import json
@@ -99,7 +99,7 @@ def test_articles(spark):
     # The last record is made-up malformed JSON: it must be skipped.
     arts = article_feed(spark, [("9", '{"site": "bbc", "title": ')])
     assert col(articles.articles_per_site(arts), "count") == [1, 1, 1, 2, 2, 3, 2, 3]
-    assert col(articles.site_articles_and_titles(arts, "bbc"), "key") == ["3", "5", "8"]
+    assert col(articles.articles_with_titles(articles.site_articles_fan_out(arts, "bbc"), "bbc"), "key") == ["3", "5", "8"]
     routed = articles.route_by_site(arts, ["bbc", "cnn"], "other")
     assert col(routed, "route") == ["cnn", "other", "bbc", "cnn", "bbc", "cnn", "other", "bbc"]
     hours = {(r.site, r.window_start.hour) for r in articles.articles_per_hour(arts).collect()}

@@ -7,7 +7,7 @@ the carried offsets, carried table state and concatenated lists are all used.
 import pytest
 
 from conftest import feed_rows
-from eventloom.plans import accounts, articles, clicks, tallies, text
+from eventloom.plans import account_states, accounts, articles, clicks, tallies, text, visits
 from eventloom.sources.feeds import read_feed
 import model
 
@@ -47,3 +47,12 @@ def test_lookups_and_lists_with_buckets(spark, odd_dir, rows_per_bucket):
     arts = read_feed(spark, odd_dir, "article_feed")
     assert rows(articles.articles_per_site(arts, rows_per_bucket)) == sorted(
         model.articles_per_site(feed_rows(odd_dir, "article_feed")), key=repr)
+
+
+@pytest.mark.parametrize("rows_per_bucket", [3, 97])
+def test_periods_and_visits_across_bucket_borders(spark, odd_dir, rows_per_bucket):
+    views, changes = read_feed(spark, odd_dir, "page_views"), read_feed(spark, odd_dir, "account_changes")
+    v_rows, c_rows = feed_rows(odd_dir, "page_views"), feed_rows(odd_dir, "account_changes")
+    assert rows(account_states.account_state_history(changes, rows_per_bucket)) == sorted(model.account_state_history(c_rows), key=repr)
+    assert rows(account_states.accounts_per_state(changes, rows_per_bucket)) == sorted(model.accounts_per_state(c_rows), key=repr)
+    assert rows(visits.visit_sessions(views, rows_per_bucket=rows_per_bucket)) == sorted(model.visit_sessions(v_rows), key=repr)

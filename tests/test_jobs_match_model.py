@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Row
 
 from conftest import feed_rows
-from eventloom.plans import accounts, articles, clicks, tallies, text
+from eventloom.plans import account_states, accounts, articles, clicks, reports, tallies, text, visits
 import model
 
 # job name -> (job runner, model function, feeds the model reads)
@@ -58,6 +58,11 @@ CASES = {
     "current_account_state": (accounts.run_current_account_state, model.current_account_state, ["account_changes"]),
     "pages_per_user": (accounts.run_pages_per_user, model.pages_per_user, ["page_views"]),
     "state_changes_per_hour": (accounts.run_state_changes_per_hour, model.state_changes_per_hour, ["account_changes"]),
+    "site_articles_fan_out": (articles.run_site_articles_fan_out, model.site_articles_fan_out, ["article_feed"]),
+    "accounts_per_state": (account_states.run_accounts_per_state, model.accounts_per_state, ["account_changes"]),
+    "account_state_history": (account_states.run_account_state_history, model.account_state_history, ["account_changes"]),
+    "visit_sessions": (visits.run_visit_sessions, model.visit_sessions, ["page_views"]),
+    "provider_daily_report": (reports.run_provider_daily_report, model.provider_daily_report, ["click_feed"]),
     "page_views_per_page_per_hour": (accounts.run_page_views_per_page_per_hour, model.page_views_per_page_per_hour, ["page_views"]),
 }
 

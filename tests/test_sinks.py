@@ -4,10 +4,11 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventloom.plans import accounts, articles, clicks
-from eventloom.sinks.writers import fan_out, keyed_json, write_routed
+from eventloom.sinks.writers import keyed_json, write_routed
 from eventloom.sources.feeds import read_feed
 from eventloom.streaming.keyed_table import KeyedTable
 
@@ -24,31 +25,31 @@ def test_routed_write_puts_each_record_in_one_folder(spark, odd_dir):
     assert back.select("seq").distinct().count() == routed.count()
     nordbay = spark.read.parquet(f"{out}/destination=nordbay-articles")
     assert sorted(r.seq for r in nordbay.collect()) == sorted(
-        r.seq for r in articles.site_articles_and_titles(read_feed(spark, odd_dir, "article_feed")).collect())
+        r.seq for r in articles.run_site_articles_and_titles(spark, odd_dir).collect())
 
 
-def test_fan_out_writes_both_outputs(spark, odd_dir):
-    chosen = articles.site_articles_and_titles(read_feed(spark, odd_dir, "article_feed"))
-    out = tempfile.mkdtemp(prefix="fan-", dir="/tmp")
-    fan_out(chosen, {
-        f"{out}/articles": lambda d: d.select("seq", "key", "value"),
-        f"{out}/titles": lambda d: d.select("seq", "key", F.col("title").alias("value")),
-    })
-    whole = {r.seq: (r.key, r.value) for r in spark.read.parquet(f"{out}/articles").collect()}
-    titles = {r.seq: (r.key, r.value) for r in spark.read.parquet(f"{out}/titles").collect()}
-    expected = {r.seq: r for r in chosen.collect()}
-    assert set(whole) == set(titles) == set(expected)
-    assert all(whole[s] == (r.key, r.value) and titles[s] == (r.key, r.title) for s, r in expected.items())
+def test_fan_out_reads_once_and_writes_both_outputs(spark, odd_dir):
+    written = articles.run_site_articles_fan_out(spark, odd_dir)
+    folders = {os.path.dirname(f.removeprefix("file:")) for f in written.inputFiles()}
+    assert {os.path.basename(f) for f in folders} == {"output=nordbay-articles", "output=nordbay-titles"}
+    plan = articles.site_articles_fan_out(read_feed(spark, odd_dir, "article_feed"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    whole, titles = ({(r.seq, r.key) for r in written.where(f"output = 'nordbay-{name}'").collect()} for name in ("articles", "titles"))
+    assert whole == titles != set()
 
 
-def test_published_json_shapes(spark, odd_dir):
-    summaries = clicks.ad_summary_json(clicks.ad_summaries(read_feed(spark, odd_dir, "click_feed")))
-    assert all(set(json.loads(r.value)) == {"title", "price"} for r in summaries.limit(50).collect())
-    views, changes = read_feed(spark, odd_dir, "page_views"), read_feed(spark, odd_dir, "account_changes")
-    pairs = accounts.near_pair_json(accounts.views_near_state_change(views, changes)).collect()
-    assert all(set(json.loads(r.value)) == {"pageTimestamp", "stateTimestamp", "page", "state"} for r in pairs)
-    lists = accounts.view_list_json(accounts.view_lists_near_state_change(views, changes)).collect()
-    assert all(isinstance(json.loads(r.value)["pages"], list) for r in lists)
+@pytest.mark.parametrize("run, fields", [
+    (clicks.run_ad_summaries, {"title", "price"}),
+    (accounts.run_views_near_state_change, {"pageTimestamp", "stateTimestamp", "page", "state"}),
+    (accounts.run_view_lists_near_state_change, {"state", "stateTimestamp", "pages"}),
+])
+def test_published_json_holds_the_fields(spark, odd_dir, run, fields):
+    folder = os.path.dirname(run(spark, odd_dir).inputFiles()[0])
+    values = [json.loads(r["value"]) for r in spark.read.parquet(folder).collect()]
+    assert values and all(set(v) == fields for v in values)
+
+
+def test_null_fields_are_written(spark):
     keyed = keyed_json(spark.createDataFrame([("k", "a", None)], "k string, x string, y string"), "k", ["x", "y"])
     assert json.loads(keyed.first().value) == {"x": "a", "y": None}
 

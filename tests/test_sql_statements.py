@@ -22,6 +22,7 @@ CASES = {
     "value_counts": (tallies.run_value_counts, tallies.VALUE_COUNTS_SQL),
     "price_per_site": (tallies.run_price_per_site, tallies.PRICE_PER_SITE_SQL),
     "price_totals_per_site": (tallies.run_price_totals_per_site, tallies.PRICE_TOTALS_PER_SITE_SQL),
+    "price_per_site_hourly": (tallies.run_price_per_site_hourly, tallies.PRICE_PER_SITE_HOURLY_SQL),
 }
 TABLES = ["text_lines", "name_feed", "color_feed", "price_feed"]
 
