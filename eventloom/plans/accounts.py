@@ -102,30 +102,32 @@ def closures_by_last_page(changes: DataFrame, views: DataFrame,
 
 def views_near_state_change(views: DataFrame, changes: DataFrame, within_ms: int = NEAR_MS) -> DataFrame:
     """Every (view, change) pair of one user at most ``within_ms`` apart, ends included."""
-    v = timed(views, "page").select(
-        "key", F.col("seq").alias("page_seq"), F.col("ts").alias("pageTimestamp"), "page"
-    )
-    c = timed(changes, "state").select(
-        "key", F.col("seq").alias("state_seq"), F.col("ts").alias("stateTimestamp"), "state"
-    )
+    return near_pairs(timed(views, "page"), timed(changes, "state"), within_ms)
+
+
+def near_pairs(views: DataFrame, changes: DataFrame, within_ms: int = NEAR_MS) -> DataFrame:
+    """``views_near_state_change`` for records that ``timed`` has read."""
+    v = views.select("key", F.col("seq").alias("page_seq"), F.col("ts").alias("pageTimestamp"), "page")
+    c = changes.select("key", F.col("seq").alias("state_seq"), F.col("ts").alias("stateTimestamp"), "state")
     pairs = interval_join(v, c, "pageTimestamp", "stateTimestamp", within_ms)
     return pairs.select("key", "page_seq", "state_seq", "pageTimestamp", "stateTimestamp", "page", "state")
 
 
-def _listed_pairs(views: DataFrame, changes: DataFrame, within_ms: int) -> DataFrame:
-    pairs = views_near_state_change(views, changes, within_ms)
+def listed_pairs(pairs: DataFrame) -> DataFrame:
+    """Pairs of ``views_near_state_change`` with the key of the list they belong to and the view it gains."""
     return pairs.select(
         F.greatest("page_seq", "state_seq").alias("hi"),
         F.least("page_seq", "state_seq").alias("lo"),
         F.concat_ws("-", "key", "state", F.col("stateTimestamp").cast("string")).alias("list_key"),
         "state", "stateTimestamp",
         F.struct(F.col("page").alias("id"), F.col("pageTimestamp").alias("timestamp")).alias("view"),
+        "page_seq", "state_seq",
     )
 
 
 def view_lists_near_state_change(views: DataFrame, changes: DataFrame, within_ms: int = NEAR_MS) -> DataFrame:
     """For every pair, the list key's growing list of views up to that pair."""
-    listed = running_list(_listed_pairs(views, changes, within_ms), ["list_key"], ["hi", "lo"],
+    listed = running_list(listed_pairs(views_near_state_change(views, changes, within_ms)), ["list_key"], ["hi", "lo"],
                           F.col("view"), "pages")
     return listed.select("hi", "lo", "list_key", "state", "stateTimestamp", "pages")
 
@@ -133,7 +135,7 @@ def view_lists_near_state_change(views: DataFrame, changes: DataFrame, within_ms
 def view_lists_near_state_change_final(views: DataFrame, changes: DataFrame,
                                        within_ms: int = NEAR_MS) -> DataFrame:
     """Final list of views near each state change, in pair order."""
-    listed = _listed_pairs(views, changes, within_ms)
+    listed = listed_pairs(views_near_state_change(views, changes, within_ms))
     entry = F.struct("hi", "lo", "view")
     lists = listed.groupBy("list_key", "state", "stateTimestamp").agg(
         F.sort_array(F.collect_list(entry)).alias("_entries")

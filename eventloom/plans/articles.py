@@ -24,7 +24,8 @@ from eventloom.operators.buckets import DEFAULT_ROWS_PER_BUCKET, plan_seq_bucket
 from eventloom.operators.records import fan_out, route_label
 from eventloom.operators.windows import fetch_windows, tumbling_count
 from eventloom.sinks.writers import published, write_routed
-from eventloom.sources.feeds import read_feed
+from eventloom.sources.feeds import read_feed, stream_of
+from eventloom.streaming.windows import counted_in_table
 from eventloom.workspace import new_job_dir
 
 ROUTED_SITES = ("nordbay", "harborline", "valleytimes")
@@ -156,7 +157,9 @@ def run_articles_per_site(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_articles_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
-    return published(articles_per_hour(read_feed(spark, base_dir, "article_feed")), "articles_per_hour")
+    """Keep the hourly counts as the table ``articles_per_hour`` while the feed is read, and return it."""
+    timed = timed_articles(stream_of(spark, base_dir, "article_feed"))
+    return counted_in_table(timed, ["site"], "event_time", "articles_per_hour", new_job_dir(spark, "articles_per_hour"))
 
 
 def run_export_articles_json(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -29,7 +29,9 @@ from eventloom.operators.buckets import DEFAULT_ROWS_PER_BUCKET, plan_seq_bucket
 from eventloom.operators.records import branch
 from eventloom.operators.windows import tumbling_aggregate, tumbling_count
 from eventloom.sinks.writers import published, published_json
-from eventloom.sources.feeds import read_feed
+from eventloom.sources.feeds import read_feed, stream_of
+from eventloom.streaming.windows import counted_in_table
+from eventloom.workspace import new_job_dir
 
 ARTICLE = "Article"
 CLASSIFIED_AD = "ClassifiedAd"
@@ -132,10 +134,14 @@ def published_time(doc: str = "doc"):
     return iso_instant(field_text(doc, "published"))
 
 
+def timed_clicks(clicks: DataFrame) -> DataFrame:
+    """Provider (as ``site``) and event time of every valid event."""
+    return valid_clicks(clicks).select(provider().alias("site"), published_time().alias("event_time"))
+
+
 def clicks_per_hour(clicks: DataFrame) -> DataFrame:
     """Events per provider and UTC hour of ``published``; unparsable times left out."""
-    timed = valid_clicks(clicks).select(provider().alias("site"), published_time().alias("event_time"))
-    return tumbling_count(timed, ["site"], "event_time", "1 hour")
+    return tumbling_count(timed_clicks(clicks), ["site"], "event_time", "1 hour")
 
 
 def ad_value_per_site_per_hour(clicks: DataFrame) -> DataFrame:
@@ -239,7 +245,9 @@ def run_clicks_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_clicks_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
-    return published(clicks_per_hour(read_feed(spark, base_dir, "click_feed")), "clicks_per_hour")
+    """Keep the hourly counts as the table ``clicks_per_hour`` while the feed is read, and return it."""
+    timed = timed_clicks(stream_of(spark, base_dir, "click_feed"))
+    return counted_in_table(timed, ["site"], "event_time", "clicks_per_hour", new_job_dir(spark, "clicks_per_hour"))
 
 
 def run_ad_value_per_site_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,9 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from eventloom.functions.json import field_text, valid_json_rows
-from eventloom.plans import accounts, articles, clicks
+from eventloom.plans import accounts, articles, clicks, text
 from eventloom.sinks.writers import published
-from eventloom.sources.feeds import feed_path, read_feed_stream
+from eventloom.sources.feeds import stream_of
 from eventloom.streaming.interval import interval_join_stream
 from eventloom.streaming.keyed_table import KeyedTable
 from eventloom.streaming.lookup import read_lookup, start_lookup
@@ -29,7 +29,6 @@ from eventloom.streaming.windows import read_window_store, start_window_store, w
 from eventloom.workspace import new_job_dir
 
 ONE_DAY = "1 day"
-MAX_FILES = 1_000  # read by one micro-batch; a longer backlog takes several
 
 
 # ---- stream definitions ----------------------------------------------------------------
@@ -52,12 +51,14 @@ def start_price_per_site(prices_s: DataFrame, folder: str) -> StreamingQuery:
     return start_running_totals(kept.select("seq", "key", "value"), "key", "total", folder, amount="value")
 
 
+def start_word_counts(lines_s: DataFrame, folder: str) -> StreamingQuery:
+    """Running count per lower-cased word, one update per word in the order of the lines."""
+    return start_running_totals(text.lower_words(lines_s), "word", "count", folder, order=("seq", "pos"))
+
+
 def clicks_per_hour_stream(clicks_s: DataFrame, lateness: str | None = ONE_DAY) -> DataFrame:
     """Changing hourly click counts per provider (watermarked by ``lateness``)."""
-    timed = clicks.valid_clicks(clicks_s).select(
-        clicks.provider().alias("site"), clicks.published_time().alias("event_time")
-    )
-    return windowed_count_stream(timed, ["site"], "event_time", "1 hour", lateness)
+    return windowed_count_stream(clicks.timed_clicks(clicks_s), ["site"], "event_time", "1 hour", lateness)
 
 
 def articles_per_hour_stream(articles_s: DataFrame, lateness: str | None = ONE_DAY) -> DataFrame:
@@ -134,10 +135,6 @@ def read_account_state(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- runners over a folder of feeds ------------------------------------------------------
 
-def _stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return read_feed_stream(spark, feed_path(base_dir, name), max_files_per_trigger=MAX_FILES)
-
-
 def _append_and_read(spark: SparkSession, job: str, stream: DataFrame, folder: str | None, partition_by=()) -> DataFrame:
     folder = folder or new_job_dir(spark, job)
     run_append(stream, f"{folder}/out", f"{folder}/checkpoint", partition_by)
@@ -146,22 +143,28 @@ def _append_and_read(spark: SparkSession, job: str, stream: DataFrame, folder: s
 
 def run_articles_per_site_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     folder = folder or new_job_dir(spark, "articles_per_site_stream")
-    start_articles_per_site(_stream(spark, base_dir, "article_feed"), folder).awaitTermination()
+    start_articles_per_site(stream_of(spark, base_dir, "article_feed"), folder).awaitTermination()
     return read_running_totals(spark, folder).select("seq", "site", "count")
 
 
 def run_clicks_per_site_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     folder = folder or new_job_dir(spark, "clicks_per_site_stream")
-    start_clicks_per_site(_stream(spark, base_dir, "click_feed"), folder).awaitTermination()
+    start_clicks_per_site(stream_of(spark, base_dir, "click_feed"), folder).awaitTermination()
     return read_running_totals(spark, folder).select("seq", "site", "count")
 
 
 def run_price_per_site_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     folder = folder or new_job_dir(spark, "price_per_site_stream")
-    start_price_per_site(_stream(spark, base_dir, "price_feed"), folder).awaitTermination()
+    start_price_per_site(stream_of(spark, base_dir, "price_feed"), folder).awaitTermination()
     return read_running_totals(spark, folder).select("seq", "key", "total")
 
 
+def run_word_counts_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or new_job_dir(spark, "word_counts_stream")
+    start_word_counts(stream_of(spark, base_dir, "text_lines"), folder).awaitTermination()
+    return read_running_totals(spark, folder).select("seq", "pos", "word", "count")
+
+
 def _hourly_store(spark: SparkSession, job: str, counts: DataFrame, folder: str | None) -> DataFrame:
     folder = folder or new_job_dir(spark, job)
     start_window_store(counts, f"{folder}/store", f"{folder}/checkpoint").awaitTermination()
@@ -169,12 +172,12 @@ def _hourly_store(spark: SparkSession, job: str, counts: DataFrame, folder: str
 
 
 def run_clicks_per_hour_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    counts = clicks_per_hour_stream(_stream(spark, base_dir, "click_feed"))
+    counts = clicks_per_hour_stream(stream_of(spark, base_dir, "click_feed"))
     return _hourly_store(spark, "clicks_per_hour_stream", counts, folder)
 
 
 def run_articles_per_hour_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    counts = articles_per_hour_stream(_stream(spark, base_dir, "article_feed"))
+    counts = articles_per_hour_stream(stream_of(spark, base_dir, "article_feed"))
     return _hourly_store(spark, "articles_per_hour_stream", counts, folder)
 
 
@@ -184,7 +187,7 @@ def run_fetch_site_hours(spark: SparkSession, base_dir: str, folder: str | None
     The store is fed without a lateness bound, so every article counts.
     """
     folder = folder or new_job_dir(spark, "fetch_site_hours")
-    counts = articles_per_hour_stream(_stream(spark, base_dir, "article_feed"), lateness=None)
+    counts = articles_per_hour_stream(stream_of(spark, base_dir, "article_feed"), lateness=None)
     counting = start_window_store(counts, f"{folder}/store", f"{folder}/checkpoint", available_now=False)
     try:
         counting.processAllAvailable()
@@ -196,44 +199,44 @@ def run_fetch_site_hours(spark: SparkSession, base_dir: str, folder: str | None
 
 def run_views_with_account_state_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     folder = folder or new_job_dir(spark, "views_with_account_state_stream")
-    start_views_with_account_state(_stream(spark, base_dir, "page_views"), _stream(spark, base_dir, "account_changes"),
+    start_views_with_account_state(stream_of(spark, base_dir, "page_views"), stream_of(spark, base_dir, "account_changes"),
                                    folder).awaitTermination()
     return read_views_with_account_state(spark, folder)
 
 
 def run_last_page_before_closure_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     folder = folder or new_job_dir(spark, "last_page_before_closure_stream")
-    start_last_page_before_closure(_stream(spark, base_dir, "account_changes"), _stream(spark, base_dir, "page_views"),
+    start_last_page_before_closure(stream_of(spark, base_dir, "account_changes"), stream_of(spark, base_dir, "page_views"),
                                    folder).awaitTermination()
     return read_last_page_before_closure(spark, folder)
 
 
 def run_views_near_state_change_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    stream = views_near_state_change_stream(_stream(spark, base_dir, "page_views"),
-                                            _stream(spark, base_dir, "account_changes"))
+    stream = views_near_state_change_stream(stream_of(spark, base_dir, "page_views"),
+                                            stream_of(spark, base_dir, "account_changes"))
     out = _append_and_read(spark, "views_near_state_change_stream", stream, folder)
     return out.select("key", "page_seq", "state_seq", "pageTimestamp", "stateTimestamp", "page", "state")
 
 
 def run_route_by_site_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Routes go to one folder each (``route=<name>``); the union of all routes is returned."""
-    routed = articles.route_by_site(_stream(spark, base_dir, "article_feed"))
+    routed = articles.route_by_site(stream_of(spark, base_dir, "article_feed"))
     out = _append_and_read(spark, "route_by_site_stream", routed, folder, partition_by=("route",))
     return out.select("seq", "key", "value", F.col("route").cast("string"))
 
 
 def run_valid_json_events_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    valid = clicks.valid_json_events(_stream(spark, base_dir, "click_feed"))
+    valid = clicks.valid_json_events(stream_of(spark, base_dir, "click_feed"))
     return _append_and_read(spark, "valid_json_events_stream", valid, folder).select("seq", "key", "value")
 
 
 def run_ingest_article_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    table = articles.article_table(_stream(spark, base_dir, "article_feed"))
+    table = articles.article_table(stream_of(spark, base_dir, "article_feed"))
     out = _append_and_read(spark, "ingest_article_stream", table, folder)
     return out.select("seq", "key", "site", "title", "url", "published")
 
 
 def run_upsert_account_state(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     folder = folder or new_job_dir(spark, "upsert_account_state")
-    start_account_state_upserts(_stream(spark, base_dir, "account_changes"), folder).awaitTermination()
+    start_account_state_upserts(stream_of(spark, base_dir, "account_changes"), folder).awaitTermination()
     return read_account_state(spark, folder)

@@ -43,7 +43,8 @@ def all_words(lines: DataFrame) -> DataFrame:
     return exploded.select("seq", "pos", "key", "word")
 
 
-def _lower_words(lines: DataFrame) -> DataFrame:
+def lower_words(lines: DataFrame) -> DataFrame:
+    """``all_words`` in lower case."""
     return all_words(lines).withColumn("word", F.lower("word"))
 
 
@@ -54,18 +55,18 @@ def word_counts(lines: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
     arrival-order buckets (see ``running_total``).
     """
     buckets = plan_seq_buckets(lines, rows_per_bucket=rows_per_bucket)
-    counted = running_total(_lower_words(lines), ["word"], ["seq", "pos"], "count", buckets=buckets)
+    counted = running_total(lower_words(lines), ["word"], ["seq", "pos"], "count", buckets=buckets)
     return counted.select("seq", "pos", "word", "count")
 
 
 def word_totals(lines: DataFrame) -> DataFrame:
     """Final count per lower-cased word."""
-    return _lower_words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    return lower_words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def word_counts_per_line_key(lines: DataFrame) -> DataFrame:
     """Count of each lower-cased word per record key (null keys skipped)."""
-    keyed = _lower_words(lines.where(F.col("key").isNotNull()))
+    keyed = lower_words(lines.where(F.col("key").isNotNull()))
     return keyed.groupBy("key", "word").agg(F.count(F.lit(1)).alias("count"))
 
 

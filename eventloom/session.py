@@ -35,7 +35,8 @@ def build_session(
     On a cluster leave ``master`` unset and let the launcher decide.  The web UI
     is off because batch jobs do not need it.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false") \
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")  # once nothing refers to them
     if master:
         builder = builder.master(master)
     if shuffle_partitions:

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from eventloom.session import configure
 
+MAX_FILES = 1_000  # read by one micro-batch
 FEED_COLUMNS = ("seq", "key", "value", "arrived")
 
 
@@ -56,3 +57,8 @@ def read_feed_stream(
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).load(folder).select(*FEED_COLUMNS)
     return reader.load(path).select(*FEED_COLUMNS)
+
+
+def stream_of(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Feed ``name`` below ``base_dir`` as a stream; a long backlog takes several micro-batches."""
+    return read_feed_stream(spark, feed_path(base_dir, name), max_files_per_trigger=MAX_FILES)

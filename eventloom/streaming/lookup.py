@@ -1,10 +1,9 @@
 """As-of lookup between two streams that share one arrival clock.
 
-The feeds may be delivered in any micro-batches, each in ``seq`` order.  A
-record is looked up once both feeds have passed its ``seq``; until then it is
-held for the next batch.  Every batch runs the batch operator, which spreads a
-hot key over many tasks; the table's state is stored and enters the next batch
-as one row in front of the key's records.
+A record is looked up once both feeds have passed its ``seq``.  Every batch
+runs the batch operator, which spreads a hot key over many tasks; the table's
+state is stored and enters the next batch as one row in front of the key's
+records.
 """
 
 from __future__ import annotations
@@ -16,10 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from eventloom.operators.buckets import plan_seq_buckets
 from eventloom.operators.changelog import latest_by_key
 from eventloom.operators.lookup import lookup_as_of
+from eventloom.streaming.in_step import read_in_step, start_in_step
 from eventloom.streaming.keyed_table import KeyedTable
-from eventloom.streaming.runner import start_batches
 
-_RECORD = "seq long, key string, from_table boolean, value string, deleted boolean"
+_STATE = "key string, deleted boolean, value string, seq long"
 _RESULT = "seq long, key string, value string, found string"
 
 
@@ -27,11 +26,6 @@ def _state(folder: str) -> KeyedTable:
     return KeyedTable(f"{folder}/state", ["key"], "seq")
 
 
-def _passed(folder: str) -> KeyedTable:
-    """The largest ``seq`` of each feed; written last, so its last batch is complete."""
-    return KeyedTable(f"{folder}/passed", ["from_table"], "seq")
-
-
 def _looked_up(records: DataFrame, state: DataFrame) -> DataFrame:
     """Events among ``records`` with the value their key has then, given the ``state`` before them."""
     buckets = plan_seq_buckets(records)
@@ -53,33 +47,16 @@ def start_lookup(events: DataFrame, table: DataFrame, event_value: str, table_va
     ``folder``; a job started again on the same folder resumes.
     """
     spark = events.sparkSession
-    both = events.select("seq", "key", F.lit(False).alias("from_table"), F.col(event_value).alias("value"),
-                         F.lit(False).alias("deleted")) \
-        .unionByName(table.select("seq", "key", F.lit(True).alias("from_table"), F.col(table_value).alias("value"),
-                                  "deleted"))
-    empty = spark.createDataFrame([], _RECORD)
-    state = _state(folder).create(spark, empty.select("key", "deleted", "value", "seq").schema)
-    passed = _passed(folder).create(spark, empty.select("from_table", "seq").schema)
-    empty.write.mode("ignore").parquet(f"{folder}/held/batch_id=-1")
+    state = _state(folder).create(spark, spark.createDataFrame([], _STATE).schema)
     spark.createDataFrame([], _RESULT).write.mode("ignore").parquet(f"{folder}/out/batch_id=-1")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        held = spark.read.schema(_RECORD).parquet(f"{folder}/held/batch_id={batch_id - 1}")
-        records = batch.unionByName(held).checkpoint()
-        tops = passed.read(spark, before=batch_id).unionByName(records.select("from_table", "seq")) \
-            .groupBy("from_table").agg(F.max("seq").alias("seq")).checkpoint()
-        feeds, both_passed = tops.agg(F.count("*"), F.min("seq")).first()
-        ready = (F.col("seq") <= both_passed) if feeds == 2 else F.lit(False)
-        now = records.where(ready)
-        _looked_up(now, state.read(spark, before=batch_id)).write.mode("overwrite") \
+    def look_up(records: DataFrame, earlier: DataFrame, batch_id: int) -> None:
+        _looked_up(records, state.read(records.sparkSession, before=batch_id)).write.mode("overwrite") \
             .parquet(f"{folder}/out/batch_id={batch_id}")
-        state.write(latest_by_key(now.where("from_table"), ["value"], F.col("deleted"), keep_deletes=True), batch_id)
-        records.where(~ready & F.col("key").isNotNull()).write.mode("overwrite") \
-            .parquet(f"{folder}/held/batch_id={batch_id}")
-        passed.write(tops, batch_id)
+        state.write(latest_by_key(records.where("from_table"), ["value"], F.col("deleted"), keep_deletes=True), batch_id)
 
-    return start_batches(both, write, f"{folder}/checkpoint", available_now)
+    return start_in_step(events.select("seq", "key", F.col(event_value).alias("value"), F.lit(False).alias("deleted")),
+                         table.select("seq", "key", F.col(table_value).alias("value"), "deleted"), look_up, folder, available_now)
 
 
 def read_lookup(spark: SparkSession, folder: str, event_value: str, table_value: str, held: bool = True) -> DataFrame:
@@ -88,9 +65,8 @@ def read_lookup(spark: SparkSession, folder: str, event_value: str, table_value:
     With ``held``, events that still wait for the other feed are looked up in
     what has arrived; this is final once both feeds have ended.
     """
-    last = _passed(folder).last_batch(spark)
+    last, waiting, _ = read_in_step(spark, folder)
     found = spark.read.parquet(f"{folder}/out").where(F.col("batch_id") <= last).drop("batch_id")
     if held:
-        waiting = spark.read.schema(_RECORD).parquet(f"{folder}/held/batch_id={last}")
         found = found.unionByName(_looked_up(waiting, _state(folder).read(spark, before=last + 1)))
     return found.select("seq", "key", F.col("value").alias(event_value), F.col("found").alias(table_value))

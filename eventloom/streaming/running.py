@@ -9,10 +9,12 @@ the batch job's as long as records arrive in ``seq`` order across batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, StructField, StructType
 
 from eventloom.operators.aggregates import running_total
 from eventloom.operators.buckets import plan_seq_buckets
@@ -20,31 +22,49 @@ from eventloom.streaming.keyed_table import KeyedTable
 from eventloom.streaming.runner import start_batches
 
 
+class ContinuedTotal:
+    """Running count or sum ``out`` per ``group`` that goes on from batch to batch."""
+
+    def __init__(self, spark: SparkSession, path: str, group: str, kind: DataType, out: str):
+        self.group, self.out = group, out
+        schema = StructType([StructField(group, kind), StructField(out, LongType()), StructField("as_of", LongType())])
+        self.closing = KeyedTable(path, [group], "as_of").create(spark, schema)
+
+    def extend(self, rows: DataFrame, order: Sequence[str], batch_id: int, amount: Column | None = None) -> DataFrame:
+        """Add the total up to each row.  ``order`` is unique in a group and starts with a whole number."""
+        group, first = self.group, order[0]
+        buckets = plan_seq_buckets(rows, first)
+        entering = self.closing.read(rows.sparkSession, before=batch_id).join(rows.select(group).distinct(), group, "left_semi") \
+            .select(group, F.lit(buckets.lo - 1).cast("long").alias(first), F.col(self.out).alias("_amount"))
+        step = (F.lit(1) if amount is None else amount).cast("long")
+        both = rows.withColumn("_amount", step).unionByName(entering, allowMissingColumns=True)
+        totals = running_total(both, [group], order, self.out, F.col("_amount"), buckets, first)
+        return totals.where(F.col(first) >= buckets.lo).drop("_amount")
+
+    def close(self, last: DataFrame, batch_id: int) -> None:
+        """Store the last total of each group of a batch."""
+        self.closing.write(last.select(self.group, self.out, F.lit(batch_id).cast("long").alias("as_of")), batch_id)
+
+
 def start_running_totals(rows: DataFrame, group: str, out: str, folder: str, amount: str | None = None,
-                         seq: str = "seq", available_now: bool = True) -> StreamingQuery:
-    """Write ``(seq, group, out)`` for each record: the group's running count or 64-bit sum.
+                         order: Sequence[str] = ("seq",), available_now: bool = True) -> StreamingQuery:
+    """Write ``(*order, group, out)`` for each record: the group's running count or 64-bit sum.
 
-    ``rows`` is a stream of ``seq``, the column ``group`` (never null) and, for
-    a sum, the integer column ``amount``.  Output and progress are kept in
-    ``folder``; a job started again on the same folder resumes.
+    ``rows`` is a stream of the ``order`` columns, the column ``group`` (never
+    null) and, for a sum, the integer column ``amount``.  Output and progress
+    are kept in ``folder``; a job started again on the same folder resumes.
     """
-    schema = StructType([rows.schema[group], StructField(out, LongType()), StructField(seq, LongType())])
-    closing = KeyedTable(f"{folder}/closing", [group], seq).create(rows.sparkSession, schema)
+    totals = ContinuedTotal(rows.sparkSession, f"{folder}/closing", group, rows.schema[group].dataType, out)
+    schema = StructType([*(rows.schema[c] for c in (*order, group)), StructField(out, LongType())])
     rows.sparkSession.createDataFrame([], schema).write.mode("ignore").parquet(f"{folder}/out/batch_id=-1")
-    step = F.col(amount).cast("long") if amount else F.lit(1).cast("long")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = batch.select(seq, group, step.alias("_amount")).checkpoint()
-        buckets = plan_seq_buckets(new, seq)
-        entering = closing.read(spark, before=batch_id).join(new.select(group).distinct(), group, "left_semi") \
-            .select(F.lit(buckets.lo - 1).cast("long").alias(seq), group, F.col(out).alias("_amount"))
-        totals = running_total(new.unionByName(entering), [group], [seq], out, F.col("_amount"), buckets, seq) \
-            .where(F.col(seq) >= buckets.lo).select(seq, group, out)
+        new = batch.select(*order, group, *([amount] if amount else [])).checkpoint()
         path = f"{folder}/out/batch_id={batch_id}"
-        totals.write.mode("overwrite").parquet(path)
-        written = spark.read.schema(totals.schema).parquet(path)
-        closing.write(written.groupBy(group).agg(F.max_by(out, seq).alias(out), F.max(seq).alias(seq)), batch_id)
+        totals.extend(new, order, batch_id, F.col(amount) if amount else None).select(*order, group, out) \
+            .write.mode("overwrite").parquet(path)
+        written = batch.sparkSession.read.schema(schema).parquet(path)
+        totals.close(written.groupBy(group).agg(F.max_by(out, F.struct(*order)).alias(out)), batch_id)
 
     return start_batches(rows, write, f"{folder}/checkpoint", available_now)
 

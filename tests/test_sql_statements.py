@@ -1,6 +1,7 @@
 """Jobs equal their SQL statements run by DuckDB over the same Parquet tables."""
 
 import os
+from datetime import datetime
 
 import duckdb
 import pytest
@@ -40,5 +41,7 @@ def test_job_equals_sql_statement(spark, name, folder):
     run, sql = CASES[name]
     base = data_dir(folder)
     got = sorted((tuple(r) for r in run(spark, base).collect()), key=repr)
-    want = sorted((tuple(r) for r in duck(base, sql)), key=repr)
+    # DuckDB names the time zone of its instants, Spark does not; both are UTC.
+    plain = lambda v: v.replace(tzinfo=None) if isinstance(v, datetime) else v
+    want = sorted((tuple(map(plain, r)) for r in duck(base, sql)), key=repr)
     assert got == want
