@@ -91,7 +91,7 @@ def _rarity(frequencies: DataFrame) -> np.ndarray:
     blocks = frequencies.repartition(min(shuffle_width(spark), COUNTERS // _BLOCK), "block").mapInPandas(_summed, "block int, counts binary")
     level = np.zeros(COUNTERS, np.uint64)
     for block, counts in blocks.collect():
-        level[block * _BLOCK : (block + 1) * _BLOCK] = 2 * np.log2(np.frombuffer(counts, np.int64) + 1)
+        level[block * _BLOCK : (block + 1) * _BLOCK] = np.minimum(2 * np.log2(np.frombuffer(counts, np.int64) + 1), 63)  # six bits
     return level.astype(np.uint8)
 
 
@@ -152,7 +152,7 @@ def _shared(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"token": token.view(np.int64), "set_id": owner, "hub": hub})
 
 
-def _sieve(ids: DataFrame) -> np.ndarray:
+def sieve_of(ids: DataFrame) -> np.ndarray:
     """A fixed number of bits, those at the remainders of all ``ids`` (one bigint column) set."""
     place = F.pmod(ids[0], F.lit(SIEVE))
     bit = F.expr("shiftleft(1, cast(place & 15 as int))")
@@ -163,7 +163,7 @@ def _sieve(ids: DataFrame) -> np.ndarray:
     return out
 
 
-def _sifted_sets(width: int, sieve: np.ndarray):
+def sifted_sets(width: int, sieve: np.ndarray):
     """The sorted sets of the documents that pass the sieve."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +192,7 @@ def _screened(percent: int):
     return run
 
 
-def _verified(percent: int):
+def verified(percent: int):
     """Keep the pairs whose sorted arrays share enough elements."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -261,11 +261,11 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
         pairs = pairs.join(x, "a").join(y, "b").withColumn("n", F.col("n") + F.col("m"))
         pairs = stored(pairs.mapInPandas(_screened(percent), "a long, b long").distinct(), "pairs")
         wanted = stored(members(pairs), "wanted")
-        arrays = known.mapInArrow(_sifted_sets(width, _sieve(wanted.select("doc_id"))), "doc_id long, shingles binary").join(wanted, "doc_id")
+        arrays = known.mapInArrow(sifted_sets(width, sieve_of(wanted.select("doc_id"))), "doc_id long, shingles binary").join(wanted, "doc_id")
         arrays = stored(arrays.select("set_id", "shingles"), "arrays")
         x = arrays.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
         y = arrays.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
-        return stored(pairs.join(x, "a").join(y, "b").mapInPandas(_verified(percent), "a long, b long"), "links")
+        return stored(pairs.join(x, "a").join(y, "b").mapInPandas(verified(percent), "a long, b long"), "links")
 
     star = stored(entries.where("set_id <> hub").select("hub", "set_id").distinct(), "star")
     meet = star.join(sets.alias("l"), F.col("hub") == F.col("l.set_id")).join(sets.alias("r"), star["set_id"] == F.col("r.set_id"))
