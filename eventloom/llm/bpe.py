@@ -5,20 +5,25 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from eventloom.llm.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-_CACHED_WORDS = 400_000
+_CACHE_BYTES = 16 << 20  # of each cache
+_LONGEST_CACHED = 200  # characters
+_SLICE_BYTES = 1 << 20  # of text encoded at once
 _OPENING = 5  # letters
 # White space of the split pattern: Unicode's, without the separators U+001C to U+001F.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -33,6 +38,12 @@ _NEWER = (
     r"\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff"
     r"\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f"
 )
+# Capitals that Unicode 16 and 17 added, which Python does not know yet, with their small letters.
+_CAPITALS = {
+    0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x19B,
+    **{c: c + 0x20 for c in range(0x10D50, 0x10D66)}, **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)},
+}
+_ANY_CAPITAL = re.compile(f"[{''.join(map(chr, _CAPITALS))}]")
 
 
 def _byte_letters() -> list[str]:
@@ -42,15 +53,29 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in own else next(rest)) for b in range(256)]
 
 
+class _Cache(dict):
+    """Answers for short texts; starts anew when it holds too much."""
+
+    held = 0
+
+    def keep(self, key, value) -> None:
+        size = 150 + (0 if isinstance(key, tuple) else 2 * len(key))  # bytes, about
+        if size > 150 + 2 * _LONGEST_CACHED:
+            return
+        if self.held > _CACHE_BYTES:
+            self.clear()
+            self.held = 0
+        self.held += size
+        self[key] = value
+
+
 class TokenAutomaton:
     """Automaton whose paths are exactly the correct byte-pair encodings.
 
-    States are the tokens last emitted, arcs the tokens that may follow.  It
-    starts with every symbol allowed after every other.  Each merge (u, v) -> w,
-    in order, adds a gadget: v may no longer follow u; w may follow what u may
-    follow then; and what v could be followed by before, may follow w.  An arc
-    is worked out from these rules when it is first needed and then kept in the
-    transition table.
+    States are the tokens last emitted, arcs the tokens that may follow.
+    Whether a token may follow another is worked out from the merges when it is
+    first asked: two tokens may stand side by side if no merge would have
+    joined their facing parts before both were complete.  Answers are kept.
     """
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], word_end: str):
@@ -58,8 +83,8 @@ class TokenAutomaton:
         self.made = [-1] * (max(vocabulary.values()) + 1)  # the merge that makes a token; -1 for symbols
         self.parts: dict[int, tuple[int, int]] = {}
         self.merge: dict[tuple[int, int], int] = {}
-        self.arcs: dict[tuple[int, int], bool] = {}
-        self.openings: dict[str, tuple[tuple[int, ...], tuple[int, ...]]] = {}
+        self.arcs = _Cache()
+        self.openings = _Cache()
         for rank, (u, v) in enumerate(merges):
             pair, w = (vocabulary[u], vocabulary[v]), vocabulary[u + v]
             self.merge[pair] = rank
@@ -108,14 +133,15 @@ class TokenAutomaton:
                     arc = last[begin], token
                     fits = arcs.get(arc)
                     if fits is None:
-                        fits = arcs[arc] = self._allowed(*arc, len(self.merge))
+                        fits = self._allowed(*arc, len(self.merge))
+                        arcs.keep(arc, fits)
                     if not fits:
                         continue
                 last.append(token)
                 start.append(begin)
                 break
             if end == _OPENING and opening:
-                self.openings[opening] = tuple(last), tuple(start)
+                self.openings.keep(opening, (tuple(last), tuple(start)))
         out, at = [], n
         while at:
             out.append(last[at])
@@ -139,23 +165,22 @@ class WordTokenizer:
             split = split.replace(name, members)
         self._words = regex.compile("(?V1)" + split)
         self._letters = _byte_letters()
-        self._known: dict[str, bytes] = {}  # of passages
-        self._encoded: dict[str, bytes] = {}  # of words
+        self._known = _Cache()  # of passages
+        self._encoded = _Cache()  # of words
 
     def _passage(self, text: str) -> bytes:
         """Ids of a normalised text between white space."""
-        for cache in (self._known, self._encoded):
-            if len(cache) >= _CACHED_WORDS:
-                cache.clear()
-        out = b""
+        out = []
         for word in self._words.findall(text):
             ids = self._encoded.get(word)
             if ids is None:
                 letters = word if word.isalnum() and word.isascii() else "".join([self._letters[b] for b in word.encode("utf-8", "replace")])
-                ids = self._encoded[word] = np.array(self.automaton.encode(letters), "<u4").tobytes()
-            out += ids
-        self._known[text] = out
-        return out
+                ids = np.array(self.automaton.encode(letters), "<u4").tobytes()
+                self._encoded.keep(word, ids)
+            out.append(ids)
+        ids = b"".join(out)
+        self._known.keep(text, ids)
+        return ids
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text; null counts as empty."""
@@ -164,7 +189,10 @@ class WordTokenizer:
             if i % 2:
                 out.append(np.array([self.special[part]], "<u4").tobytes())
                 continue
-            plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+            plain = unicodedata.normalize("NFC", part).replace("Σ", "σ")
+            if not plain.isascii():
+                plain = _ANY_CAPITAL.sub(lambda m: chr(_CAPITALS[ord(m[0])]), plain)
+            plain = plain.lower()
             # split() also parts at four separators that the vocabulary sees as symbols.
             passages = regex.split(f"[{_SPACE}]+", plain) if regex.search(r"[\x1c-\x1f]", plain) else plain.split()
             known = self._known
@@ -205,12 +233,29 @@ def tokenize(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     docs = docs.drop("token_ids", "n_tokens")
     shared = docs.sparkSession.sparkContext.broadcast(_definition(vocabulary))
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(shared.value)
-        return pd.Series([tokenizer.encode(t).astype(np.int32) for t in texts], dtype=object)
-
-    return docs.withColumn("token_ids", ids("text")).withColumn("n_tokens", F.size("token_ids").cast("long"))
+        for batch in batches:
+            for part in _slices(batch):
+                ids = [tokenizer.encode(text.as_py()) for text in part.column("text")]
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                arrays = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).view(np.int32)))
+                yield pa.RecordBatch.from_arrays([*part.columns, arrays, pa.array(np.diff(ends).astype(np.int64))],
+                                                 [*part.schema.names, "token_ids", "n_tokens"])
+
+    return docs.mapInArrow(run, StructType([*docs.schema, StructField("token_ids", ArrayType(IntegerType())), StructField("n_tokens", LongType())]))
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts that hold little text or a single row."""
+    start, held = 0, 0
+    for i, n in enumerate(pc.binary_length(batch.column("text")).to_pylist()):
+        if held and held + (n or 0) > _SLICE_BYTES:
+            yield batch.slice(start, i - start)
+            start, held = i, 0
+        held += n or 0
+    if batch.num_rows:
+        yield batch.slice(start)
 
 
 def detokenize(rows: DataFrame, vocabulary: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventloom.llm.tables import read_table, stored
 
 SCOPE = 400  # code points between two parts of one credential
+GROUP = 100  # matches
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "identifier", "key", "endpoint")
 PATTERNS = {
@@ -45,12 +46,18 @@ def _spans(text: Column, kind: str) -> Column:
         start = state["at"] + part["gap"]
         end = start + F.coalesce(F.char_length(part["found"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
-        new = F.when(part["found"].isNotNull() & _holds(part["found"], kind), F.array(span)).otherwise(F.array().cast(f"array<{_SPAN}>"))
+        new = F.when(part["found"].isNotNull() & _holds(part["found"], kind), F.array(span)).otherwise(none)
         return F.struct(end.alias("at"), F.concat(state["spans"], new).alias("spans"))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
+    def add_group(state: Column, first: Column) -> Column:
+        group = F.aggregate(F.slice(parts, first, GROUP), F.struct(state["at"].alias("at"), none.alias("spans")), add)
+        return F.struct(group["at"].alias("at"), F.concat(state["groups"], F.array(group["spans"])).alias("groups"))
+
+    # Adding to an array copies it, so matches are added to small groups and groups to the whole.
     none = F.array().cast(f"array<{_SPAN}>")
-    return F.when(text.rlike(pattern), F.aggregate(parts, empty, add, lambda x: x["spans"])).otherwise(none)
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{_SPAN}>>").alias("groups"))
+    groups = F.sequence(F.lit(1), F.size(parts), F.lit(GROUP))
+    return F.when(text.rlike(pattern), F.aggregate(groups, start, add_group, lambda x: F.flatten(x["groups"]))).otherwise(none)
 
 
 def _joined(spans: Column) -> Column:

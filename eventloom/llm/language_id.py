@@ -145,6 +145,8 @@ class LanguageModels:
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
         """Best language, its probability against the others, and whether the text looks like that language."""
+        if not self.languages:
+            return pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": 0.0, "entropy": np.nan, "accepted": False})
         length, entropy = self.entropies(texts)
         best = entropy.argmin(1)
         lowest = entropy[np.arange(len(best)), best]
@@ -156,6 +158,9 @@ class LanguageModels:
                              "entropy": np.where(length > 0, lowest, np.nan), "accepted": (length > 0) & usual})
 
 
+NO_LANGUAGES = LanguageModels([], [], [], [], [], 0.0)
+
+
 def _lengthen(counts: dict[str, dict[str, int]]) -> LanguageModels:
     """Build the shared arrays from n-gram counts by language."""
     languages = sorted(counts)
@@ -221,11 +226,12 @@ def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> La
     the counts brought to the driver do not grow with the corpus.  Rows without
     text or language are left out.  A fifth of the sample does not enter the
     counts; it calibrates which cross-entropy is usual for each language.
+    Without any labelled text the model knows no language and predicts ``und``.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn from")
+        return NO_LANGUAGES
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1_000_000, rows_per_language * 1_000_000 // n + 1))])
     sample = labelled.where(draw < share[F.col("lang")])
@@ -234,7 +240,7 @@ def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> La
     for lang, gram, n in sample.where(~test).mapInPandas(_count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n")).collect():
         counts.setdefault(lang, {})[gram] = n
     if not counts:
-        raise ValueError("no labelled text to learn from")
+        return NO_LANGUAGES
     model = _lengthen(counts)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -37,6 +37,18 @@ def test_secrets_and_linked_parts(spark):
     assert find_secrets(docs.where("false")).collect() == []
 
 
+def test_secrets_of_a_text_with_very_many(spark):
+    text = "token=abcdefgh1 " * 20_000  # made up, too
+    found = find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert found["base_spans"] == ",".join(f"assign:{i}:{i + 15}" for i in range(0, 320_000, 16))
+
+
+def test_language_without_labels(spark):
+    docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
+    assert [(r["lang_pred"], r["score"], r["accepted"]) for r in identify(docs, train(docs)).collect()] == [("und", 0.0, False)]
+    assert identify(docs.where("false"), train(docs.where("false"))).collect() == []
+
+
 def test_licences_in_lines_and_paragraphs(spark):
     rows = [
         (1, "Some text.\nReleased under the MIT license!\nMore text.", "MIT"),

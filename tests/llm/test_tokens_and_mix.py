@@ -40,6 +40,26 @@ def test_any_text_encodes_as_by_the_library(tokenizers, text):
     assert own.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_every_character_encodes_as_by_the_library(tokenizers):
+    own, library = tokenizers
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["a" + " a".join(characters[i:i + 500]) for i in range(0, len(characters), 500)]
+    for text, found in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+        assert own.encode(text).tolist() == found.ids
+
+
+def test_small_caches_and_slices_change_nothing(spark, monkeypatch):
+    texts = ["a cat", None, "", "tea " * 5000, "x" * 3000, *(f"word{i} wört" for i in range(300))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    expected = sorted(map(tuple, tokenize(docs, PATH).collect()), key=lambda r: r[0])
+    with open(PATH, encoding="utf-8") as f:
+        small = WordTokenizer(f.read())
+    monkeypatch.setattr("eventloom.llm.bpe._CACHE_BYTES", 1000)
+    assert [small.encode(t).tolist() for t in texts] == [r[2] for r in expected]
+    assert [r[3] for r in expected] == [len(r[2]) for r in expected]
+    assert tokenize(docs.where("false"), PATH).collect() == []
+
+
 def test_token_columns(spark):
     docs = spark.createDataFrame([(1, "a cat", 5), (2, None, 5)], "doc_id long, text string, n_tokens int")
     found = {r["doc_id"]: r for r in detokenize(tokenize(docs, PATH), PATH).collect()}
@@ -130,3 +150,28 @@ def test_pipeline_keeps_texts_with_null_and_repeated_ids(spark):
     for found in (left, corpus_pipeline.mixed(spark, left, "")):
         found = [(r["doc_id"], r["text"]) for r in found.collect()]
         assert len(found) == 6 and set(found) == expected
+
+
+def test_stages_keep_columns_named_like_results(spark):
+    import corpus_pipeline
+
+    # Invented texts of one language; the third row comes three times.
+    texts = [" ".join(f"wort{(i * k) % 83}" for k in range(1, 40)) + f"\nzeile {i}" for i in range(60)]
+    added = ["score", "accepted", "lang_pred", "entropy", "n_removed", "component_id", "copies", "taken", "size", "_gone"]
+    rows = [(i, t, "aa", "s", *([7] * len(added))) for i, t in enumerate([*texts, texts[2], texts[2]])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"{c} int" for c in added))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = corpus_pipeline.stored(stage(spark, docs, ""), name)
+        assert left.columns == docs.columns
+        assert left.count() > 0 and left.where(" or ".join(f"{c} <> 7" for c in added)).isEmpty()
+    three = docs.where("doc_id < 1").select(*docs.columns).unionAll(docs.where("doc_id < 1")).unionAll(docs.where("doc_id < 1"))
+    assert corpus_pipeline.mixed(spark, three, "").count() == 3
+
+
+def test_stages_of_empty_and_unlabelled_tables(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "some text " * 10, None, "s", 9)], "doc_id long, text string, lang string, source string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES:
+        assert corpus_pipeline.stored(stage(spark, docs.where("false"), ""), name).count() == 0
+        assert corpus_pipeline.stored(stage(spark, docs, ""), name).count() == 1
