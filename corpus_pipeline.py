@@ -18,40 +18,58 @@ from eventloom.llm.ngram_join import near_duplicates
 from eventloom.llm.tables import read_table, stored
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents, each as the struct ``_doc`` under a number of its own in ``_row``.
+
+    Ids may be null or stand for several texts, and columns may be named like
+    those of a result.  The hash spreads the row numbers evenly and gives no
+    two of them the same key.
+    """
+    return stored(docs.select(F.xxhash64(F.monotonically_increasing_id()).alias("_row"), F.struct("*").alias("_doc")), "rows")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without letters and those that resemble none of the labelled languages."""
-    return identify(docs, train(docs)).where("accepted").select(docs.columns)
+    """Drop documents without letters and those that resemble none of the labelled languages.
+
+    If no document has a label, no language is known and all stay.
+    """
+    model = train(docs)
+    if not model.languages:
+        return docs
+    return identify(docs.select(F.struct("*").alias("_doc"), "text"), model).where("accepted").select("_doc.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Take out lines that an earlier document or line has; drop documents of which nothing is left."""
-    left = remove_repeated_lines(docs).where("n_removed = 0 or text rlike '[^ \\\\t-\\\\r]'")
-    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    """Take out lines that an earlier document or line has; drop documents of which nothing is left.
+
+    Documents without an id come last.  Of rows with the same id one is
+    earlier, whichever.
+    """
+    rows = _numbered(docs)
+    place = F.struct(F.col("_doc.doc_id").isNull().alias("unknown"), "_doc.doc_id", "_row")
+    left = remove_repeated_lines(rows.select(place.alias("doc_id"), "_doc.text", "_doc")).where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
+    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return left.select(*(changed.get(c, F.col("_doc")[c]).alias(c) for c in docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Of each group of near duplicates keep the document with the smallest id.
 
-    Rows are told apart by a key of their own: those without an id or with the
-    id of another text stay unless they resemble another row.  In a group, rows
-    without an id come last.
+    Rows without an id or with the id of another text stay unless they resemble
+    another row.  In a group, rows without an id come last.
     """
-    # The hash spreads the row numbers evenly and gives no two of them the same key.
-    rows = stored(docs.withColumn("_row", F.xxhash64(F.monotonically_increasing_id())), "rows")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    rows = _numbered(docs)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "_doc.text")).select(F.col("doc_id").alias("_row"), "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row")
-    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    kept = groups.join(rows.select("_row", "_doc.doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select("_doc.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that each source has its share of the words.
-
-    Ids may be null or stand for several texts, so id and text name a document.
-    """
-    named = docs.withColumn("_name", F.concat_ws(":", F.md5(F.col("text").cast("binary")), F.col("doc_id").cast("string")))
-    copies = mix_sources(named.select(F.col("_name").alias("doc_id"), "source", "text")).where("copies > 0").select(F.col("doc_id").alias("_name"), "copies")
-    return named.join(copies, "_name").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    """Leave out or repeat documents so that each source has its share of the words."""
+    rows = _numbered(docs)
+    copies = mix_sources(rows.select(F.col("_row").alias("doc_id"), "_doc.source", "_doc.text")).where("copies > 0").select(F.col("doc_id").alias("_row"), "copies")
+    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select("_doc.*")
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
