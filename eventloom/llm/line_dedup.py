@@ -54,79 +54,103 @@ def _needed(n: Column, m: Column, percent: int) -> Column:
     return F.ceil(percent * (n + m) / (100 + percent))
 
 
-def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Lines that an earlier line resembles: ``doc_id`` and ``line`` (from 0).
-
-    See ``remove_repeated_lines``.  An exact set-similarity join: the words of
-    each line are ordered by rarity, and two similar lines share one of their
-    first words.  Lines with a first word in common are compared with the
-    earliest of them, then those still unmatched with all earlier ones, as far
-    as their lengths and the positions of the word leave room for enough
-    common words.  The remaining pairs are verified on the whole word sets.
+def _lines(docs: DataFrame) -> DataFrame:
+    """The lines of texts that are not null: ``doc``, ``line`` and ``text``."""
+    lines = docs.where("text is not null").select("doc", "row", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
+    return lines.select("doc", (F.col("row") + F.col("line")).alias("line"), "text")
+
+
+def _repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
+    """Lines that an earlier line resembles: ``doc`` and ``line``.  ``docs`` holds ``doc``, ``row`` (see ``_placed``) and ``text``.
+
+    An exact set-similarity join: the words of each line are ordered by rarity,
+    and two similar lines share one of their first words.  Lines with a first
+    word in common are compared with the earliest of them, then those still
+    unmatched with all earlier ones, as far as their lengths, their signatures
+    and the positions of the word leave room for enough common words.  The
+    remaining pairs are verified on the whole word sets.
     """
-    docs = docs.select("doc_id", "text").where("text is not null")
     rarity = _rarity(docs)
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
-    lines = lines.where(F.col("text").rlike(f"[^ {_SPACES}]"))
-    numbered = lines.select("doc_id", "line", _ordered(_words(F.col("text")), rarity).alias("words"))
+    lines = _lines(docs).where(F.col("text").rlike(f"[^ {_SPACES}]"))
+    numbered = lines.select("doc", "line", _ordered(_words(F.col("text")), rarity).alias("words"))
     n = F.size("words")
     prefix = F.slice("words", F.lit(1), n - F.ceil(percent * n / 100).cast("int") + 1)
-    places = stored(numbered.select("doc_id", "line", F.xxhash64("words").alias("id"), n.alias("n"), _signature(F.col("words")).alias("bits"), prefix.alias("prefix")), "lines")
+    places = stored(numbered.select("doc", "line", F.xxhash64("words").alias("id"), n.alias("n"), _signature(F.col("words")).alias("bits"), prefix.alias("prefix")), "lines")
 
-    place = F.struct("doc_id", "line")
-    firsts = stored(places.groupBy("id").agg(F.min(F.struct(place.alias("place"), "n", "bits", "prefix")).alias("x")).select("id", "x.*"), "lines")
-    entries = firsts.select("place", "n", "bits", F.posexplode("prefix").alias("at", "word"))
+    place = F.struct("doc", "line")
+    firsts = places.groupBy("id").agg(F.min(F.struct("doc", "line", "n", "bits", "prefix")).alias("x")).select("x.*")
+    entries = firsts.select("doc", "line", "bits", F.posexplode("prefix").alias("at", "word"), "n")
+    # Flat numbers are moved and sorted here, as every line has many entries.
+    entries = entries.select("word", "doc", "line", "bits", F.shiftleft(F.col("n").cast("long"), 32).bitwiseOR(F.col("at")).alias("room"))
     by_word = Window.partitionBy("word")
-    met = entries.withColumns({"first": F.min(F.struct("place", "n", "bits", "at")).over(by_word), "lines": F.count("*").over(by_word)})
+    met = entries.withColumns({"first": F.min(F.struct("doc", "line", "bits", "room")).over(by_word), "lines": F.count("*").over(by_word)})
     met = stored(met.where("lines > 1").drop("lines"), "entries")
 
-    def room(a: Column | None, b: Column | None) -> Column:
+    def room(a: Column, b: Column) -> Column:
         """Whether two sets may be similar, by their lengths, their signatures and the place of the first word they share."""
-        (n, bits, at), (m, others, other) = ([x[c] if x is not None else F.col(c) for c in ("n", "bits", "at")] for x in (a, b))
+        (n, at), (m, other) = ((F.shiftright(x["room"], 32), x["room"].bitwiseAND(F.lit((1 << 32) - 1))) for x in (a, b))
         fits = 100 * F.least(n, m) >= percent * F.greatest(n, m)
-        apart = F.bit_count(bits.bitwiseXOR(others))
+        apart = F.bit_count(a["bits"].bitwiseXOR(b["bits"]))
         return fits & ((100 + percent) * apart <= (100 - percent) * (n + m)) & (F.least(n - at, m - other) >= _needed(n, m, percent))
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Of pairs of an earlier place ``a`` and a later one ``b``, the later places whose lines are similar indeed."""
         pairs = stored(pairs.distinct(), "pairs")
-        wanted = pairs.select(F.col("a.doc_id"), F.col("a.line")).union(pairs.select("b.doc_id", "b.line")).distinct()
-        texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
-        sets = stored(texts.join(wanted, ["doc_id", "line"], "left_semi").select(place.alias("place"), _words(F.col("text")).alias("words"))
+        wanted = pairs.select("a.*").union(pairs.select("b.*")).distinct()
+        texts = _lines(docs.join(wanted.select("doc").distinct(), "doc", "left_semi"))
+        sets = stored(texts.join(wanted, ["doc", "line"], "left_semi").select(place.alias("place"), _words(F.col("text")).alias("words"))
                       .dropDuplicates(["place"]), "sets")
         a = sets.select(F.col("place").alias("a"), F.col("words").alias("x"))
         b = sets.select(F.col("place").alias("b"), F.col("words").alias("y"))
         common = F.size(F.array_intersect("x", "y"))
-        return pairs.join(a, "a").join(b, "b").where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select(F.col("b").alias("place")).distinct()
+        return pairs.join(a, "a").join(b, "b").where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("b.*").distinct()
+
+    own, first = F.struct("doc", "line", "bits", "room"), F.col("first")
+    place_of = lambda x: F.struct(x["doc"].alias("doc"), x["line"].alias("line"))
+    later = place_of(first) != place
+    removed = stored(similar(met.where(later & room(own, first)).select(place_of(first).alias("a"), place.alias("b"))), "removed")
+    l = met.select("word", own.alias("l"))
+    r = met.where(later).join(removed, ["doc", "line"], "left_anti").select("word", place_of(first).alias("tried"), own.alias("r"))
+    x, y = F.col("l"), F.col("r")
+    earlier = (l["word"] == r["word"]) & (place_of(x) < place_of(y)) & (place_of(x) != F.col("tried"))
+    removed = removed.union(similar(l.join(r, earlier & room(x, y)).select(place_of(x).alias("a"), place_of(y).alias("b"))))
 
-    first = F.col("first")
-    near = met.where((first["place"] != F.col("place")) & room(None, first))
-    removed = stored(similar(near.select(first["place"].alias("a"), F.col("place").alias("b"))), "removed")
-    l = met.select("word", F.struct("place", "n", "bits", "at").alias("l"))
-    r = met.where(first["place"] != F.col("place")).join(removed, "place", "left_anti")
-    r = r.select("word", first["place"].alias("tried"), F.struct("place", "n", "bits", "at").alias("r"))
-    later = (l["word"] == r["word"]) & (F.col("l.place") < F.col("r.place")) & (F.col("l.place") != F.col("tried"))
-    pairs = l.join(r, later & room(F.col("l"), F.col("r"))).select(F.col("l.place").alias("a"), F.col("r.place").alias("b"))
-    removed = removed.union(similar(pairs))
+    several = places.groupBy("id").agg(F.min(place).alias("kept"), F.count("*").alias("times")).where("times > 1")
+    copies = places.select("id", "doc", "line").join(several, "id").where(place != F.col("kept")).select("doc", "line")
+    return copies.union(removed).distinct()
 
-    copies = places.join(firsts.select("id", "place"), "id").where(F.struct("doc_id", "line") != F.col("place")).select("doc_id", "line")
-    return copies.union(removed.select("place.doc_id", "place.line")).distinct()
+
+def _placed(docs: DataFrame, row: str | None) -> tuple[Column, Column]:
+    """Two whole numbers that tell which document a row is: its id, and room for line numbers above its row number."""
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+    return doc, (F.shiftleft(F.shiftrightunsigned(F.col(row), 33), 32) if row else F.lit(0).cast("long"))
+
+
+def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Lines that an earlier line resembles: ``doc_id`` and ``line`` (from 0); see ``remove_repeated_lines``."""
+    doc, row = _placed(docs, None)
+    return _repeated_lines(docs.select(doc.alias("doc"), row.alias("row"), "text"), percent).select(F.col("doc").alias("doc_id"), "line")
 
 
-def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT, row: str | None = None) -> DataFrame:
     """Remove lines that resemble an earlier line of any document.
 
-    ``docs`` needs ``doc_id`` and ``text``; all columns are returned, with the
-    remaining lines in ``text`` and the number of removed ones in
-    ``n_removed``.  Earlier means a smaller ``doc_id`` or the same one and a
-    smaller line number.  Lines are similar if the Jaccard coefficient of their
-    sets of words (between white space, as written) is ``percent`` hundredths
-    at least; a line goes even if the earlier one goes, too.  Lines without
-    words stay.  A null text stays null; rows that repeat a ``doc_id`` count as
-    one document and lose the same lines.
+    ``docs`` needs ``doc_id`` (bigint) and ``text``; all columns are returned,
+    with the remaining lines in ``text`` and the number of removed ones in
+    ``n_removed``.  Earlier means a smaller ``doc_id`` (null comes last) or the
+    same one and a smaller line number.  Lines are similar if the Jaccard
+    coefficient of their sets of words (between white space, as written) is
+    ``percent`` hundredths at least; a line goes even if the earlier one goes,
+    too.  Lines without words stay.  A null text stays null.  Rows that repeat
+    a ``doc_id`` count as one document and lose the same lines, unless ``row``
+    names a column of random 64-bit numbers that tells them apart.
     """
-    gone = repeated_lines(docs, percent).groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
-    joined = docs.drop("n_removed").join(gone, "doc_id", "left")
+    doc, number = _placed(docs, row)
+    placed = docs.drop("n_removed").withColumns({"_doc_number": doc, "_row_number": number})
+    gone = _repeated_lines(placed.select(F.col("_doc_number").alias("doc"), F.col("_row_number").alias("row"), "text"), percent)
+    line = F.col("line").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+    gone = gone.groupBy(F.col("doc").alias("_doc_number"), (F.col("line") - line).alias("_row_number")).agg(F.collect_set(line).alias("_gone"))
+    joined = placed.join(gone, ["_doc_number", "_row_number"], "left")
     kept = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_gone", i))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     removed = F.coalesce(F.size("_gone"), F.lit(0)).cast("long")

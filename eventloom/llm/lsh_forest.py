@@ -22,6 +22,7 @@ LEVELS = 8  # values in a tree's signature, two bytes each
 TOP = 4  # documents are compared only if they share this many values at least
 ROOM = 256  # members of a region above which it is cut one level deeper
 _BITS = ["b0", "b1", "b2"]  # one bit of each of the 192 values
+_ODD = ["o0", "o1", "o2"]  # for each of 192 places, whether an odd number of shingles falls there
 _SHINGLES_AT_ONCE = 8_192
 _FACTORS = np.random.default_rng(20_270_109).integers(1 << 20, 1 << 31, (TREES * LEVELS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -36,7 +37,7 @@ def _least(shingles: np.ndarray) -> np.ndarray:
 
 
 def _signatures(width: int):
-    """Per document: size of its set, a digest that equal sets share, the signature and one bit of each of its values."""
+    """Per document: size of its set, a digest that equal sets share, the signature, and two short forms of the set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -46,13 +47,14 @@ def _signatures(width: int):
                 digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
                 values = _least(s)
                 signatures.append(values.astype("<u2").tobytes() if len(s) else None)
-                bits.append(np.packbits((values >> np.uint32(16) & np.uint32(1)).astype(np.uint8)).view(np.int64))
-            bits = np.array(bits, np.int64).reshape(-1, 3)
+                odd = np.bincount((s >> np.uint64(20)).astype(np.int64) % 192, minlength=192) & 1
+                bits.append(np.packbits(np.concatenate([values >> np.uint32(16) & np.uint32(1), odd]).astype(np.uint8)).view(np.int64))
+            bits = np.array(bits, np.int64).reshape(-1, 6)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(n, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary()),
-                 *(pa.array(np.ascontiguousarray(bits[:, i])) for i in range(3))], ["doc_id", "n_shingles", "digest", "signature", *_BITS])
+                 *(pa.array(np.ascontiguousarray(bits[:, i])) for i in range(6))], ["doc_id", "n_shingles", "digest", "signature", *_BITS, *_ODD])
 
-    return run, "doc_id long, n_shingles long, digest binary, signature binary, " + ", ".join(f"{b} long" for b in _BITS)
+    return run, "doc_id long, n_shingles long, digest binary, signature binary, " + ", ".join(f"{b} long" for b in (*_BITS, *_ODD))
 
 
 def _most_apart(percent: int) -> int:
@@ -76,7 +78,7 @@ def _beside(percent: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows = np.stack([batch.column(c).to_numpy() for c in ("tree", "id", "n_shingles", *_BITS)], 1)
+            rows = np.stack([batch.column(c).to_numpy() for c in ("tree", "id", "n_shingles", *_BITS, *_ODD)], 1)
             top = np.frombuffer(b"".join(b[:2 * TOP] for b in batch.column("branch").to_pylist()), np.int64)
             rows = np.concatenate([rows, top[:, None]], 1)
             if carried is None:
@@ -91,9 +93,10 @@ def _beside(percent: int):
             later = np.flatnonzero(~new & (at >= rows_before))
             pairs = np.concatenate([np.stack([later - 1, later]), np.stack([first[later], later])], 1)
             x, y = rows[pairs[0]], rows[pairs[1]]
-            apart = np.bitwise_count(x[:, 3:6] ^ y[:, 3:6]).sum(1)
+            apart, odd = (np.bitwise_count(x[:, c:c + 3] ^ y[:, c:c + 3]).sum(1, dtype=np.int64) for c in (3, 6))
             sizes = np.sort(np.stack([x[:, 2], y[:, 2]]), 0)
             fits = (apart <= limit) & (100 * sizes[0] >= percent * sizes[1]) & (x[:, 1] != y[:, 1])
+            fits &= (100 + percent) * odd <= (100 - percent) * sizes.sum(0)
             ends = np.sort(np.stack([x[fits, 1], y[fits, 1]]), 0)
             ends = np.unique(ends, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1]), pa.nulls(ends.shape[1], pa.binary())], schema=schema)
@@ -109,9 +112,10 @@ def _beside(percent: int):
 
 
 def _may_link(percent: int) -> Column:
-    apart = sum((F.bit_count(F.col(f"l.{b}").bitwiseXOR(F.col(f"r.{b}"))) for b in _BITS), F.lit(0))
+    """Whether sizes and short forms leave room for enough overlap: every place that differs is a shingle of one set only."""
+    apart, odd = (sum((F.bit_count(F.col(f"l.{b}").bitwiseXOR(F.col(f"r.{b}"))) for b in bits), F.lit(0)) for bits in (_BITS, _ODD))
     n, m = F.col("l.n_shingles"), F.col("r.n_shingles")
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (apart <= _most_apart(percent))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (apart <= _most_apart(percent)) & ((100 + percent) * odd <= (100 - percent) * (n + m))
 
 
 def _region(levels: int) -> Column:
@@ -162,10 +166,10 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     run, schema = _signatures(width)
     signed = stored(docs.mapInArrow(run, schema), "signatures")
     filled = signed.where("n_shingles > 0 and doc_id is not null")
-    sets = stored(filled.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "signature", *_BITS)).alias("s"))
-                  .select("digest", F.col("s.doc_id").alias("id"), "s.n_shingles", "s.signature", *(f"s.{b}" for b in _BITS)), "sets")
+    sets = stored(filled.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "signature", *_BITS, *_ODD)).alias("s"))
+                  .select("digest", F.col("s.doc_id").alias("id"), "s.n_shingles", "s.signature", *(f"s.{b}" for b in (*_BITS, *_ODD))), "sets")
     branches = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.substring("signature", t * 2 * LEVELS + 1, F.lit(2 * LEVELS)))
-    forest = lambda some, *columns: some.select("id", "n_shingles", *_BITS, *columns, F.posexplode(branches).alias("tree", "branch"))
+    forest = lambda some, *columns: some.select("id", "n_shingles", *_BITS, *_ODD, *columns, F.posexplode(branches).alias("tree", "branch"))
 
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs whose full sets are similar."""
@@ -188,7 +192,7 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     # Groups that share a region and are not joined yet.
     grouped = sets.join(components(near).withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     divided = stored(_divided(forest(grouped, "component")), "divided")
-    members = stored(_crowds(divided).select("region", "id", "component", "n_shingles", *_BITS), "members")
+    members = stored(_crowds(divided).select("region", "id", "component", "n_shingles", *_BITS, *_ODD), "members")
     main = members.groupBy("region", "component").count().groupBy("region") \
         .agg(F.max_by("component", "count").alias("main"), F.count("*").alias("groups")).where("groups > 1")
     strays = members.join(main, "region").where("component <> main")
