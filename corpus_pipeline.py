@@ -46,8 +46,8 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str)
     earlier, whichever.
     """
     rows = _numbered(docs)
-    place = F.struct(F.col("_doc.doc_id").isNull().alias("unknown"), "_doc.doc_id", "_row")
-    left = remove_repeated_lines(rows.select(place.alias("doc_id"), "_doc.text", "_doc")).where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
+    left = remove_repeated_lines(rows.select("_doc.doc_id", "_doc.text", "_row", "_doc"), row="_row")
+    left = left.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
     changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return left.select(*(changed.get(c, F.col("_doc")[c]).alias(c) for c in docs.columns))
 
