@@ -84,7 +84,7 @@ def _repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
     entries = entries.select("word", "doc", "line", "bits", F.shiftleft(F.col("n").cast("long"), 32).bitwiseOR(F.col("at")).alias("room"))
     by_word = Window.partitionBy("word")
     met = entries.withColumns({"first": F.min(F.struct("doc", "line", "bits", "room")).over(by_word), "lines": F.count("*").over(by_word)})
-    met = stored(met.where("lines > 1").drop("lines"), "entries")
+    met = stored(met.where("lines > 1").withColumn("lines", F.col("lines") > 2).withColumnRenamed("lines", "more"), "entries")
 
     def room(a: Column, b: Column) -> Column:
         """Whether two sets may be similar, by their lengths, their signatures and the place of the first word they share."""
@@ -109,8 +109,9 @@ def _repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
     place_of = lambda x: F.struct(x["doc"].alias("doc"), x["line"].alias("line"))
     later = place_of(first) != place
     removed = stored(similar(met.where(later & room(own, first)).select(place_of(first).alias("a"), place.alias("b"))), "removed")
-    l = met.select("word", own.alias("l"))
-    r = met.where(later).join(removed, ["doc", "line"], "left_anti").select("word", place_of(first).alias("tried"), own.alias("r"))
+    rest = met.where("more")  # two lines with a word in common have been compared already
+    l = rest.select("word", own.alias("l"))
+    r = rest.where(later).join(removed, ["doc", "line"], "left_anti").select("word", place_of(first).alias("tried"), own.alias("r"))
     x, y = F.col("l"), F.col("r")
     earlier = (l["word"] == r["word"]) & (place_of(x) < place_of(y)) & (place_of(x) != F.col("tried"))
     removed = removed.union(similar(l.join(r, earlier & room(x, y)).select(place_of(x).alias("a"), place_of(y).alias("b"))))
