@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from eventloom.llm.tables import read_table, stored
+from eventloom.llm.tables import forget, read_table, stored
 
 PERCENT = 80
 COUNTERS = 1 << 16  # of the table of word frequencies; its size is fixed
@@ -86,6 +86,10 @@ def _repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
     met = entries.withColumns({"first": F.min(F.struct("doc", "line", "bits", "room")).over(by_word), "lines": F.count("*").over(by_word)})
     met = stored(met.where("lines > 1").withColumn("lines", F.col("lines") > 2).withColumnRenamed("lines", "more"), "entries")
 
+    several = places.groupBy("id").agg(F.min(place).alias("kept"), F.count("*").alias("times")).where("times > 1")
+    copies = stored(places.select("id", "doc", "line").join(several, "id").where(place != F.col("kept")).select("doc", "line"), "copies")
+    forget(places)
+
     def room(a: Column, b: Column) -> Column:
         """Whether two sets may be similar, by their lengths, their signatures and the place of the first word they share."""
         (n, at), (m, other) = ((F.shiftright(x["room"], 32), x["room"].bitwiseAND(F.lit((1 << 32) - 1))) for x in (a, b))
@@ -103,21 +107,22 @@ def _repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
         a = sets.select(F.col("place").alias("a"), F.col("words").alias("x"))
         b = sets.select(F.col("place").alias("b"), F.col("words").alias("y"))
         common = F.size(F.array_intersect("x", "y"))
-        return pairs.join(a, "a").join(b, "b").where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("b.*").distinct()
+        alike = pairs.join(a, "a").join(b, "b").where(100 * common >= percent * (F.size("x") + F.size("y") - common))
+        found = stored(alike.select("b.*").distinct(), "removed")
+        forget(pairs, sets)
+        return found
 
     own, first = F.struct("doc", "line", "bits", "room"), F.col("first")
     place_of = lambda x: F.struct(x["doc"].alias("doc"), x["line"].alias("line"))
     later = place_of(first) != place
-    removed = stored(similar(met.where(later & room(own, first)).select(place_of(first).alias("a"), place.alias("b"))), "removed")
+    removed = similar(met.where(later & room(own, first)).select(place_of(first).alias("a"), place.alias("b")))
     rest = met.where("more")  # two lines with a word in common have been compared already
     l = rest.select("word", own.alias("l"))
     r = rest.where(later).join(removed, ["doc", "line"], "left_anti").select("word", place_of(first).alias("tried"), own.alias("r"))
     x, y = F.col("l"), F.col("r")
     earlier = (l["word"] == r["word"]) & (place_of(x) < place_of(y)) & (place_of(x) != F.col("tried"))
     removed = removed.union(similar(l.join(r, earlier & room(x, y)).select(place_of(x).alias("a"), place_of(y).alias("b"))))
-
-    several = places.groupBy("id").agg(F.min(place).alias("kept"), F.count("*").alias("times")).where("times > 1")
-    copies = places.select("id", "doc", "line").join(several, "id").where(place != F.col("kept")).select("doc", "line")
+    forget(met)
     return copies.union(removed).distinct()
 
 

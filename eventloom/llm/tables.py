@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventloom.workspace import new_job_dir
+from eventloom.workspace import new_job_dir, remove_own_folder
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -20,7 +20,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_job_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+def forget(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` has just written and that nothing needs any more."""
+    for table in tables:
+        remove_own_folder(table.sparkSession, table.stored_at)
 
 
 def shuffle_width(spark: SparkSession) -> int:
