@@ -42,14 +42,14 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Take out lines that an earlier document or line has; drop documents of which nothing is left.
 
-    Documents without an id come last.  Of rows with the same id one is
-    earlier, whichever.
+    Documents without an id come last.  Of different texts with the same id one
+    is earlier, whichever; equal rows stay equal.
     """
-    rows = _numbered(docs)
-    left = remove_repeated_lines(rows.select("_doc.doc_id", "_doc.text", "_row", "_doc"), row="_row")
+    others = F.struct(*(c for c in docs.columns if c != "text"))
+    left = remove_repeated_lines(docs.select("doc_id", "text", F.xxhash64("text").alias("_row"), others.alias("_doc")), row="_row")
     left = left.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
     changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
-    return left.select(*(changed.get(c, F.col("_doc")[c]).alias(c) for c in docs.columns))
+    return left.select(*((changed[c] if c in changed else F.col("_doc")[c]).alias(c) for c in docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
