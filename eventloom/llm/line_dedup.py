@@ -116,11 +116,11 @@ def _repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
     place_of = lambda x: F.struct(x["doc"].alias("doc"), x["line"].alias("line"))
     later = place_of(first) != place
     removed = similar(met.where(later & room(own, first)).select(place_of(first).alias("a"), place.alias("b")))
-    rest = met.where("more")  # two lines with a word in common have been compared already
-    l = rest.select("word", own.alias("l"))
-    r = rest.where(later).join(removed, ["doc", "line"], "left_anti").select("word", place_of(first).alias("tried"), own.alias("r"))
-    x, y = F.col("l"), F.col("r")
-    earlier = (l["word"] == r["word"]) & (place_of(x) < place_of(y)) & (place_of(x) != F.col("tried"))
+    # Lines of a word that only two have, and the earliest line of every word, have been compared with all others.
+    rest = met.where(F.col("more") & later).select("word", "doc", "line", "bits", "room")
+    l, r = rest.alias("l"), rest.join(removed, ["doc", "line"], "left_anti").alias("r")
+    x, y = ({c: F.col(f"{side}.{c}") for c in ("doc", "line", "bits", "room")} for side in "lr")
+    earlier = (F.col("l.word") == F.col("r.word")) & (place_of(x) < place_of(y))
     removed = removed.union(similar(l.join(r, earlier & room(x, y)).select(place_of(x).alias("a"), place_of(y).alias("b"))))
     forget(met)
     return copies.union(removed).distinct()
