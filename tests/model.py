@@ -569,3 +569,100 @@ def provider_daily_report(clicks):
 def site_articles_fan_out(articles, site="nordbay"):
     return [(f"{site}-{name}", seq, key, v) for seq, key, value, title in site_articles_and_titles(articles, site)
             for name, v in (("articles", value), ("titles", title))]
+
+
+# ---- readers, trends, funnels, health -------------------------------------------------
+
+def _readings(clicks):
+    for r, d in valid(clicks):
+        provider, reader = _provider(d), text_of(get(d, "actor", "@id"))
+        if provider and reader:
+            yield provider, reader, instant(text_of(get(d, "published")))
+
+
+def reader_retention(clicks):
+    weeks = defaultdict(set)
+    for provider, reader, t in _readings(clicks):
+        if t is not None:
+            weeks[provider, reader].add(t.date() - timedelta(days=t.weekday()))
+    n = Counter((p, min(own), (w - min(own)).days // 7) for (p, _), own in weeks.items() for w in own)
+    return [(p, cohort, later, k, n[p, cohort, 0]) for (p, cohort, later), k in n.items()]
+
+
+def provider_audience_overlap(clicks):
+    readers = defaultdict(set)
+    for provider, reader, _ in _readings(clicks):
+        readers[provider].add(reader)
+    return [(a, b, len(readers[a]), len(readers[b]), len(readers[a] & readers[b]))
+            for a in readers for b in readers if a < b and readers[a] & readers[b]]
+
+
+def trending_title_words(articles):
+    used = Counter()
+    for text in {r["value"] for r in articles}:
+        d = parse(text)
+        t = None if d is MISSING else instant(text_of(get(d, "published")))
+        if t is not None:
+            used.update((t.date(), w) for w in set(words(text_of(get(d, "title")).lower())))
+    days = defaultdict(list)
+    for (day, word), n in used.items():
+        before = used.get((day - timedelta(days=1), word), 0)
+        days[day].append((-(n + 10) / (before + 10), -n, word, before))
+    return [(day, i, w, -n, before, -growth) for day, ws in days.items() for i, (growth, n, w, before) in enumerate(sorted(ws)[:10], 1)]
+
+
+def upgrade_funnel(views, changes):
+    steps = defaultdict(list)
+    for rows, name in ((views, "page"), (changes, "state")):
+        for _, key, ts, what in _timed(rows, name):
+            steps[key, name, what].append(ts)
+    days = defaultdict(lambda: [0, 0, 0])
+    for (key, name, what), opened in list(steps.items()):
+        if (name, what) == ("page", "/pricing"):
+            row = days[(datetime(1970, 1, 1) + timedelta(milliseconds=min(opened))).date()]
+            row[0] += 1
+            checkout = min((t for t in steps.get((key, "page", "/checkout"), []) if t >= min(opened)), default=None)
+            if checkout is not None:
+                row[1] += 1
+                row[2] += any(t >= checkout for t in steps.get((key, "state", "paying"), []))
+    return [(day, *n) for day, n in days.items()]
+
+
+def erase_deleted_accounts(views, changes):
+    deleted = {r["key"]: r["seq"] for r in by_seq(changes) if r["key"] is not None and r["value"] is None}
+    return [(feed, r["seq"], r["key"], r["value"], r["arrived"]) for feed, rows in (("page_views", views), ("account_changes", changes))
+            for r in rows if r["seq"] >= deleted.get(r["key"], r["seq"])]
+
+
+def feed_health_report(clicks, articles, views, changes):
+    micro, out = timedelta(microseconds=1), []
+    for feed, rows in (("click_feed", clicks), ("article_feed", articles), ("page_views", views), ("account_changes", changes)):
+        seen, days = set(), defaultdict(lambda: ([0] * 4, []))
+        for r in by_seq(rows):
+            counts, delays = days[r["arrived"].date()]
+            d = parse(r["value"])
+            flags = [True, not r["key"], r["value"] is not None and d is MISSING, (r["key"], r["value"]) in seen]
+            counts[:] = [c + f for c, f in zip(counts, flags)]
+            seen.add((r["key"], r["value"]))
+            if feed in ("click_feed", "article_feed"):
+                t = instant(text_of(get(d, "published")))
+                t = None if t is None else (t - datetime(1970, 1, 1)) // micro
+            else:
+                t = long_of(get(d, "timestamp"))
+                t = None if t is None else t * 1000
+            if t is not None:
+                delays.append((r["arrived"] - datetime(1970, 1, 1)) // micro - t)
+        for day, (counts, delays) in days.items():
+            delays.sort()
+            p99 = delays[-(-99 * len(delays) // 100) - 1] if delays else None
+            out.append((feed, day, *counts, len(delays), sum(x > 86_400_000_000 for x in delays), p99))
+    return out
+
+
+def checkout_reminders(views, changes, wait=timedelta(minutes=30)):
+    clock = min(max(r["arrived"] for r in rows) for rows in (views, changes))
+    opened, paid = ([(r["key"], r["arrived"], r["seq"]) for r, d in valid(rows) if r["key"] is not None and text_of(get(d, name)) == wanted]
+                    for rows, name, wanted in ((views, "page", "/checkout"), (changes, "state", "paying")))
+    return [(seq, key, at, at + wait) for key, at, seq in opened if at + wait < clock
+            and not any(k == key and s > seq and t <= at + wait for k, t, s in opened)
+            and not any(k == key and at <= t <= at + wait for k, t, _ in paid)]

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import Row
 
 from conftest import feed_rows
-from eventloom.plans import account_states, accounts, articles, clicks, reports, tallies, text, visits
+from eventloom.plans import (
+    account_states, accounts, articles, clicks, erasure, funnels, health, readers, reports, tallies, text, trends, visits)
 import model
 
 # job name -> (job runner, model function, feeds the model reads)
@@ -63,6 +64,13 @@ CASES = {
     "account_state_history": (account_states.run_account_state_history, model.account_state_history, ["account_changes"]),
     "visit_sessions": (visits.run_visit_sessions, model.visit_sessions, ["page_views"]),
     "provider_daily_report": (reports.run_provider_daily_report, model.provider_daily_report, ["click_feed"]),
+    "reader_retention": (readers.run_reader_retention, model.reader_retention, ["click_feed"]),
+    "provider_audience_overlap": (readers.run_provider_audience_overlap, model.provider_audience_overlap, ["click_feed"]),
+    "trending_title_words": (trends.run_trending_title_words, model.trending_title_words, ["article_feed"]),
+    "upgrade_funnel": (funnels.run_upgrade_funnel, model.upgrade_funnel, ["page_views", "account_changes"]),
+    "erase_deleted_accounts": (erasure.run_erase_deleted_accounts, model.erase_deleted_accounts, ["page_views", "account_changes"]),
+    "feed_health_report": (health.run_feed_health_report, model.feed_health_report,
+                           ["click_feed", "article_feed", "page_views", "account_changes"]),
     "page_views_per_page_per_hour": (accounts.run_page_views_per_page_per_hour, model.page_views_per_page_per_hour, ["page_views"]),
 }
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import model
 from conftest import feed_rows
-from eventloom.plans import accounts, logs, streams, text, view_lists
+from eventloom.plans import accounts, logs, reminders, streams, text, view_lists
 from eventloom.sources.feeds import read_feed, read_feed_stream
 from eventloom.sources.log import LOG_SCHEMA, as_text, bytes_to_long, long_to_bytes, read_log_stream
 from eventloom.streaming import keyed_table
@@ -111,6 +111,13 @@ def test_growing_lists_with_late_records(spark, odd_dir, monkeypatch):
         assert [tuple(p) for p in r["pages"]] == pages
 
 
+@pytest.mark.parametrize("view_parts,change_parts", [(4, 4), (3, 7)])
+def test_checkout_reminders_in_any_batches(spark, odd_dir, view_parts, change_parts):
+    folders = [split_feed(odd_dir, "page_views", view_parts)[0], split_feed(odd_dir, "account_changes", change_parts)[0]]
+    got = reminders.read_reminders(spark, resumed(spark, folders, reminders.start_reminders))
+    assert rows_of(got) == sorted(model.checkout_reminders(*(feed_rows(odd_dir, f) for f in ("page_views", "account_changes"))), key=repr) != []
+
+
 def test_folders_of_a_long_stream_stay_few(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(keyed_table, "FULL_EVERY", 2)
     views, changes = (split_feed(odd_dir, name, 12)[0] for name in ("page_views", "account_changes"))
