@@ -6,11 +6,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventloom.llm.tables import read_table, shuffle_width, stored
+from eventloom.llm.tables import read_table, stored
 
 BLOCK = 16  # words
 MOST_REPEATS = 3
 SEED = 17
+SHARD_WORDS = 65_536
+MOST_SHARDS = 4_096  # of one source; beyond that shards hold more words
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
@@ -56,51 +58,62 @@ def apportion(targets: np.ndarray, seats: int) -> np.ndarray:
     return held
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block: int = BLOCK, repeats: int = MOST_REPEATS, seed: int = SEED) -> DataFrame:
+def _quotas(words: np.ndarray, target: float, block: int, repeats: int) -> np.ndarray:
+    """Words that each shard of a source gives: whole blocks in proportion to its words, at most ``repeats`` times these."""
+    return np.minimum(apportion(words.astype(float), round(target / block)) * block, repeats * words)
+
+
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block: int = BLOCK, repeats: int = MOST_REPEATS, seed: int = SEED,
+                shard_words: int = SHARD_WORDS) -> DataFrame:
     """Choose how much of every document goes into a mix of sources.
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``; other columns are
     ignored.  A document's size is its number of words (runs of characters
     other than space, tab and line ends; null has none).  The sources, in order
     of their code points and null last, have the given weights in turn and
-    share as many words as all documents hold; see ``capped_targets``.  The
-    words are dealt in blocks: every source gets a whole number of blocks by
-    ``apportion`` and takes them from its documents in a seeded random order,
-    from the start again when all are used up.  So a source gives at most one
-    partial document, and its words differ from the target by less than a block
-    or two.
+    share as many words as all documents hold; see ``capped_targets``.
+
+    The words are dealt in blocks by ``apportion``: to the sources, and a
+    source's blocks to its shards, which hold about ``shard_words`` words each
+    and random documents.  A shard's blocks run through its documents in a
+    seeded random order, and it gives the first ones of its quota, from the
+    start again when all are used up.  So a shard gives at most one partial
+    document.  A source's words differ from the target by a block or two, and
+    by up to a block more for each shard whose quota meets its limit.
 
     Returns a row per input row: ``doc_id``, ``size``, ``source_size``,
     ``target`` (of its source), ``taken`` (words that the mix takes, repeats
     counted; at most ``repeats`` times the size) and ``copies`` (``taken`` in
-    whole documents, rounded).  The same input gives the same mix.
+    whole documents, rounded).  The same input gives the same mix; an empty
+    table gives no rows.
 
-    One number per source is brought to the driver.  A source's documents are
-    put in order within ranges of the random order, so a source may hold any
-    part of all rows.
+    One number per source and at most ``MOST_SHARDS`` for its shards are
+    brought to the driver.  A source may hold any part of all rows.
     """
     spark = docs.sparkSession
     words = F.trim(F.coalesce("text", F.lit("")), F.lit(WHITE_SPACE))
     size = F.when(words == F.lit(""), 0).otherwise(F.size(F.split(words, f"[{WHITE_SPACE}]+", -1))).cast("long")
-    rows = stored(docs.select("doc_id", "source", size.alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("place")), "sizes")
+    rows = stored(docs.select("doc_id", "source", size.alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("place")), "sizes")
 
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size")).orderBy(F.asc_nulls_last("source")).collect()
     sizes = np.array([r["source_size"] for r in sources], np.int64)
     targets = capped_targets(sizes, np.resize(weights, len(sizes)).astype(float), repeats)
     blocks = apportion(targets, round(targets.sum() / block))
-    shares = [(n, *r, float(t), min(int(b) * block, repeats * r["source_size"])) for n, (r, t, b) in enumerate(zip(sources, targets, blocks))]
-    shares = spark.createDataFrame(shares, "number int, name string, source_size long, target double, quota long")
-
-    bits = (4 * shuffle_width(spark)).bit_length()
-    rows = rows.join(shares, F.col("source").eqNullSafe(F.col("name"))).withColumn("range", F.shiftright("place", 64 - bits))
-    ranges = rows.groupBy("number", "range").agg(F.sum("size").alias("held"))
-    before = F.sum("held").over(Window.partitionBy("number").orderBy("range")) - F.col("held")
-    ranges = ranges.select("number", "range", before.alias("before"))
-    so_far = F.sum("size").over(Window.partitionBy("number", "range").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0))
-    start = F.col("before") + F.col("so_far") - F.col("size")
-    rounds = F.when(F.col("source_size") > 0, F.expr("quota div source_size")).otherwise(0)
-    last = F.greatest(F.lit(0), F.least(F.col("size"), F.col("quota") - rounds * F.col("source_size") - start))
-    dealt = rows.withColumn("so_far", so_far).join(ranges, ["number", "range"]).withColumn("taken", rounds * F.col("size") + last)
+    shards = np.clip(sizes // shard_words, 1, MOST_SHARDS)
+    known = [(n, *r, float(t), int(k)) for n, (r, t, k) in enumerate(zip(sources, targets, shards))]
+    known = spark.createDataFrame(known, "number int, name string, source_size long, target double, shards int")
+    rows = rows.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("name"))).withColumn("shard", F.pmod("place", "shards").cast("int"))
+
+    held = rows.groupBy("number", "shard").agg(F.sum("size").alias("held")).orderBy("number", "shard").toPandas()
+    quotas = [(int(n), int(shard), int(words), int(quota)) for n, own in held.groupby("number")
+              for shard, words, quota in zip(own["shard"], own["held"], _quotas(own["held"].to_numpy(), int(blocks[n]) * block, block, repeats))]
+    quotas = spark.createDataFrame(quotas, "number int, shard int, held long, quota long")
+
+    in_order = Window.partitionBy("number", "shard").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    start = F.col("so_far") - F.col("size")
+    rounds = F.when(F.col("held") > 0, F.expr("quota div held")).otherwise(0)
+    last = F.greatest(F.lit(0), F.least(F.col("size"), F.col("quota") - rounds * F.col("held") - start))
+    dealt = rows.withColumn("so_far", F.sum("size").over(in_order)).join(quotas, ["number", "shard"]).withColumn("taken", rounds * F.col("size") + last)
     copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
     return dealt.select("doc_id", "size", "source_size", "target", "taken", copies.alias("copies"))
 

@@ -97,6 +97,21 @@ def test_mix_meets_its_targets(spark):
     assert again.sort_values("doc_id").reset_index(drop=True).equals(found.sort_values("doc_id").reset_index(drop=True))
 
 
+def test_every_shard_gives_its_quota(spark):
+    """Sources of many shards still meet their targets, with few partial documents and whatever the order of rows."""
+    rows = [(i % 900 or None, "word " * (i * 37 % 90), "abbb"[i % 4]) for i in range(1800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mix_sources(docs, shard_words=4_000).toPandas()
+    by_target = found.groupby("target")
+    assert len(found) == 1800 and (found["taken"] <= 3 * found["size"]).all()
+    assert (by_target["taken"].sum() - by_target["target"].first()).abs().max() <= 32
+    partial = found[found["taken"] % found["size"].clip(lower=1) > 0]
+    assert 1 < len(partial) <= found["size"].sum() // 4_000
+    again = mix_sources(docs.repartition(5), shard_words=4_000).toPandas()
+    assert sorted(again.fillna(-1).itertuples(index=False)) == sorted(found.fillna(-1).itertuples(index=False))
+    assert mix_sources(docs.where("false")).collect() == []
+
+
 def test_hilbert_curve_takes_single_steps():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     path = cells[np.argsort(hilbert_index(cells, 3))]
