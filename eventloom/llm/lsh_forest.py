@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventloom.llm.components import components
@@ -192,11 +192,17 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     # Groups that share a region and are not joined yet.
     grouped = sets.join(components(near).withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     divided = stored(_divided(forest(grouped, "component")), "divided")
-    members = stored(_crowds(divided).select("region", "id", "component", "n_shingles", *_BITS, *_ODD), "members")
+    places = F.collect_list("place").over(Window.partitionBy("id"))  # one for each tree at most
+    members = _crowds(divided).withColumn("place", F.xxhash64("region")).withColumn("places", places)
+    members = stored(members.select("region", "place", "places", "id", "component", "n_shingles", *_BITS, *_ODD), "members")
     main = members.groupBy("region", "component").count().groupBy("region") \
         .agg(F.max_by("component", "count").alias("main"), F.count("*").alias("groups")).where("groups > 1")
     strays = members.join(main, "region").where("component <> main")
-    pairs = strays.alias("l").join(members.alias("r"), (F.col("l.region") == F.col("r.region")) & (F.col("l.component") != F.col("r.component")) & _may_link(percent))
+    # A pair counts in one of the regions that it shares, and there in one direction.
+    once = ((F.col("r.component") == F.col("l.main")) | (F.col("l.id") < F.col("r.id"))) \
+        & (F.array_min(F.array_intersect("l.places", "r.places")) == F.col("l.place"))
+    pairs = strays.alias("l").join(members.alias("r"), (F.col("l.region") == F.col("r.region")) & (F.col("l.component") != F.col("r.component"))
+                                   & _may_link(percent) & once)
     near = near.union(links(pairs.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"))))
 
     own = sets.select("digest", "id").join(components(near).withColumnRenamed("node", "id"), "id", "left") \
