@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventloom.session import setting
 from eventloom.workspace import new_job_dir, remove_own_folder
 
 
@@ -16,10 +17,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once below the checkpoint folder and return it read back.
 
     Later steps read the files instead of repeating the work, also after an
-    executor is lost.
+    executor is lost.  The shuffle files of the write are deleted at its end, so
+    that the steps of a long job do not pile them up.
     """
     path = new_job_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        df.write.parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     table.stored_at = path
     return table
