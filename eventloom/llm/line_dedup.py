@@ -49,6 +49,17 @@ def _signature(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
 
 
+def _sketch(words: Column) -> Column:
+    """A signature of 512 bits, as an array of eight numbers: it still tells long lines apart."""
+    part = lambda i: F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(7)) == i)
+    return F.array(*(_signature(part(i)) for i in range(8)))
+
+
+def _may_resemble(apart: Column, n: Column, m: Column, percent: int) -> Column:
+    """Whether sets of these sizes can be similar enough when at least ``apart`` words are in one of them only."""
+    return (100 + percent) * apart <= (100 - percent) * (n + m)
+
+
 def _needed(n: Column, m: Column, percent: int) -> Column:
     """Least intersection of two sets of these sizes that are similar enough."""
     return F.ceil(percent * (n + m) / (100 + percent))
@@ -60,6 +71,21 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select("doc", (F.col("row") + F.col("line")).alias("line"), "text")
 
 
+def _line_number(line: Column) -> Column:
+    """Number of the line within its text, without the room above it for the row's number."""
+    return line.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+
+
+def _word_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The words of the wanted lines (``doc`` and ``line``): ``place``, ``words``, their number ``n`` and their ``sketch``."""
+    number = _line_number(F.col("line"))
+    by_row = wanted.groupBy("doc", (F.col("line") - number).alias("row")).agg(F.collect_set(number).alias("numbers"))
+    rows = docs.where("text is not null").join(by_row, ["doc", "row"]).select("doc", "row", F.split("text", "\n", -1).alias("lines"), F.explode("numbers").alias("number"))
+    texts = rows.select(F.struct("doc", (F.col("row") + F.col("number")).alias("line")).alias("place"), F.get("lines", "number").alias("text"))
+    sets = texts.where("text is not null").select("place", _words(F.col("text")).alias("words")).dropDuplicates(["place"])
+    return sets.select("place", "words", F.size("words").alias("n"), _sketch(F.col("words")).alias("sketch"))
+
+
 def _repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
     """Lines that an earlier line resembles: ``doc`` and ``line``.  ``docs`` holds ``doc``, ``row`` (see ``_placed``) and ``text``.
 
@@ -68,7 +94,8 @@ def _repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
     word in common are compared with the earliest of them, then those still
     unmatched with all earlier ones, as far as their lengths, their signatures
     and the positions of the word leave room for enough common words.  The
-    remaining pairs are verified on the whole word sets.
+    remaining pairs are compared by longer signatures, and what is left is
+    verified on the whole word sets.
     """
     rarity = _rarity(docs)
     lines = _lines(docs).where(F.col("text").rlike(f"[^ {_SPACES}]"))
@@ -78,52 +105,55 @@ def _repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
     places = stored(numbered.select("doc", "line", F.xxhash64("words").alias("id"), n.alias("n"), _signature(F.col("words")).alias("bits"), prefix.alias("prefix")), "lines")
 
     place = F.struct("doc", "line")
-    firsts = places.groupBy("id").agg(F.min(F.struct("doc", "line", "n", "bits", "prefix")).alias("x")).select("x.*")
+    several = places.groupBy("id").agg(F.min(place).alias("kept"), F.count("*").alias("times")).where("times > 1")
+    copies = stored(places.select("id", "doc", "line").join(several, "id").where(place != F.col("kept")).select("doc", "line"), "copies")
+    firsts = stored(places.groupBy("id").agg(F.min(F.struct("doc", "line", "n", "bits", "prefix")).alias("x")).select("x.*"), "firsts")
+    forget(places)
+
     entries = firsts.select("doc", "line", "bits", F.posexplode("prefix").alias("at", "word"), "n")
     # Flat numbers are moved and sorted here, as every line has many entries.
     entries = entries.select("word", "doc", "line", "bits", F.shiftleft(F.col("n").cast("long"), 32).bitwiseOR(F.col("at")).alias("room"))
     by_word = Window.partitionBy("word")
     met = entries.withColumns({"first": F.min(F.struct("doc", "line", "bits", "room")).over(by_word), "lines": F.count("*").over(by_word)})
     met = stored(met.where("lines > 1").withColumn("lines", F.col("lines") > 2).withColumnRenamed("lines", "more"), "entries")
-
-    several = places.groupBy("id").agg(F.min(place).alias("kept"), F.count("*").alias("times")).where("times > 1")
-    copies = stored(places.select("id", "doc", "line").join(several, "id").where(place != F.col("kept")).select("doc", "line"), "copies")
-    forget(places)
+    forget(firsts)
 
     def room(a: Column, b: Column) -> Column:
         """Whether two sets may be similar, by their lengths, their signatures and the place of the first word they share."""
         (n, at), (m, other) = ((F.shiftright(x["room"], 32), x["room"].bitwiseAND(F.lit((1 << 32) - 1))) for x in (a, b))
         fits = 100 * F.least(n, m) >= percent * F.greatest(n, m)
         apart = F.bit_count(a["bits"].bitwiseXOR(b["bits"]))
-        return fits & ((100 + percent) * apart <= (100 - percent) * (n + m)) & (F.least(n - at, m - other) >= _needed(n, m, percent))
+        return fits & _may_resemble(apart, n, m, percent) & (F.least(n - at, m - other) >= _needed(n, m, percent))
 
     def similar(pairs: DataFrame) -> DataFrame:
-        """Of pairs of an earlier place ``a`` and a later one ``b``, the later places whose lines are similar indeed."""
-        pairs = stored(pairs.distinct(), "pairs")
-        wanted = pairs.select("a.*").union(pairs.select("b.*")).distinct()
-        texts = _lines(docs.join(wanted.select("doc").distinct(), "doc", "left_semi"))
-        sets = stored(texts.join(wanted, ["doc", "line"], "left_semi").select(place.alias("place"), _words(F.col("text")).alias("words"))
-                      .dropDuplicates(["place"]), "sets")
-        a = sets.select(F.col("place").alias("a"), F.col("words").alias("x"))
-        b = sets.select(F.col("place").alias("b"), F.col("words").alias("y"))
+        """Of stored pairs of an earlier place ``a`` and a later one ``b``, the later places whose lines are similar indeed."""
+        sets = stored(_word_sets(docs, pairs.select("a.*").union(pairs.select("b.*")).distinct()), "sets")
+
+        def with_both(pairs: DataFrame, column: str) -> DataFrame:
+            a = sets.select(F.col("place").alias("a"), F.col(column).alias("x"), F.col("n").alias("n"))
+            b = sets.select(F.col("place").alias("b"), F.col(column).alias("y"), F.col("n").alias("m"))
+            return pairs.join(a, "a").join(b, "b")
+
+        apart = sum(F.bit_count(F.get("x", F.lit(i)).bitwiseXOR(F.get("y", F.lit(i)))) for i in range(8))
+        near = stored(with_both(pairs, "sketch").where(_may_resemble(apart, F.col("n"), F.col("m"), percent)).select("a", "b"), "near")
         common = F.size(F.array_intersect("x", "y"))
-        alike = pairs.join(a, "a").join(b, "b").where(100 * common >= percent * (F.size("x") + F.size("y") - common))
+        alike = with_both(near, "words").where(100 * common >= percent * (F.col("n") + F.col("m") - common))
         found = stored(alike.select("b.*").distinct(), "removed")
-        forget(pairs, sets)
+        forget(pairs, sets, near)
         return found
 
     own, first = F.struct("doc", "line", "bits", "room"), F.col("first")
     place_of = lambda x: F.struct(x["doc"].alias("doc"), x["line"].alias("line"))
     later = place_of(first) != place
-    removed = similar(met.where(later & room(own, first)).select(place_of(first).alias("a"), place.alias("b")))
+    removed = similar(stored(met.where(later & room(own, first)).select(place_of(first).alias("a"), place.alias("b")).distinct(), "pairs"))
     # Lines of a word that only two have, and the earliest line of every word, have been compared with all others.
     rest = met.where(F.col("more") & later).select("word", "doc", "line", "bits", "room")
     l, r = rest.alias("l"), rest.join(removed, ["doc", "line"], "left_anti").alias("r")
     x, y = ({c: F.col(f"{side}.{c}") for c in ("doc", "line", "bits", "room")} for side in "lr")
     earlier = (F.col("l.word") == F.col("r.word")) & (place_of(x) < place_of(y))
-    removed = removed.union(similar(l.join(r, earlier & room(x, y)).select(place_of(x).alias("a"), place_of(y).alias("b"))))
+    pairs = stored(l.join(r, earlier & room(x, y)).select(place_of(x).alias("a"), place_of(y).alias("b")).distinct(), "pairs")
     forget(met)
-    return copies.union(removed).distinct()
+    return copies.union(removed).union(similar(pairs)).distinct()
 
 
 def _placed(docs: DataFrame, row: str | None) -> tuple[Column, Column]:
@@ -154,7 +184,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT, row: str | No
     doc, number = _placed(docs, row)
     placed = docs.drop("n_removed").withColumns({"_doc_number": doc, "_row_number": number})
     gone = _repeated_lines(placed.select(F.col("_doc_number").alias("doc"), F.col("_row_number").alias("row"), "text"), percent)
-    line = F.col("line").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+    line = _line_number(F.col("line"))
     gone = gone.groupBy(F.col("doc").alias("_doc_number"), (F.col("line") - line).alias("_row_number")).agg(F.collect_set(line).alias("_gone"))
     joined = placed.join(gone, ["_doc_number", "_row_number"], "left")
     kept = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_gone", i))

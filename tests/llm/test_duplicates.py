@@ -122,3 +122,16 @@ def test_repeated_lines_equal_comparison_of_all_pairs(spark):
     left = {r["doc_id"]: r["text"] for r in cleaned.collect()}
     assert left == {i: t if t is None else "\n".join(x for k, x in enumerate(t.split("\n")) if (i, k) not in expected) for i, t in rows}
     assert remove_repeated_lines(frame(spark, [])).collect() == []
+
+
+def test_repeated_long_lines_equal_comparison_of_all_pairs(spark):
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(900)]
+    rows = []
+    for n in (150, 300, 700):
+        line = rng.sample(words, n)
+        for share in (0, 5, 10, 12, 20):  # hundredths of the words that a made-up copy has changed
+            changed = n * share // 100
+            rows.append((len(rows), " ".join(line[changed:] + [f"x{len(rows)}-{i}" for i in range(changed)])))
+        rows += [(len(rows) + i, " ".join(rng.sample(words, n))) for i in range(3)]
+    assert {tuple(r) for r in repeated_lines(frame(spark, rows)).collect()} == plain_repeated_lines(rows)
