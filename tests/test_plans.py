@@ -5,6 +5,10 @@ import io
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from eventloom.operators.buckets import SeqBuckets
+from eventloom.operators.lookup import lookup_as_of
 from eventloom.plans import accounts, articles, clicks, tallies, text
 
 BATCH_RUNNERS = [
@@ -54,3 +58,11 @@ def test_interval_join_is_keyed_on_user_and_time_bucket(spark, odd_dir):
 def test_payloads_are_parsed_where_they_are_read(spark, odd_dir):
     for run in (clicks.run_urls_visited, clicks.run_ad_summaries, articles.run_route_by_site):
         assert "Exchange" not in physical(run(spark, odd_dir))
+
+
+def test_lookup_collects_no_states_for_a_broadcast(spark):
+    views = spark.createDataFrame([(1, "a"), (3, "a"), (7, "a"), (8, "b")], "seq long, key string")
+    states = spark.createDataFrame([(2, "a", "new", False)], "seq long, key string, state string, deleted boolean")
+    found = lookup_as_of(views, states, ["state"], F.col("deleted"), buckets=SeqBuckets(1, (5,)))
+    assert {tuple(r) for r in found.collect()} == {(3, "a", "new"), (7, "a", "new")}
+    assert "Broadcast" not in physical(found)
