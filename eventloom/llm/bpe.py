@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from eventloom.llm.tables import read_table
+from eventloom.llm.tables import bound_batches, read_table
 
 VOCABULARY = "word_bpe_49k.json"
 _CACHE_BYTES = 16 << 20  # of each cache
@@ -231,6 +231,7 @@ def tokenize(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     TOKENIZER_DIR names; the driver reads it and sends it to the tasks.
     """
     docs = docs.drop("token_ids", "n_tokens")
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(_definition(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm.tables import read_table
+from eventloom.llm.tables import bound_batches, read_table
 
 ORDER = 4
 ROWS_PER_LANGUAGE = 2_000  # expected size of the training sample
@@ -19,7 +19,7 @@ DISCOUNT = 0.75
 SPREAD = 8.0  # how many standard deviations from its language's usual entropy a text may lie
 UNKNOWN = "und"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_AT_ONCE = 500_000
+_AT_ONCE = 50_000  # characters; the arrays of a portion take some hundred bytes for each
 _letters: np.ndarray | None = None
 
 
@@ -228,6 +228,7 @@ def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> La
     counts; it calibrates which cross-entropy is usual for each language.
     Without any labelled text the model knows no language and predicts ``und``.
     """
+    bound_batches(labelled.sparkSession)
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
@@ -275,6 +276,7 @@ def identify(docs: DataFrame, model: LanguageModels) -> DataFrame:
     added = "lang_pred string, score double, entropy double, accepted boolean"
     names = [x.split()[0] for x in added.split(", ")]
     docs = docs.drop(*names)
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf(added)

@@ -34,6 +34,17 @@ def forget(*tables: DataFrame) -> None:
         remove_own_folder(table.sparkSession, table.stored_at)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Python functions get their rows in batches of few bytes, unless the session has a limit of its own.
+
+    By default a batch is limited by its number of rows, so that its memory, on
+    both sides, grows with the length of the texts.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, "4m")
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Number of partitions that shuffles of this session use."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

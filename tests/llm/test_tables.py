@@ -1,9 +1,12 @@
 """Intermediate tables leave nothing behind but their own files."""
 
 import time
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from eventloom.llm.language_id import identify, train
 from eventloom.llm.tables import stored
 
 
@@ -20,3 +23,18 @@ def test_storing_a_table_deletes_its_shuffle_files(spark):
         time.sleep(0.2)
     assert not shuffle_files(spark) - before
     assert table.count() == 7
+
+
+def test_language_identification_takes_long_texts_in_small_batches(spark):
+    texts = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("some words "), 50_000).alias("text"), F.lit("en").alias("lang"))
+    model = train(texts.limit(10).withColumn("text", F.concat(F.substring("text", 1, 500), F.uuid())))
+    identify(texts, model)
+    sizes = texts.select("text").mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in batches), "n long")
+    assert max(r["n"] for r in sizes.collect()) < 6_000_000
+
+    text = "some words " * 100_000
+    tracemalloc.start()
+    model.entropies([text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20_000_000
