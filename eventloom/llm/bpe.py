@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 from eventloom.llm.tables import bound_batches, read_table
 
 VOCABULARY = "word_bpe_49k.json"
-_CACHE_BYTES = 16 << 20  # of each cache
+_CACHE_BYTES = 32 << 20  # of each cache
 _LONGEST_CACHED = 200  # characters
 _SLICE_BYTES = 1 << 20  # of text encoded at once
 _OPENING = 5  # letters
@@ -158,28 +158,29 @@ class WordTokenizer:
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         self.automaton = TokenAutomaton(model["vocab"], merges, model["end_of_word_suffix"])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.labels = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
+        labels = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
+        self.labels = pa.array([" " + labels.get(i, "") for i in range(max(labels) + 1)], pa.large_string())
         self._special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")["pattern"]["Regex"]
         for name, members in ((r"\s", _SPACE), (r"\p{L}", rf"[\p{{L}}--[{_NEWER}]]"), (r"\p{N}", rf"[\p{{N}}--[{_NEWER}]]")):
             split = split.replace(name, members)
         self._words = regex.compile("(?V1)" + split)
         self._letters = _byte_letters()
-        self._known = _Cache()  # of passages
-        self._encoded = _Cache()  # of words
+        self._known = _Cache()  # of words and of passages, as most passages are single words
 
     def _passage(self, text: str) -> bytes:
         """Ids of a normalised text between white space."""
-        out = []
+        out, known = [], self._known
         for word in self._words.findall(text):
-            ids = self._encoded.get(word)
+            ids = known.get(word)
             if ids is None:
                 letters = word if word.isalnum() and word.isascii() else "".join([self._letters[b] for b in word.encode("utf-8", "replace")])
                 ids = np.array(self.automaton.encode(letters), "<u4").tobytes()
-                self._encoded.keep(word, ids)
+                known.keep(word, ids)
             out.append(ids)
         ids = b"".join(out)
-        self._known.keep(text, ids)
+        if text not in known:
+            known.keep(text, ids)
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -201,7 +202,8 @@ class WordTokenizer:
 
     def decode(self, ids: np.ndarray) -> str:
         """The labels of the arcs, parted by spaces, as libraries read vocabularies that name no decoder."""
-        return " ".join(map(self.labels.__getitem__, ids.tolist()))
+        # The labels that are taken stand one after the other in memory, each behind a space.
+        return str(self.labels.take(pa.array(ids)).buffers()[2], "utf-8")[1:] if len(ids) else ""
 
 
 _tokenizers: dict[str, WordTokenizer] = {}

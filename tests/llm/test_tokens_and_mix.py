@@ -190,3 +190,13 @@ def test_stages_of_empty_and_unlabelled_tables(spark):
     for name, stage in corpus_pipeline.STAGES:
         assert corpus_pipeline.stored(stage(spark, docs.where("false"), ""), name).count() == 0
         assert corpus_pipeline.stored(stage(spark, docs, ""), name).count() == 1
+
+
+def test_many_different_words_are_encoded_once(monkeypatch):
+    with open(PATH, encoding="utf-8") as f:
+        own = WordTokenizer(f.read())
+    letters = "aeinorsthl"
+    text = " ".join("".join(letters[int(d)] for d in str(i)) for i in range(120_000))
+    first = own.encode(text).tolist()
+    monkeypatch.setattr(own.automaton, "encode", lambda word: pytest.fail(f"{word} is encoded again"))
+    assert own.encode(text).tolist() == first
