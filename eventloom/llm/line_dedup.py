@@ -11,6 +11,7 @@ from eventloom.llm.tables import forget, read_table, stored
 
 PERCENT = 80
 COUNTERS = 1 << 16  # of the table of word frequencies; its size is fixed
+_LONG = 64  # words; one signature of 64 bits tells little about longer lines
 _SPACES = "\t\x0b\f\r"  # besides the plain space
 
 
@@ -22,25 +23,35 @@ def _split(text: Column, spaces: str = _SPACES) -> Column:
 
 
 def _words(line: Column) -> Column:
-    """Hashes of the different words of a line."""
-    hashed = F.transform(_split(line), lambda w: F.when(w != F.lit(""), F.xxhash64(w)))
-    return F.array_compact(F.array_distinct(hashed))
+    """The different words of a line as numbers: 58 bits of a hash, then what 63 bytes exceed the word by."""
+    number = lambda w: F.xxhash64(w).bitwiseOR(F.lit(63)) - F.least(F.octet_length(w), F.lit(63))
+    return F.array_compact(F.array_distinct(F.transform(_split(line), lambda w: F.when(w != F.lit(""), number(w)))))
+
+
+def _counter(word: Column) -> Column:
+    """The counter of a word's hash or number."""
+    return F.shiftright(word, 6).bitwiseAND(F.lit(COUNTERS - 1)).cast("int")
 
 
 def _rarity(docs: DataFrame) -> bytes:
-    """Order of magnitude of each word counter over all documents."""
+    """Order of magnitude of each word counter over all documents.
+
+    Rare words share their counters with many others in a large corpus.  The
+    lower three quarters of the counters therefore have the same level.
+    """
     word = F.explode(_split(F.col("text"), _SPACES + "\n")).alias("word")
-    counts = docs.select(word).groupBy(F.pmod(F.xxhash64("word"), F.lit(COUNTERS)).alias("counter")).count().collect()
+    counts = docs.select(word).groupBy(_counter(F.xxhash64("word")).alias("counter")).count().collect()
     level = np.zeros(COUNTERS, np.uint8)
     for counter, n in counts:
         level[counter] = int(4 * np.log2(n))
-    return level.tobytes()
+    return np.maximum(level, np.uint8(np.percentile(level, 75))).tobytes()
 
 
 def _ordered(words: Column, rarity: bytes) -> Column:
-    """The hashes ordered by rarity: the level of their counter stands before 55 bits of the hash."""
+    """The words ordered by rarity: the level of their counter, then the longer ones, as these are rarer, then 49 bits of the hash."""
     table = F.from_json(F.lit(str(list(rarity))), "array<bigint>")
-    return F.sort_array(F.transform(words, lambda w: F.shiftleft(F.get(table, F.pmod(w, F.lit(COUNTERS)).cast("int")), 55).bitwiseOR(F.shiftrightunsigned(w, 9))))
+    rank = lambda w: F.shiftleft(F.get(table, _counter(w)), 6).bitwiseOR(w.bitwiseAND(F.lit(63)))
+    return F.sort_array(F.transform(words, lambda w: F.shiftleft(rank(w), 49).bitwiseOR(F.shiftrightunsigned(w, 15))))
 
 
 def _signature(words: Column) -> Column:
@@ -49,10 +60,15 @@ def _signature(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
 
 
-def _sketch(words: Column) -> Column:
-    """A signature of 512 bits, as an array of eight numbers: it still tells long lines apart."""
-    part = lambda i: F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(7)) == i)
-    return F.array(*(_signature(part(i)) for i in range(8)))
+def _sketch(words: Column, size: int = 8) -> Column:
+    """A signature of ``size`` (a power of two) times 64 bits, as an array of numbers: it still tells long lines apart."""
+    part = lambda i: F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(size - 1)) == i)
+    return F.array(*(_signature(F.transform(part(i), lambda w: F.shiftright(w, 9))) for i in range(size)))
+
+
+def _apart(x: Column, y: Column, size: int = 8) -> Column:
+    """Number of words, at least, that only one of two lines with these sketches has."""
+    return sum(F.bit_count(F.get(x, F.lit(i)).bitwiseXOR(F.get(y, F.lit(i)))) for i in range(size))
 
 
 def _may_resemble(apart: Column, n: Column, m: Column, percent: int) -> Column:
@@ -102,28 +118,28 @@ def _repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
     numbered = lines.select("doc", "line", _ordered(_words(F.col("text")), rarity).alias("words"))
     n = F.size("words")
     prefix = F.slice("words", F.lit(1), n - F.ceil(percent * n / 100).cast("int") + 1)
-    places = stored(numbered.select("doc", "line", F.xxhash64("words").alias("id"), n.alias("n"), _signature(F.col("words")).alias("bits"), prefix.alias("prefix")), "lines")
+    places = stored(numbered.select("doc", "line", F.xxhash64("words").alias("id"), n.alias("n"), _signature(F.col("words")).alias("bits"),
+                                    F.when(n > _LONG, _sketch(F.col("words"), 4)).alias("sketch"), prefix.alias("prefix")), "lines")
 
     place = F.struct("doc", "line")
     several = places.groupBy("id").agg(F.min(place).alias("kept"), F.count("*").alias("times")).where("times > 1")
     copies = stored(places.select("id", "doc", "line").join(several, "id").where(place != F.col("kept")).select("doc", "line"), "copies")
-    firsts = stored(places.groupBy("id").agg(F.min(F.struct("doc", "line", "n", "bits", "prefix")).alias("x")).select("x.*"), "firsts")
+    firsts = stored(places.groupBy("id").agg(F.min(F.struct("doc", "line", "n", "bits", "sketch", "prefix")).alias("x")).select("x.*"), "firsts")
     forget(places)
 
-    entries = firsts.select("doc", "line", "bits", F.posexplode("prefix").alias("at", "word"), "n")
+    entries = firsts.select("doc", "line", "bits", "sketch", F.posexplode("prefix").alias("at", "word"), "n")
     # Flat numbers are moved and sorted here, as every line has many entries.
-    entries = entries.select("word", "doc", "line", "bits", F.shiftleft(F.col("n").cast("long"), 32).bitwiseOR(F.col("at")).alias("room"))
+    entries = entries.select("word", "doc", "line", "bits", "sketch", F.shiftleft(F.col("n").cast("long"), 32).bitwiseOR(F.col("at")).alias("room"))
     by_word = Window.partitionBy("word")
-    met = entries.withColumns({"first": F.min(F.struct("doc", "line", "bits", "room")).over(by_word), "lines": F.count("*").over(by_word)})
-    met = stored(met.where("lines > 1").withColumn("lines", F.col("lines") > 2).withColumnRenamed("lines", "more"), "entries")
-    forget(firsts)
+    met = entries.withColumns({"first": F.min(F.struct("doc", "line", "bits", "room", "sketch")).over(by_word), "lines": F.count("*").over(by_word)})
 
     def room(a: Column, b: Column) -> Column:
         """Whether two sets may be similar, by their lengths, their signatures and the place of the first word they share."""
         (n, at), (m, other) = ((F.shiftright(x["room"], 32), x["room"].bitwiseAND(F.lit((1 << 32) - 1))) for x in (a, b))
         fits = 100 * F.least(n, m) >= percent * F.greatest(n, m)
         apart = F.bit_count(a["bits"].bitwiseXOR(b["bits"]))
-        return fits & _may_resemble(apart, n, m, percent) & (F.least(n - at, m - other) >= _needed(n, m, percent))
+        long = F.coalesce(_may_resemble(_apart(a["sketch"], b["sketch"], 4), n, m, percent), F.lit(True))
+        return fits & _may_resemble(apart, n, m, percent) & (F.least(n - at, m - other) >= _needed(n, m, percent)) & long
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Of stored pairs of an earlier place ``a`` and a later one ``b``, the later places whose lines are similar indeed."""
@@ -134,22 +150,23 @@ def _repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
             b = sets.select(F.col("place").alias("b"), F.col(column).alias("y"), F.col("n").alias("m"))
             return pairs.join(a, "a").join(b, "b")
 
-        apart = sum(F.bit_count(F.get("x", F.lit(i)).bitwiseXOR(F.get("y", F.lit(i)))) for i in range(8))
-        near = stored(with_both(pairs, "sketch").where(_may_resemble(apart, F.col("n"), F.col("m"), percent)).select("a", "b"), "near")
+        near = stored(with_both(pairs, "sketch").where(_may_resemble(_apart(F.col("x"), F.col("y")), F.col("n"), F.col("m"), percent)).select("a", "b"), "near")
         common = F.size(F.array_intersect("x", "y"))
         alike = with_both(near, "words").where(100 * common >= percent * (F.col("n") + F.col("m") - common))
         found = stored(alike.select("b.*").distinct(), "removed")
         forget(pairs, sets, near)
         return found
 
-    own, first = F.struct("doc", "line", "bits", "room"), F.col("first")
+    own, first = F.struct("doc", "line", "bits", "room", "sketch"), F.col("first")
     place_of = lambda x: F.struct(x["doc"].alias("doc"), x["line"].alias("line"))
-    later = place_of(first) != place
-    removed = similar(stored(met.where(later & room(own, first)).select(place_of(first).alias("a"), place.alias("b")).distinct(), "pairs"))
-    # Lines of a word that only two have, and the earliest line of every word, have been compared with all others.
-    rest = met.where(F.col("more") & later).select("word", "doc", "line", "bits", "room")
+    # Lines of a word that only two have, and the earliest line of every word, need no further comparison.
+    met = met.where((F.col("lines") > 1) & (place_of(first) != place)).withColumns({"first": F.when(room(own, first), place_of(first)), "more": F.col("lines") > 2})
+    met = stored(met.where("more or first is not null").drop("lines"), "entries")
+    forget(firsts)
+    removed = similar(stored(met.where("first is not null").select(first.alias("a"), place.alias("b")).distinct(), "pairs"))
+    rest = met.where("more").select("word", "doc", "line", "bits", "room", "sketch")
     l, r = rest.alias("l"), rest.join(removed, ["doc", "line"], "left_anti").alias("r")
-    x, y = ({c: F.col(f"{side}.{c}") for c in ("doc", "line", "bits", "room")} for side in "lr")
+    x, y = ({c: F.col(f"{side}.{c}") for c in ("doc", "line", "bits", "room", "sketch")} for side in "lr")
     earlier = (F.col("l.word") == F.col("r.word")) & (place_of(x) < place_of(y))
     pairs = stored(l.join(r, earlier & room(x, y)).select(place_of(x).alias("a"), place_of(y).alias("b")).distinct(), "pairs")
     forget(met)

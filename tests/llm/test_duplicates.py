@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from eventloom.llm import line_dedup
 from eventloom.llm.components import components
 from eventloom.llm.exact_dedup import build_filter, deduplicate
 from eventloom.llm.line_dedup import remove_repeated_lines, repeated_lines
@@ -135,3 +136,20 @@ def test_repeated_long_lines_equal_comparison_of_all_pairs(spark):
             rows.append((len(rows), " ".join(line[changed:] + [f"x{len(rows)}-{i}" for i in range(changed)])))
         rows += [(len(rows) + i, " ".join(rng.sample(words, n))) for i in range(3)]
     assert {tuple(r) for r in repeated_lines(frame(spark, rows)).collect()} == plain_repeated_lines(rows)
+
+
+def test_different_long_lines_are_told_apart_when_they_meet(spark, monkeypatch):
+    rng = random.Random(2)
+    words = [f"w{i}" for i in range(600)]
+    rows = [(i, " ".join(rng.sample(words, 150))) for i in range(60)]
+    compared, store = [], line_dedup.stored
+
+    def counting(df, name):
+        table = store(df, name)
+        if name == "pairs":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(line_dedup, "stored", counting)
+    assert repeated_lines(frame(spark, rows)).collect() == []
+    assert sum(compared) < len(rows)
