@@ -22,7 +22,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_job_dir(df.sparkSession, name)
     with setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        df.write.parquet(path)
+        df.write.parquet(path, compression="zstd")
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     table.stored_at = path
     return table
