@@ -2,56 +2,48 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from eventloom.llm.tables import forget, read_table, stored
+from eventloom.llm.tables import forget, read_table, sifted, stored
 
 PERCENT = 80
-COUNTERS = 1 << 16  # of the table of word frequencies; its size is fixed
 _LONG = 64  # words; one signature of 64 bits tells little about longer lines
 _SPACES = "\t\x0b\f\r"  # besides the plain space
 
 
-def _split(text: Column, spaces: str = _SPACES) -> Column:
+def _split(text: Column) -> Column:
     """The words of a text, with empty ones where spaces meet; a plain space needs no regular expression."""
-    for space in spaces:
+    for space in _SPACES:
         text = F.replace(text, F.lit(space), F.lit(" "))
     return F.split(text, " ", -1)
 
 
 def _words(line: Column) -> Column:
-    """The different words of a line as numbers: 58 bits of a hash, then what 63 bytes exceed the word by."""
-    number = lambda w: F.xxhash64(w).bitwiseOR(F.lit(63)) - F.least(F.octet_length(w), F.lit(63))
-    return F.array_compact(F.array_distinct(F.transform(_split(line), lambda w: F.when(w != F.lit(""), number(w)))))
+    """The different words of a line as sorted numbers: what 63 bytes exceed the word by, then 57 bits of a hash.
 
-
-def _counter(word: Column) -> Column:
-    """The counter of a word's hash or number."""
-    return F.shiftright(word, 6).bitwiseAND(F.lit(COUNTERS - 1)).cast("int")
+    Long words come first, as they are rarer.
+    """
+    number = lambda w: F.shiftleft(F.lit(63) - F.least(F.octet_length(w), F.lit(63)).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(w), 7))
+    return F.sort_array(F.array_distinct(F.transform(F.array_remove(_split(line), ""), number)))
 
 
-def _rarity(docs: DataFrame) -> bytes:
-    """Order of magnitude of each word counter over all documents.
+def _keys(words: Column, percent: int) -> Column:
+    """Keys of a line's sorted words, of which two similar lines have at least one in common.
 
-    Rare words share their counters with many others in a large corpus.  The
-    lower three quarters of the counters therefore have the same level.
+    A key stands for two neighbouring words.  Of a line's neighbours, a word
+    that the other line lacks parts two, and one that only the other line has
+    parts one.  That makes at most twice the share of words by which the lines
+    may differ, so one more from the start are enough.  Where so many may not
+    be left, the first words themselves are the keys.
     """
-    word = F.explode(_split(F.col("text"), _SPACES + "\n")).alias("word")
-    counts = docs.select(word).groupBy(_counter(F.xxhash64("word")).alias("counter")).count().collect()
-    level = np.zeros(COUNTERS, np.uint8)
-    for counter, n in counts:
-        level[counter] = int(4 * np.log2(n))
-    return np.maximum(level, np.uint8(np.percentile(level, 75))).tobytes()
-
-
-def _ordered(words: Column, rarity: bytes) -> Column:
-    """The words ordered by rarity: the level of their counter, then the longer ones, as these are rarer, then 49 bits of the hash."""
-    table = F.from_json(F.lit(str(list(rarity))), "array<bigint>")
-    rank = lambda w: F.shiftleft(F.get(table, _counter(w)), 6).bitwiseOR(w.bitwiseAND(F.lit(63)))
-    return F.sort_array(F.transform(words, lambda w: F.shiftleft(rank(w), 49).bitwiseOR(F.shiftrightunsigned(w, 15))))
+    n = F.size(words)
+    if percent <= 75:
+        return F.slice(words, F.lit(1), F.floor((100 - percent) * n / 100).cast("int") + 1)
+    count = F.floor(2 * (100 - percent) * n / 100).cast("int") + 1
+    left, right = F.slice(words, F.lit(1), F.least(count, n - 1)), F.slice(words, F.lit(2), count)
+    return F.zip_with(left, right, lambda x, y: F.shiftrightunsigned(F.xxhash64(x, y), 16))
 
 
 def _signature(words: Column) -> Column:
@@ -60,13 +52,13 @@ def _signature(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
 
 
-def _sketch(words: Column, size: int = 8) -> Column:
+def _sketch(words: Column, size: int = 4) -> Column:
     """A signature of ``size`` (a power of two) times 64 bits, as an array of numbers: it still tells long lines apart."""
     part = lambda i: F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(size - 1)) == i)
     return F.array(*(_signature(F.transform(part(i), lambda w: F.shiftright(w, 9))) for i in range(size)))
 
 
-def _apart(x: Column, y: Column, size: int = 8) -> Column:
+def _apart(x: Column, y: Column, size: int = 4) -> Column:
     """Number of words, at least, that only one of two lines with these sketches has."""
     return sum(F.bit_count(F.get(x, F.lit(i)).bitwiseXOR(F.get(y, F.lit(i)))) for i in range(size))
 
@@ -76,11 +68,6 @@ def _may_resemble(apart: Column, n: Column, m: Column, percent: int) -> Column:
     return (100 + percent) * apart <= (100 - percent) * (n + m)
 
 
-def _needed(n: Column, m: Column, percent: int) -> Column:
-    """Least intersection of two sets of these sizes that are similar enough."""
-    return F.ceil(percent * (n + m) / (100 + percent))
-
-
 def _lines(docs: DataFrame) -> DataFrame:
     """The lines of texts that are not null: ``doc``, ``line`` and ``text``."""
     lines = docs.where("text is not null").select("doc", "row", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
@@ -93,81 +80,68 @@ def _line_number(line: Column) -> Column:
 
 
 def _word_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The words of the wanted lines (``doc`` and ``line``): ``place``, ``words``, their number ``n`` and their ``sketch``."""
-    number = _line_number(F.col("line"))
-    by_row = wanted.groupBy("doc", (F.col("line") - number).alias("row")).agg(F.collect_set(number).alias("numbers"))
-    rows = docs.where("text is not null").join(by_row, ["doc", "row"]).select("doc", "row", F.split("text", "\n", -1).alias("lines"), F.explode("numbers").alias("number"))
-    texts = rows.select(F.struct("doc", (F.col("row") + F.col("number")).alias("line")).alias("place"), F.get("lines", "number").alias("text"))
-    sets = texts.where("text is not null").select("place", _words(F.col("text")).alias("words")).dropDuplicates(["place"])
-    return sets.select("place", "words", F.size("words").alias("n"), _sketch(F.col("words")).alias("sketch"))
+    """The words of the wanted lines (``doc`` and ``line``): ``place``, ``words`` and their number ``n``."""
+    texts = sifted(_lines(docs), wanted, "doc", "line").join(wanted, ["doc", "line"], "left_semi").dropDuplicates(["doc", "line"])
+    return texts.select(F.struct("doc", "line").alias("place"), _words(F.col("text")).alias("words")).withColumn("n", F.size("words"))
 
 
 def _repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
     """Lines that an earlier line resembles: ``doc`` and ``line``.  ``docs`` holds ``doc``, ``row`` (see ``_placed``) and ``text``.
 
-    An exact set-similarity join: the words of each line are ordered by rarity,
-    and two similar lines share one of their first words.  Lines with a first
-    word in common are compared with the earliest of them, then those still
-    unmatched with all earlier ones, as far as their lengths, their signatures
-    and the positions of the word leave room for enough common words.  The
-    remaining pairs are compared by longer signatures, and what is left is
-    verified on the whole word sets.
+    An exact set-similarity join: two similar lines share one of their keys
+    (see ``_keys``), and most keys belong to one line only.  Lines with a key in
+    common are compared with the earliest of them, then those still unmatched
+    with all earlier ones, as far as their lengths and signatures leave room for
+    enough common words.  What is left is verified on the whole word sets.
     """
-    rarity = _rarity(docs)
-    lines = _lines(docs).where(F.col("text").rlike(f"[^ {_SPACES}]"))
-    numbered = lines.select("doc", "line", _ordered(_words(F.col("text")), rarity).alias("words"))
+    lines = _lines(docs).where(F.col("text").rlike(f"[^ {_SPACES}]")).select("doc", "line", _words(F.col("text")).alias("words"))
     n = F.size("words")
-    prefix = F.slice("words", F.lit(1), n - F.ceil(percent * n / 100).cast("int") + 1)
-    places = stored(numbered.select("doc", "line", F.xxhash64("words").alias("id"), n.alias("n"), _signature(F.col("words")).alias("bits"),
-                                    F.when(n > _LONG, _sketch(F.col("words"), 4)).alias("sketch"), prefix.alias("prefix")), "lines")
+    places = stored(lines.select("doc", "line", F.xxhash64("words").alias("id"), n.alias("n"), _signature(F.col("words")).alias("bits"),
+                                 F.when(n > _LONG, _sketch(F.col("words"))).alias("sketch"), _keys(F.col("words"), percent).alias("keys")), "lines")
 
     place = F.struct("doc", "line")
     several = places.groupBy("id").agg(F.min(place).alias("kept"), F.count("*").alias("times")).where("times > 1")
     copies = stored(places.select("id", "doc", "line").join(several, "id").where(place != F.col("kept")).select("doc", "line"), "copies")
-    firsts = stored(places.groupBy("id").agg(F.min(F.struct("doc", "line", "n", "bits", "sketch", "prefix")).alias("x")).select("x.*"), "firsts")
+    firsts = stored(places.groupBy("id").agg(F.min(F.struct("doc", "line", "n", "bits", "sketch", "keys")).alias("x")).select("x.*"), "firsts")
     forget(places)
 
-    entries = firsts.select("doc", "line", "bits", "sketch", F.posexplode("prefix").alias("at", "word"), "n")
-    # Flat numbers are moved and sorted here, as every line has many entries.
-    entries = entries.select("word", "doc", "line", "bits", "sketch", F.shiftleft(F.col("n").cast("long"), 32).bitwiseOR(F.col("at")).alias("room"))
-    by_word = Window.partitionBy("word")
-    met = entries.withColumns({"first": F.min(F.struct("doc", "line", "bits", "room", "sketch")).over(by_word), "lines": F.count("*").over(by_word)})
+    # Every line has many keys, so they are moved without its signatures.  Only keys that a line of similar length has, too, go on.
+    by_length = Window.partitionBy("key").orderBy("n")
+    shared = firsts.select(F.explode("keys").alias("key"), "doc", "line", "n").withColumns({"shorter": F.lag("n").over(by_length), "longer": F.lead("n").over(by_length)})
+    shared = shared.where((100 * F.col("shorter") >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.col("longer")))
+    shared = stored(shared.select("key", "doc", "line"), "shared")
+    by_key = Window.partitionBy("key")
+    met = shared.join(firsts.drop("keys"), ["doc", "line"]).withColumns(
+        {"first": F.min(F.struct("doc", "line", "n", "bits", "sketch")).over(by_key), "lines": F.count("*").over(by_key)})
 
     def room(a: Column, b: Column) -> Column:
-        """Whether two sets may be similar, by their lengths, their signatures and the place of the first word they share."""
-        (n, at), (m, other) = ((F.shiftright(x["room"], 32), x["room"].bitwiseAND(F.lit((1 << 32) - 1))) for x in (a, b))
-        fits = 100 * F.least(n, m) >= percent * F.greatest(n, m)
-        apart = F.bit_count(a["bits"].bitwiseXOR(b["bits"]))
-        long = F.coalesce(_may_resemble(_apart(a["sketch"], b["sketch"], 4), n, m, percent), F.lit(True))
-        return fits & _may_resemble(apart, n, m, percent) & (F.least(n - at, m - other) >= _needed(n, m, percent)) & long
+        """Whether two sets may be similar, by their lengths and signatures."""
+        n, m = a["n"], b["n"]
+        long = F.coalesce(_may_resemble(_apart(a["sketch"], b["sketch"]), n, m, percent), F.lit(True))
+        return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & _may_resemble(F.bit_count(a["bits"].bitwiseXOR(b["bits"])), n, m, percent) & long
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Of stored pairs of an earlier place ``a`` and a later one ``b``, the later places whose lines are similar indeed."""
         sets = stored(_word_sets(docs, pairs.select("a.*").union(pairs.select("b.*")).distinct()), "sets")
-
-        def with_both(pairs: DataFrame, column: str) -> DataFrame:
-            a = sets.select(F.col("place").alias("a"), F.col(column).alias("x"), F.col("n").alias("n"))
-            b = sets.select(F.col("place").alias("b"), F.col(column).alias("y"), F.col("n").alias("m"))
-            return pairs.join(a, "a").join(b, "b")
-
-        near = stored(with_both(pairs, "sketch").where(_may_resemble(_apart(F.col("x"), F.col("y")), F.col("n"), F.col("m"), percent)).select("a", "b"), "near")
+        a = sets.select(F.col("place").alias("a"), F.col("words").alias("x"), F.col("n").alias("n"))
+        b = sets.select(F.col("place").alias("b"), F.col("words").alias("y"), F.col("n").alias("m"))
         common = F.size(F.array_intersect("x", "y"))
-        alike = with_both(near, "words").where(100 * common >= percent * (F.col("n") + F.col("m") - common))
+        alike = pairs.join(a, "a").join(b, "b").where(100 * common >= percent * (F.col("n") + F.col("m") - common))
         found = stored(alike.select("b.*").distinct(), "removed")
-        forget(pairs, sets, near)
+        forget(pairs, sets)
         return found
 
-    own, first = F.struct("doc", "line", "bits", "room", "sketch"), F.col("first")
+    own, first = F.struct("doc", "line", "n", "bits", "sketch"), F.col("first")
     place_of = lambda x: F.struct(x["doc"].alias("doc"), x["line"].alias("line"))
-    # Lines of a word that only two have, and the earliest line of every word, need no further comparison.
-    met = met.where((F.col("lines") > 1) & (place_of(first) != place)).withColumns({"first": F.when(room(own, first), place_of(first)), "more": F.col("lines") > 2})
+    # Lines of a key that only two have, and the earliest line of every key, need no further comparison.
+    met = met.where(place_of(first) != place).withColumns({"first": F.when(room(own, first), place_of(first)), "more": F.col("lines") > 2})
     met = stored(met.where("more or first is not null").drop("lines"), "entries")
-    forget(firsts)
+    forget(firsts, shared)
     removed = similar(stored(met.where("first is not null").select(first.alias("a"), place.alias("b")).distinct(), "pairs"))
-    rest = met.where("more").select("word", "doc", "line", "bits", "room", "sketch")
+    rest = met.where("more").select("key", "doc", "line", "n", "bits", "sketch")
     l, r = rest.alias("l"), rest.join(removed, ["doc", "line"], "left_anti").alias("r")
-    x, y = ({c: F.col(f"{side}.{c}") for c in ("doc", "line", "bits", "room", "sketch")} for side in "lr")
-    earlier = (F.col("l.word") == F.col("r.word")) & (place_of(x) < place_of(y))
+    x, y = ({c: F.col(f"{side}.{c}") for c in ("doc", "line", "n", "bits", "sketch")} for side in "lr")
+    earlier = (F.col("l.key") == F.col("r.key")) & (place_of(x) < place_of(y))
     pairs = stored(l.join(r, earlier & room(x, y)).select(place_of(x).alias("a"), place_of(y).alias("b")).distinct(), "pairs")
     forget(met)
     return copies.union(removed).union(similar(pairs)).distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventloom.session import setting
 from eventloom.workspace import new_job_dir, remove_own_folder
@@ -34,6 +35,20 @@ def forget(*tables: DataFrame) -> None:
         remove_own_folder(table.sparkSession, table.stored_at)
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
+    """The rows whose ``columns`` occur in ``wanted``, and perhaps some others.
+
+    Ahead of an exact join or grouping this keeps most other rows, with their
+    texts, out of the shuffle.  Every executor gets a bitmap of 4 MB at most,
+    however many rows are wanted.
+    """
+    place = F.xxhash64(*columns).bitwiseAND(F.lit((1 << 25) - 1))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
+    bitmap = wanted.groupBy(F.shiftright(place, 6).alias("_slot")).agg(F.bit_or(bit).alias("_bits"))
+    found = rows.join(F.broadcast(bitmap), F.shiftright(place, 6) == F.col("_slot")).where(F.col("_bits").bitwiseAND(bit) != 0)
+    return found.drop("_slot", "_bits")
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Let Python functions get their rows in batches of few bytes, unless the session has a limit of its own.
 

@@ -97,13 +97,13 @@ def test_exact_duplicates_keep_the_longest_original(spark):
         assert found == {(i, min(g)[1], len(g), i == min(g)[1], d) for d, g in expected.items() for _, i in g}
 
 
-def plain_repeated_lines(rows):
+def plain_repeated_lines(rows, percent=80):
     seen, out = [], set()
     for i, text in sorted(rows):
         for k, line in enumerate((text or "").split("\n")):
             words = {w for w in re.split("[ \t\x0b\f\r]+", line) if w}
             if words:
-                if any(100 * len(words & s) >= 80 * len(words | s) for s in seen):
+                if any(100 * len(words & s) >= percent * len(words | s) for s in seen):
                     out.add((i, k))
                 seen.append(words)
     return out
@@ -153,3 +153,31 @@ def test_different_long_lines_are_told_apart_when_they_meet(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "stored", counting)
     assert repeated_lines(frame(spark, rows)).collect() == []
     assert sum(compared) < len(rows)
+
+
+@pytest.mark.parametrize("percent", [50, 75, 76, 90, 100])
+def test_repeated_lines_at_other_similarities_equal_comparison_of_all_pairs(spark, percent):
+    rng = random.Random(percent)
+    words = ["a" * rng.randint(1, 4) + str(i) for i in range(60)]
+    rows = []
+    for n in [1, 2, 3, 4, 5, 6, 8, 10, 15, 30] * 3:  # made-up lines, each with copies that lack words or have others
+        line = rng.sample(words, n)
+        for _ in range(4):
+            gone, new = rng.randint(0, n // 4), rng.randint(0, n // 4)
+            rows.append((len(rows), " ".join(line[gone:] + rng.sample(words, new))))
+    assert {tuple(r) for r in repeated_lines(frame(spark, rows), percent).collect()} == plain_repeated_lines(rows, percent)
+
+
+def test_lines_that_share_single_words_do_not_meet(spark, monkeypatch):
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"w{w}" for w in rng.sample(range(3000), 20))) for i in range(600)]
+    kept, store = {}, line_dedup.stored
+
+    def counting(df, name):
+        table = store(df, name)
+        kept[name] = table.count()
+        return table
+
+    monkeypatch.setattr(line_dedup, "stored", counting)
+    assert repeated_lines(frame(spark, rows)).collect() == []
+    assert kept["entries"] < len(rows) / 4

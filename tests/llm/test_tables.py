@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from eventloom.llm.language_id import identify, train
-from eventloom.llm.tables import stored
+from eventloom.llm.tables import sifted, stored
+from eventloom.session import setting
 
 
 def shuffle_files(spark):
@@ -38,3 +39,15 @@ def test_language_identification_takes_long_texts_in_small_batches(spark):
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 20_000_000
+
+
+def test_sifting_keeps_all_wanted_rows_and_moves_no_others(spark, capsys):
+    rows = spark.range(20_000).select("id", F.concat(F.lit("text "), "id").alias("text"))
+    wanted = spark.createDataFrame([(i,) for i in range(0, 20_000, 100)] + [(None,)], "id long")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):  # as if too many rows were wanted
+        found = sifted(rows, wanted, "id")
+        found.explain()
+        ids = {r["id"] for r in found.collect()}
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert found.columns == rows.columns
+    assert ids >= set(range(0, 20_000, 100)) and len(ids) < 220
