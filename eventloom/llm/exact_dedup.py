@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.llm.shingles import mix
-from eventloom.llm.tables import read_table, shuffle_width, stored
+from eventloom.llm.tables import read_table, shuffle_width, sifted, stored
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -140,7 +140,7 @@ def deduplicate(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     groups = new.drop("known").union(old.select("digest", "size", "best").join(new.where("known"), "digest", "left_anti"))
 
     repeated = rows.join(groups.where("size > 1"), "digest", "left_semi").select("doc_id")
-    texts = both.join(repeated, "doc_id", "left_semi").select(normalised(F.col("text")).alias("text"))
+    texts = sifted(both, repeated, "doc_id").select(normalised(F.col("text")).alias("text"))
     differing = texts.groupBy(F.sha2("text", 256)).agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a <> b")
     if not differing.isEmpty():
         raise ValueError("two different texts have the same SHA-256 digest")
